@@ -17,18 +17,23 @@ from basketlens.operators import scoring
 from basketlens.plans.scoring_reports import stored_model
 from basketlens.tables import read_table
 
-_Q, _P = F.col("Quantity"), F.col("UnitPrice")
+def _q():
+    return F.col("Quantity")
+
+
+def _p():
+    return F.col("UnitPrice")
 
 
 def scorable_lines(landed: DataFrame) -> DataFrame:
-    return landed.where(_Q.isNotNull() & _P.isNotNull())
+    return landed.where(_q().isNotNull() & _p().isNotNull())
 
 
 def spend_tier_summary_of(landed: DataFrame) -> DataFrame:
-    v = rules.total_value(_Q, _P)
+    v = rules.total_value(_q(), _p())
     return (
         scorable_lines(landed)
-        .select(rules.customer_type(v).alias("customer_type"), rules.purchase_pattern(_Q, _P).alias("purchase_pattern"), v.alias("v"))
+        .select(rules.customer_type(v).alias("customer_type"), rules.purchase_pattern(_q(), _p()).alias("purchase_pattern"), v.alias("v"))
         .groupBy("customer_type", "purchase_pattern")
         .agg(F.count(F.lit(1)).alias("purchases"), F.sum("v").alias("total_value"))
     )
@@ -44,9 +49,9 @@ def score_landed_history(spark: SparkSession, folder: str) -> DataFrame:
     assigned = scoring.assign(lines, store, q="Quantity", p="UnitPrice")
     return assigned.groupBy(F.col("customer_cluster").alias("cluster")).agg(
         F.count(F.lit(1)).alias("lines"),
-        F.sum(rules.total_value(_Q, _P)).alias("total_value"),
-        F.avg(_Q.cast("double")).alias("mean_quantity"),
-        F.avg(_P).alias("mean_price"),
+        F.sum(rules.total_value(_q(), _p())).alias("total_value"),
+        F.avg(_q().cast("double")).alias("mean_quantity"),
+        F.avg(_p()).alias("mean_price"),
     )
 
 
@@ -60,7 +65,7 @@ def score_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
         *keep,
         "customer_cluster",
         rules.customer_type(v).alias("customer_type"),
-        rules.purchase_pattern(_Q, _P).alias("purchase_pattern"),
+        rules.purchase_pattern(_q(), _p()).alias("purchase_pattern"),
         rules.lifecycle_stage(v).alias("lifecycle_stage"),
         rules.value_tier(clv).alias("value_tier"),
         round_money(clv).alias("estimated_clv"),

@@ -39,8 +39,16 @@ def _scored(spark, folder) -> DataFrame:
     return scoring.with_clv(scoring.assign(_valid(spark, folder), stored_model(spark, folder)))
 
 
-_Q, _P = F.col("quantity"), F.col("price")
-_V = rules.total_value(_Q, _P)
+def _q():
+    return F.col("quantity")
+
+
+def _p():
+    return F.col("price")
+
+
+def _v():
+    return rules.total_value(_q(), _p())
 
 
 def validate_items(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,57 +57,57 @@ def validate_items(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
     store = stored_model(spark, folder)
-    qs, ps = scoring.standardized(_Q, _P, store.scaler)
+    qs, ps = scoring.standardized(_q(), _p(), store.scaler)
     return _valid(spark, folder).select("request_id", qs.alias("quantity_scaled"), ps.alias("price_scaled"))
 
 
 def total_value(spark: SparkSession, folder: str) -> DataFrame:
-    return _valid(spark, folder).select("request_id", _V.alias("total_value"))
+    return _valid(spark, folder).select("request_id", _v().alias("total_value"))
 
 
 def round_money_report(spark: SparkSession, folder: str) -> DataFrame:
-    return _valid(spark, folder).select("request_id", _V.alias("x"), round_money(_V).alias("rounded"))
+    return _valid(spark, folder).select("request_id", _v().alias("x"), round_money(_v()).alias("rounded"))
 
 
 def spend_tier(spark: SparkSession, folder: str) -> DataFrame:
-    return _valid(spark, folder).select("request_id", rules.spend_tier(_V).alias("t")).select(
+    return _valid(spark, folder).select("request_id", rules.spend_tier(_v()).alias("t")).select(
         "request_id", "t.customer_type", "t.recommended_price_range", "t.marketing_strategy", "t.recommended_products"
     )
 
 
 def purchase_pattern(spark: SparkSession, folder: str) -> DataFrame:
-    return _valid(spark, folder).select("request_id", rules.purchase_pattern(_Q, _P).alias("purchase_pattern"))
+    return _valid(spark, folder).select("request_id", rules.purchase_pattern(_q(), _p()).alias("purchase_pattern"))
 
 
 def price_band(spark: SparkSession, folder: str) -> DataFrame:
     return _valid(spark, folder).select(
-        "request_id", rules.price_category(_P).alias("price_category"), rules.price_sensitivity(_P).alias("price_sensitivity")
+        "request_id", rules.price_category(_p()).alias("price_category"), rules.price_sensitivity(_p()).alias("price_sensitivity")
     )
 
 
 def volume_band(spark: SparkSession, folder: str) -> DataFrame:
     return _valid(spark, folder).select(
-        "request_id", rules.quantity_category(_Q).alias("quantity_category"),
-        rules.purchase_frequency(_Q).alias("purchase_frequency"),
+        "request_id", rules.quantity_category(_q()).alias("quantity_category"),
+        rules.purchase_frequency(_q()).alias("purchase_frequency"),
     )
 
 
 def lifecycle_stage(spark: SparkSession, folder: str) -> DataFrame:
     return _valid(spark, folder).select(
-        "request_id", rules.lifecycle_stage(_V).alias("lifecycle_stage"), rules.retention_priority(_V).alias("retention_priority")
+        "request_id", rules.lifecycle_stage(_v()).alias("lifecycle_stage"), rules.retention_priority(_v()).alias("retention_priority")
     )
 
 
 def marketing_persona(spark: SparkSession, folder: str) -> DataFrame:
     return _valid(spark, folder).select(
-        "request_id", rules.marketing_persona(_Q, _P, _V).alias("marketing_persona"),
-        rules.preferred_channels(_Q, _P, _V).alias("preferred_channels"),
+        "request_id", rules.marketing_persona(_q(), _p(), _v()).alias("marketing_persona"),
+        rules.preferred_channels(_q(), _p(), _v()).alias("preferred_channels"),
     )
 
 
 def message_strategy(spark: SparkSession, folder: str) -> DataFrame:
     return _valid(spark, folder).select(
-        "request_id", rules.message_tone(_P).alias("message_tone"), rules.promotion_type(_P).alias("promotion_type")
+        "request_id", rules.message_tone(_p()).alias("message_tone"), rules.promotion_type(_p()).alias("promotion_type")
     )
 
 
@@ -119,7 +127,7 @@ def cluster_centers(spark: SparkSession, folder: str) -> DataFrame:
 def sales_opportunity(spark: SparkSession, folder: str) -> DataFrame:
     c = F.col("customer_cluster")
     return scoring.assign(_valid(spark, folder), stored_model(spark, folder)).select(
-        "request_id", c, rules.upsell_potential(_V).alias("upsell_potential"),
+        "request_id", c, rules.upsell_potential(_v()).alias("upsell_potential"),
         rules.cross_sell_opportunity(c).alias("cross_sell_opportunity"),
     )
 
@@ -255,3 +263,156 @@ def model_load(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(s.quantity_mean).alias("quantity_mean"), F.lit(s.quantity_scale).alias("quantity_scale"),
         F.lit(s.price_mean).alias("price_mean"), F.lit(s.price_scale).alias("price_scale"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (one view per table) that state what
+# the reports above return; the tests compare each report with its statement.
+
+# Requests parsed and checked: last occurrence of a key wins, a quoted value is
+# trimmed, values must be finite decimal numbers.
+VALIDATED_REQUESTS_SQL = r"""
+raw AS (
+  SELECT request_id,
+         regexp_extract(body, '(?s)^.*"quantity"\s*:\s*("[^"]*"|[^,}\s]+)', 1) AS qt,
+         regexp_extract(body, '(?s)^.*"price"\s*:\s*("[^"]*"|[^,}\s]+)', 1) AS pt,
+         coalesce(try(json_type(body)) = 'OBJECT', false) AS is_object
+  FROM scoring_requests
+), txt AS (
+  SELECT request_id, is_object,
+         trim(CASE WHEN qt LIKE '"%' THEN substr(qt, 2, length(qt) - 2) ELSE qt END) AS qs,
+         trim(CASE WHEN pt LIKE '"%' THEN substr(pt, 2, length(pt) - 2) ELSE pt END) AS ps
+  FROM raw
+), num AS (
+  SELECT request_id,
+         CASE WHEN is_object AND regexp_full_match(qs, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(qs AS DOUBLE) END AS q,
+         CASE WHEN is_object AND regexp_full_match(ps, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN TRY_CAST(ps AS DOUBLE) END AS p
+  FROM txt
+), validated AS (
+  SELECT request_id,
+         CASE WHEN coalesce(isfinite(q) AND isfinite(p), false) THEN q END AS quantity,
+         CASE WHEN coalesce(isfinite(q) AND isfinite(p), false) THEN p END AS price,
+         NOT coalesce(isfinite(q) AND isfinite(p), false) AS invalid
+  FROM num
+), valid AS (
+  SELECT request_id, quantity AS q, price AS p, quantity * price AS v FROM validated WHERE NOT invalid
+)"""
+
+# The best stored model, the scaler and the best model's centres.
+MODEL_CONTEXT_SQL = r"""
+best AS (
+  SELECT model, silhouette_score FROM model_registry WHERE silhouette_score IS NOT NULL
+  ORDER BY silhouette_score DESC, TRY_CAST(regexp_extract(model, '^model_([0-9]+)$', 1) AS BIGINT) NULLS LAST, model
+  LIMIT 1
+), sc AS (
+  SELECT max(mean) FILTER (WHERE feature = 'quantity') AS qm, max(scale) FILTER (WHERE feature = 'quantity') AS qsd,
+         max(mean) FILTER (WHERE feature = 'price') AS pm, max(scale) FILTER (WHERE feature = 'price') AS psd
+  FROM model_scaler
+), cen AS (
+  SELECT DISTINCT cluster, center[1] AS cq, center[2] AS cp FROM model_centers WHERE model = (SELECT model FROM best)
+), assigned AS (
+  SELECT valid.request_id, first(cen.cluster ORDER BY
+           ((q - qm) / qsd - cq) * ((q - qm) / qsd - cq) + ((p - pm) / psd - cp) * ((p - pm) / psd - cp), cen.cluster) AS c
+  FROM valid, sc, cen GROUP BY valid.request_id
+), scored AS (
+  SELECT valid.*, assigned.c FROM valid JOIN assigned USING (request_id)
+), base AS (
+  SELECT scored.*,
+         CASE c WHEN 0 THEN 4.5e0 WHEN 1 THEN 2.8e0 ELSE 3.2e0 END AS m0,
+         CASE c WHEN 0 THEN 0.85e0 WHEN 1 THEN 0.70e0 ELSE 0.60e0 END AS r0,
+         CASE c WHEN 0 THEN 12 WHEN 1 THEN 8 ELSE 6 END AS f,
+         CASE c WHEN 0 THEN 1.15e0 WHEN 1 THEN 1.05e0 ELSE 1.02e0 END AS g,
+         CASE c WHEN 0 THEN 'Low' WHEN 1 THEN 'Medium' ELSE 'High' END AS churn0
+  FROM scored
+), adj AS (
+  SELECT base.*,
+         CASE WHEN v > 1000 THEN m0 * 1.5e0 WHEN v > 500 THEN m0 * 1.3e0 WHEN v < 25 THEN m0 * 0.7e0 ELSE m0 END AS m,
+         CASE WHEN v > 1000 THEN least(0.95e0, r0 + 0.1e0) WHEN v > 500 THEN least(0.90e0, r0 + 0.05e0)
+              WHEN v < 25 THEN greatest(0.4e0, r0 - 0.1e0) ELSE r0 END AS r,
+         CASE WHEN v > 1000 THEN 'Very Low' WHEN v > 500 AND churn0 = 'High' THEN 'Medium' WHEN v > 500 THEN churn0
+              WHEN v < 25 THEN 'High' ELSE churn0 END AS churn
+  FROM base
+), met AS (
+  SELECT adj.*, (v * m) * r AS clv, v * f AS annual, ((v * f) * 3e0) * (r * r) AS three_year FROM adj
+)"""
+
+VALIDATE_ITEMS_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}
+SELECT request_id, quantity, price, CASE WHEN invalid THEN 'invalid request' END AS error FROM validated"""
+
+TOTAL_VALUE_SQL = f"WITH {VALIDATED_REQUESTS_SQL} SELECT request_id, v AS total_value FROM valid"
+
+# Half-even rounding to cents on the exact binary value (see functions.rounding).
+ROUND_MONEY_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}, parts AS (
+  SELECT request_id, v AS x, v * 100e0 AS y, v * 134217729e0 AS t FROM valid
+), err AS (
+  SELECT request_id, x, y, floor(y) AS fl, ((t - (t - x)) * 100e0 - y) + (x - (t - (t - x))) * 100e0 AS e FROM parts
+)
+SELECT request_id, x,
+       CASE WHEN y - fl = 0.5e0 AND e > 0 THEN fl + 1e0 WHEN y - fl = 0.5e0 AND e < 0 THEN fl
+            ELSE round_even(y, 0) END / 100e0 AS rounded
+FROM err"""
+
+PURCHASE_PATTERN_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}
+SELECT request_id, CASE WHEN q > 20 AND p < 10 THEN 'Bulk Buying Pattern' WHEN q < 5 AND p > 50 THEN 'Premium Quality Pattern'
+  WHEN q > 10 AND p > 50 THEN 'High-Value Bulk Pattern' ELSE 'Standard Purchase Pattern' END AS purchase_pattern FROM valid"""
+
+PRICE_BAND_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}
+SELECT request_id, CASE WHEN p > 100 THEN 'Premium' WHEN p > 25 THEN 'Mid-range' ELSE 'Budget' END AS price_category,
+  CASE WHEN p > 100 THEN 'Low' WHEN p > 25 THEN 'Medium' ELSE 'High' END AS price_sensitivity FROM valid"""
+
+VOLUME_BAND_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}
+SELECT request_id, CASE WHEN q > 20 THEN 'High Volume' WHEN q > 5 THEN 'Medium Volume' ELSE 'Low Volume' END AS quantity_category,
+  CASE WHEN q > 20 THEN 'Bulk Buyer' WHEN q > 5 THEN 'Regular Buyer' ELSE 'Selective Buyer' END AS purchase_frequency FROM valid"""
+
+LIFECYCLE_STAGE_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}
+SELECT request_id, CASE WHEN v > 1000 THEN 'VIP/Loyalty' WHEN v > 200 THEN 'Growth' WHEN v > 50 THEN 'Development'
+  ELSE 'Acquisition' END AS lifecycle_stage,
+  CASE WHEN v > 1000 THEN 'High' WHEN v > 50 THEN 'Medium' ELSE 'Low' END AS retention_priority FROM valid"""
+
+MESSAGE_STRATEGY_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}
+SELECT request_id, CASE WHEN p > 100 THEN 'Exclusive' ELSE 'Value-focused' END AS message_tone,
+  CASE WHEN p > 100 THEN 'Quality-based' ELSE 'Discount-based' END AS promotion_type FROM valid"""
+
+STANDARDIZE_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}, {MODEL_CONTEXT_SQL.split('), cen AS')[0].strip()})
+SELECT request_id, (q - qm) / qsd AS quantity_scaled, (p - pm) / psd AS price_scaled FROM valid, sc"""
+
+ASSIGN_CLUSTER_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}, {MODEL_CONTEXT_SQL}
+SELECT request_id, (SELECT model FROM best) AS model_used, CAST(c AS INTEGER) AS customer_cluster FROM scored"""
+
+SALES_OPPORTUNITY_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}, {MODEL_CONTEXT_SQL}
+SELECT request_id, CAST(c AS INTEGER) AS customer_cluster,
+  CASE WHEN v > 200 THEN 'High' WHEN v > 50 THEN 'Medium' ELSE 'Low' END AS upsell_potential,
+  CASE WHEN c IN (0, 1) THEN 'Strong' ELSE 'Moderate' END AS cross_sell_opportunity FROM scored"""
+
+CLV_BASE_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}, {MODEL_CONTEXT_SQL}
+SELECT request_id, CAST(c AS INTEGER) AS customer_cluster, m0 AS multiplier, r0 AS retention,
+  CAST(f AS INTEGER) AS purchase_frequency_per_year, g AS aov_growth_rate, churn0 AS churn_risk FROM base"""
+
+CLV_ADJUST_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}, {MODEL_CONTEXT_SQL}
+SELECT request_id, m AS multiplier, r AS retention_probability, churn AS churn_risk FROM adj"""
+
+CLV_METRICS_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}, {MODEL_CONTEXT_SQL}
+SELECT request_id, clv AS estimated_clv, annual AS annual_value, three_year AS three_year_value FROM met"""
+
+VALUE_TIER_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}, {MODEL_CONTEXT_SQL}
+SELECT request_id, CASE WHEN clv > 2000 THEN 'Platinum' WHEN clv > 1000 THEN 'Gold' WHEN clv > 500 THEN 'Silver' ELSE 'Bronze' END AS value_tier,
+  CASE WHEN clv > 2000 THEN 'White Glove' WHEN clv > 1000 THEN 'Premium' WHEN clv > 500 THEN 'Enhanced' ELSE 'Standard' END AS service_level
+FROM met"""
+
+INVESTMENT_PLAN_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}, {MODEL_CONTEXT_SQL}
+SELECT request_id, CASE WHEN clv > 1000 THEN 'High' WHEN clv > 500 THEN 'Medium' ELSE 'Low' END AS investment_priority,
+  CAST(least(15, greatest(2, CAST(trunc(clv / 100e0) AS BIGINT))) AS VARCHAR) || '% of CLV' AS marketing_budget_allocation
+FROM met"""
+
+CLV_TIER_SUMMARY_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}, {MODEL_CONTEXT_SQL}
+SELECT CASE WHEN clv > 2000 THEN 'Platinum' WHEN clv > 1000 THEN 'Gold' WHEN clv > 500 THEN 'Silver' ELSE 'Bronze' END AS value_tier,
+  count(*) AS requests, sum(clv) AS total_clv, min(clv) AS min_clv, max(clv) AS max_clv
+FROM met GROUP BY 1"""
+
+BEST_MODEL_SQL = f"WITH {MODEL_CONTEXT_SQL.split('), sc AS')[0].strip()}) SELECT model, silhouette_score FROM best"
+
+MODELS_INFO_SQL = f"""WITH {MODEL_CONTEXT_SQL.split('), sc AS')[0].strip()})
+SELECT model, data_size, silhouette_score, training_time, coalesce(model = (SELECT model FROM best), false) AS is_best
+FROM model_registry"""
