@@ -71,3 +71,44 @@ def score_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
         round_money(clv).alias("estimated_clv"),
         "model_used",
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+
+SPEND_TIER_SUMMARY_SQL = """
+SELECT customer_type, purchase_pattern, count(*) AS purchases, sum(v) AS total_value FROM (
+  SELECT CAST(Quantity AS DOUBLE) * UnitPrice AS v,
+         CASE WHEN CAST(Quantity AS DOUBLE) * UnitPrice >= 1000 THEN 'VIP Customer'
+              WHEN CAST(Quantity AS DOUBLE) * UnitPrice >= 200 THEN 'Premium Shopper'
+              WHEN CAST(Quantity AS DOUBLE) * UnitPrice >= 50 THEN 'Regular Shopper' ELSE 'Budget Shopper' END AS customer_type,
+         CASE WHEN Quantity > 20 AND UnitPrice < 10 THEN 'Bulk Buying Pattern'
+              WHEN Quantity < 5 AND UnitPrice > 50 THEN 'Premium Quality Pattern'
+              WHEN Quantity > 10 AND UnitPrice > 50 THEN 'High-Value Bulk Pattern' ELSE 'Standard Purchase Pattern' END
+           AS purchase_pattern
+  FROM landed_batches WHERE Quantity IS NOT NULL AND UnitPrice IS NOT NULL
+) GROUP BY ALL"""
+
+_LINE_CLUSTERS_SQL = r"""
+best AS (
+  SELECT model FROM model_registry WHERE silhouette_score IS NOT NULL
+  ORDER BY silhouette_score DESC, TRY_CAST(regexp_extract(model, '^model_([0-9]+)$', 1) AS BIGINT) NULLS LAST, model
+  LIMIT 1
+), sc AS (
+  SELECT max(mean) FILTER (WHERE feature = 'quantity') AS qm, max(scale) FILTER (WHERE feature = 'quantity') AS qsd,
+         max(mean) FILTER (WHERE feature = 'price') AS pm, max(scale) FILTER (WHERE feature = 'price') AS psd
+  FROM model_scaler
+), cen AS (
+  SELECT DISTINCT cluster, center[1] AS cq, center[2] AS cp FROM model_centers WHERE model = (SELECT model FROM best)
+), lines AS (
+  SELECT row_number() OVER () AS rid, * FROM landed_batches WHERE Quantity IS NOT NULL AND UnitPrice IS NOT NULL
+), assigned AS (
+  SELECT rid, first(cen.cluster ORDER BY
+           ((Quantity - qm) / qsd - cq) * ((Quantity - qm) / qsd - cq)
+           + ((UnitPrice - pm) / psd - cp) * ((UnitPrice - pm) / psd - cp), cen.cluster) AS c
+  FROM lines, sc, cen GROUP BY rid
+), scored AS (SELECT lines.*, assigned.c FROM lines JOIN assigned USING (rid))"""
+
+SCORE_LANDED_HISTORY_SQL = f"""WITH {_LINE_CLUSTERS_SQL}
+SELECT CAST(c AS INTEGER) AS cluster, count(*) AS lines, sum(CAST(Quantity AS DOUBLE) * UnitPrice) AS total_value,
+       avg(CAST(Quantity AS DOUBLE)) AS mean_quantity, avg(UnitPrice) AS mean_price
+FROM scored GROUP BY 1"""

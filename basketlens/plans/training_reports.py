@@ -167,3 +167,129 @@ def retrain_and_rescore(spark: SparkSession, folder: str) -> DataFrame:
     training.train_progressive(_landed(spark, folder), store_folder)
     store = load_store(*read_store_tables(spark, store_folder))
     return scoring.customer_lifetime_value(validated_requests(spark, folder), store, KEYS)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables that state what the reports return.
+
+# Coerced features: null and NaN become 0 (the landed columns are already numeric).
+TRAINING_POINTS_SQL = """
+points AS (
+  SELECT coalesce(CASE WHEN isnan(CAST(Quantity AS DOUBLE)) THEN NULL ELSE CAST(Quantity AS DOUBLE) END, 0e0) AS quantity,
+         coalesce(CASE WHEN isnan(UnitPrice) THEN NULL ELSE UnitPrice END, 0e0) AS price,
+         processed_time, InvoiceNo, StockCode, Description, Quantity AS o_quantity, InvoiceDate,
+         UnitPrice AS o_price, CustomerID, Country
+  FROM landed_batches
+), quartiles AS (
+  SELECT count(*) AS n,
+         quantile_cont(quantity, 0.25) AS qq1, quantile_cont(quantity, 0.75) AS qq3,
+         quantile_cont(price, 0.25) AS pq1, quantile_cont(price, 0.75) AS pq3
+  FROM points
+), fences AS (
+  SELECT *, qq1 - 1.5e0 * (qq3 - qq1) AS qlow, qq3 + 1.5e0 * (qq3 - qq1) AS qhigh,
+         pq1 - 1.5e0 * (pq3 - pq1) AS plow, pq3 + 1.5e0 * (pq3 - pq1) AS phigh
+  FROM quartiles
+), kept AS (
+  SELECT points.* FROM points, fences
+  WHERE quantity BETWEEN qlow AND qhigh AND price BETWEEN plow AND phigh
+), scaler AS (
+  SELECT avg(quantity) AS qm, CASE WHEN stddev_pop(quantity) = 0 THEN 1e0 ELSE stddev_pop(quantity) END AS qsd,
+         avg(price) AS pm, CASE WHEN stddev_pop(price) = 0 THEN 1e0 ELSE stddev_pop(price) END AS psd
+  FROM kept
+)"""
+
+SELECT_FEATURES_SQL = "SELECT Quantity AS quantity, UnitPrice AS price FROM landed_batches"
+
+COERCE_NUMERIC_SQL = f"WITH {TRAINING_POINTS_SQL} SELECT quantity, price FROM points"
+
+IQR_BOUNDS_SQL = f"""WITH {TRAINING_POINTS_SQL}
+SELECT 'quantity' AS feature, n AS rows, qq1 AS q1, qq3 AS q3, qlow AS low, qhigh AS high FROM fences
+UNION ALL
+SELECT 'price', n, pq1, pq3, plow, phigh FROM fences"""
+
+IQR_FILTER_SQL = f"WITH {TRAINING_POINTS_SQL} SELECT quantity, price FROM kept"
+
+OUTLIER_SUMMARY_SQL = f"""WITH {TRAINING_POINTS_SQL}
+SELECT 'quantity' AS feature, qlow AS low, qhigh AS high,
+       (SELECT count(*) FROM points WHERE quantity < qlow) AS below,
+       (SELECT count(*) FROM points WHERE quantity > qhigh) AS above,
+       (SELECT count(*) FROM kept) AS kept
+FROM fences
+UNION ALL
+SELECT 'price', plow, phigh,
+       (SELECT count(*) FROM points WHERE price < plow),
+       (SELECT count(*) FROM points WHERE price > phigh),
+       (SELECT count(*) FROM kept)
+FROM fences"""
+
+SCALER_FIT_SQL = f"""WITH {TRAINING_POINTS_SQL}
+SELECT 'quantity' AS feature, qm AS mean, qsd AS scale FROM scaler
+UNION ALL SELECT 'price', pm, psd FROM scaler"""
+
+PREPARE_FEATURES_SQL = f"""WITH {TRAINING_POINTS_SQL}
+SELECT (quantity - qm) / qsd AS quantity_scaled, (price - pm) / psd AS price_scaled FROM kept, scaler"""
+
+DATASET_PROFILE_SQL = """SELECT count(*) AS row_count,
+  ['InvoiceNo', 'StockCode', 'Description', 'Quantity', 'InvoiceDate', 'UnitPrice', 'CustomerID', 'Country',
+   'processed_time'] AS column_names,
+  count(*) = 0 AS is_empty
+FROM landed_batches"""
+
+# Landing order: batch time, then every field ascending, nulls first.
+LANDING_POSITIONS_SQL = f"""{TRAINING_POINTS_SQL}, numbered AS (
+  SELECT row_number() OVER (ORDER BY processed_time NULLS FIRST, InvoiceNo NULLS FIRST, StockCode NULLS FIRST,
+           Description NULLS FIRST, o_quantity NULLS FIRST, InvoiceDate NULLS FIRST, o_price NULLS FIRST,
+           CustomerID NULLS FIRST, Country NULLS FIRST) - 1 AS position,
+         quantity, price, count(*) OVER () AS n
+  FROM kept
+), sliced AS (
+  SELECT position, quantity, price,
+         CAST(CASE WHEN position < n // 3 THEN 1 WHEN position < 2 * (n // 3) THEN 2 ELSE 3 END AS INTEGER) AS first_slice
+  FROM numbered
+)"""
+
+PREFIX_SLICES_SQL = f"WITH {LANDING_POSITIONS_SQL} SELECT position, quantity, price, first_slice FROM sliced"
+
+SLICE_GUARD_SQL = f"""WITH {TRAINING_POINTS_SQL}, sizes AS (
+  SELECT 'model_1' AS model, (SELECT count(*) FROM kept) // 3 AS data_size
+  UNION ALL SELECT 'model_2', 2 * ((SELECT count(*) FROM kept) // 3)
+  UNION ALL SELECT 'model_3', (SELECT count(*) FROM kept)
+)
+SELECT model, data_size, data_size >= 3 AS trained,
+       CAST(CASE WHEN data_size >= 3 THEN least(3, data_size) END AS INTEGER) AS clusters
+FROM sizes"""
+
+# Exact silhouette of each stored model over its slice, by brute force over all pairs.
+SILHOUETTE_SQL = f"""WITH {LANDING_POSITIONS_SQL}, sc AS (
+  SELECT max(mean) FILTER (WHERE feature = 'quantity') AS qm2, max(scale) FILTER (WHERE feature = 'quantity') AS qsd2,
+         max(mean) FILTER (WHERE feature = 'price') AS pm2, max(scale) FILTER (WHERE feature = 'price') AS psd2
+  FROM model_scaler
+), models AS (
+  SELECT DISTINCT model, CAST(regexp_extract(model, '([0-9]+)$', 1) AS INTEGER) AS slice FROM model_registry
+), cen AS (SELECT DISTINCT model, cluster, center[1] AS cq, center[2] AS cp FROM model_centers
+), pts AS (
+  SELECT m.model, s.position, (s.quantity - qm2) / qsd2 AS x, (s.price - pm2) / psd2 AS y
+  FROM sliced s, sc, models m WHERE s.first_slice <= m.slice
+), lab AS (
+  SELECT pts.model, position, x, y,
+         first(cen.cluster ORDER BY (x - cq) * (x - cq) + (y - cp) * (y - cp), cen.cluster) AS c
+  FROM pts JOIN cen ON pts.model = cen.model GROUP BY ALL
+), sizes AS (SELECT model, c, count(*) AS nc FROM lab GROUP BY ALL
+), dist AS (
+  SELECT a.model, a.position, a.c AS ca, b.c AS cb,
+         sum(sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))) AS d
+  FROM lab a JOIN lab b ON a.model = b.model GROUP BY ALL
+), per_point AS (
+  SELECT dist.model, dist.position,
+         max(CASE WHEN ca = cb THEN CASE WHEN nc > 1 THEN d / (nc - 1) END END) AS a,
+         min(CASE WHEN ca <> cb THEN d / nc END) AS b,
+         max(CASE WHEN ca = cb THEN nc END) AS own
+  FROM dist JOIN sizes ON sizes.model = dist.model AND sizes.c = dist.cb GROUP BY ALL
+), s AS (
+  SELECT model, position,
+         CASE WHEN own <= 1 THEN 0e0 WHEN greatest(a, b) = 0 THEN 0e0 ELSE (b - a) / greatest(a, b) END AS s
+  FROM per_point
+)
+SELECT model, count(*) AS rows,
+       CASE WHEN (SELECT count(*) FROM sizes z WHERE z.model = s.model) < 2 THEN NULL ELSE avg(s) END AS silhouette
+FROM s GROUP BY model"""

@@ -39,3 +39,30 @@ def test_report_matches_sql(spark, request, report, sql, kind, which):
 
         df = df.withColumn("error", F.when(F.col("error").isNotNull(), F.lit("invalid request")))
     assert_same_rows(df, sql, folder)
+
+
+from basketlens.plans import landed_reports as lr  # noqa: E402
+from basketlens.plans import training_reports as tr  # noqa: E402
+
+MORE = [
+    (tr.select_features, tr.SELECT_FEATURES_SQL),
+    (tr.coerce_numeric, tr.COERCE_NUMERIC_SQL),
+    (tr.iqr_bounds, tr.IQR_BOUNDS_SQL),
+    (tr.iqr_filter, tr.IQR_FILTER_SQL),
+    (tr.outlier_summary, tr.OUTLIER_SUMMARY_SQL),
+    (tr.scaler_fit, tr.SCALER_FIT_SQL),
+    (tr.prepare_features, tr.PREPARE_FEATURES_SQL),
+    (tr.dataset_profile, tr.DATASET_PROFILE_SQL),
+    (tr.slice_guard, tr.SLICE_GUARD_SQL),
+    (tr.prefix_slices, tr.PREFIX_SLICES_SQL),
+    (tr.silhouette_exact, tr.SILHOUETTE_SQL),
+    (lr.spend_tier_summary, lr.SPEND_TIER_SUMMARY_SQL),
+    (lr.score_landed_history, lr.SCORE_LANDED_HISTORY_SQL),
+]
+
+
+@pytest.mark.parametrize("report,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_landed_report_matches_sql(spark, request, report, sql, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(report(spark, folder), sql, folder, digits=9)
