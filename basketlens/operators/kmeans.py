@@ -1,28 +1,39 @@
-"""k-means on standardised (quantity, price) points.
+"""k-means on standardised (quantity, price) points, many restarts in one pass.
 
 Training points repeat a lot (integer quantities, prices in cents inside the
-outlier fences), so the points are first collapsed to distinct values with a
-weight. Lloyd's algorithm and its cost are the same on weighted distinct
-points as on the raw rows, and the collapse is one partially-aggregated
-shuffle, so each k-means iteration touches far fewer rows.
-
-``fit`` uses MLlib's KMeans (k-means|| starts, Lloyd iterations) once per
-seeded restart and keeps the lowest cost. ``fixed_start`` runs a given number
-of Lloyd iterations from given centres with every centre rounded to 6 places,
-which is exactly reproducible.
+outlier fences), so each point set is first collapsed to distinct values with
+a weight; Lloyd's algorithm and its cost are the same on weighted distinct
+points as on the raw rows.
+
+All restarts of all point sets run together: the distinct points are
+replicated once per restart (``restart`` column) and every step is one
+aggregation grouped by (set, restart[, cluster]), so ten restarts of three
+slices cost the same number of Spark jobs as one run.
+
+* Seeding is greedy k-means++ (Arthur & Vassilvitskii 2007, with the local
+  trials of scikit-learn): each next centre is drawn with probability
+  proportional to weight x squared distance, using exponential keys
+  ``log(u) / (w d^2)`` and ``max_by`` (Efraimidis & Spirakis 2006), and the
+  candidate that lowers the cost most is kept.
+* Lloyd iterations update every centre to its members' weighted mean until no
+  centre moves (or ``max_iter``). An empty cluster keeps its centre.
+* The restart with the lowest cost wins; centres are then relabelled so that
+  0 is the highest-price centre and 2 the higher-quantity one of the rest.
+
+Only centres and per-cluster sums (sets x restarts x k numbers) reach the
+driver.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+import math
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 QS, PS, W = "quantity_scaled", "price_scaled", "weight"
+_INF = float("inf")
 
 
 @dataclass(frozen=True)
@@ -37,7 +48,7 @@ def weighted_points(points: DataFrame) -> DataFrame:
 
 
 def nearest(qs: Column, ps: Column, centers) -> Column:
-    """Id of the nearest centre; ties go to the lower id."""
+    """Id of the nearest of fixed centres; ties go to the lower id."""
     best_c, best_d = None, None
     for cid, (cq, cp) in centers:
         dq, dp = qs - F.lit(float(cq)), ps - F.lit(float(cp))
@@ -70,35 +81,159 @@ def canonical_ids(centers: list) -> tuple:
     return tuple((i, (float(c[0]), float(c[1]))) for i, c in enumerate(ordered))
 
 
-def _fit_once(vectors: DataFrame, k: int, seed: int, max_iter: int, tol: float):
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=tol, weightCol=W, featuresCol="_v").fit(vectors)
-    return model.summary.trainingCost, [tuple(float(x) for x in c) for c in model.clusterCenters()]
+# ---------------------------------------------------------------- per-run centres as literals
+# A run is one (point set, restart); its id is job * restarts + restart. The
+# centres of all runs travel as one literal array indexed by run id, so each
+# row looks its centres up once and the distances read plain columns.
+
+
+def _with_distances(reps: DataFrame, centres: dict, restarts: int, kmax: int) -> DataFrame:
+    """Add _d0.._d{kmax-1}: squared distance to each centre slot of the row's run (+inf if absent)."""
+    runs = max(j * restarts + r for j, r in centres) + 1
+    table = [None] * runs
+    for (j, r), cs in centres.items():
+        table[j * restarts + r] = F.array(*[F.lit(float(v)) for c in cs for v in c])
+    empty = F.array().cast("array<double>")
+    lit_table = F.array(*[t if t is not None else empty for t in table])
+    staged = reps.withColumn("_cent", F.element_at(lit_table, F.col("run") + 1))
+    dists = {}
+    for c in range(kmax):
+        dq = F.col(QS) - F.col("_cent")[2 * c]
+        dp = F.col(PS) - F.col("_cent")[2 * c + 1]
+        dists[f"_d{c}"] = F.when(F.size("_cent") > 2 * c, dq * dq + dp * dp).otherwise(F.lit(_INF))
+    return staged.withColumns(dists)
+
+
+def _nearest_slot(kmax: int) -> tuple:
+    """(slot of the nearest centre, its squared distance) over columns _d0.._d{kmax-1}; ties to the lower slot."""
+    best_c, best_d = F.lit(0), F.col("_d0")
+    for c in range(1, kmax):
+        best_c = F.when(F.col(f"_d{c}") < best_d, F.lit(c)).otherwise(best_c)
+        best_d = F.least(F.col(f"_d{c}"), best_d)
+    return best_c, best_d
+
+
+def _uniform(salt: int) -> Column:
+    """A uniform number in (0, 1) fixed by the point, its run and ``salt``; independent of partitioning."""
+    h = F.pmod(F.xxhash64(F.col(QS), F.col(PS), F.col("job"), F.col("restart"), F.lit(salt)), F.lit(2**53))
+    return (h.cast("double") + F.lit(0.5)) / F.lit(float(2**53))
 
 
-def fit(
-    points: DataFrame,
-    k: int = 3,
-    seed: int = 42,
-    restarts: int = 10,
-    max_iter: int = 300,
-    tol: float = 1e-9,
-    parallelism: int = 4,
-) -> Clustering:
-    """Best of ``restarts`` seeded k-means runs on the points (columns quantity_scaled, price_scaled).
+def _local_trials(k: int) -> int:
+    return 2 + int(math.log(k)) if k > 1 else 1
 
-    The weighted distinct points are cached for the restarts, which run as
-    concurrent Spark jobs. Returns the centres relabelled by ``canonical_ids``.
+
+def _seed_centres(reps: DataFrame, ks: dict, restarts: int, seed: int) -> dict:
+    """Greedy k-means++ seeding of every (job, restart), all runs at once."""
+    kmax = max(ks.values())
+    trials = _local_trials(kmax)
+    centres = {(j, r): [] for j in ks for r in range(restarts)}
+    # First centre: one point per run drawn with probability proportional to its weight.
+    keyed = reps.withColumn("_key", F.log(_uniform(seed)) / F.col(W))
+    for row in keyed.groupBy("job", "restart").agg(F.max_by(F.struct(QS, PS), F.col("_key")).alias("c")).collect():
+        centres[(row["job"], row["restart"])].append((row["c"][QS], row["c"][PS]))
+    for step in range(1, kmax):
+        active = {run for run in centres if ks[run[0]] > step}
+        if not active:
+            break
+        runs = reps.where(F.col("job").isin(sorted({j for j, _ in active})))
+        _, d2 = _nearest_slot(step)
+        near = _with_distances(runs, centres, restarts, step).withColumn("_d2", d2).drop("_cent")
+        keyed = near.withColumns(
+            {f"_k{t}": F.try_divide(F.log(_uniform(seed + 1000 * step + t)), F.col(W) * F.col("_d2")) for t in range(trials)}
+        )
+        picks = keyed.groupBy("job", "restart").agg(
+            *[F.max_by(F.struct(QS, PS), F.col(f"_k{t}")).alias(f"c{t}") for t in range(trials)]
+        ).collect()
+        candidates = {(r["job"], r["restart"]): [(r[f"c{t}"][QS], r[f"c{t}"][PS]) for t in range(trials)] for r in picks}
+        # Keep the candidate that lowers the weighted cost most.
+        trial_centres = {run: [c for cs in [candidates[run]] for c in cs] for run in candidates}
+        tried = _with_distances(near.drop(*[f"_d{c}" for c in range(step)]), trial_centres, restarts, trials)
+        costs = tried.groupBy("job", "restart").agg(
+            *[F.sum(F.col(W) * F.least(F.col("_d2"), F.col(f"_d{t}"))).alias(f"p{t}") for t in range(trials)]
+        ).collect()
+        for r in costs:
+            run = (r["job"], r["restart"])
+            if run not in active:
+                continue
+            best_t = min(range(trials), key=lambda t: (r[f"p{t}"], t))
+            centres[run].append(candidates[run][best_t])
+    return centres
+
+
+def _lloyd(reps: DataFrame, centres: dict, restarts: int, max_iter: int, tol: float) -> tuple[dict, dict]:
+    kmax = max(len(cs) for cs in centres.values())
+    slot, d2 = _nearest_slot(kmax)
+    active = set(centres)
+    for _ in range(max_iter):
+        if not active:
+            break
+        stats = (
+            _with_distances(reps, centres, restarts, kmax)
+            .withColumn("_c", slot)
+            .groupBy("job", "restart", "_c")
+            .agg(F.sum(W).alias("n"), F.sum(F.col(W) * F.col(QS)).alias("sq"), F.sum(F.col(W) * F.col(PS)).alias("sp"))
+            .collect()
+        )
+        moved = set()
+        new = {run: list(cs) for run, cs in centres.items()}
+        for r in stats:
+            run = (r["job"], r["restart"])
+            if run not in active or r["n"] == 0:
+                continue
+            c = (r["sq"] / r["n"], r["sp"] / r["n"])
+            old = new[run][r["_c"]]
+            if (c[0] - old[0]) ** 2 + (c[1] - old[1]) ** 2 > tol:
+                moved.add(run)
+            new[run][r["_c"]] = c
+        centres = new
+        active = moved
+    costs = {
+        (r["job"], r["restart"]): r["cost"]
+        for r in _with_distances(reps, centres, restarts, kmax)
+        .groupBy("job", "restart")
+        .agg(F.sum(F.col(W) * d2).alias("cost"))
+        .collect()
+    }
+    return centres, costs
+
+
+def fit_many(jobs: dict, seed: int = 42, restarts: int = 10, max_iter: int = 300, tol: float = 0.0) -> dict:
+    """Best of ``restarts`` k-means runs for each point set; all runs share every Spark job.
+
+    ``jobs`` maps a key to (points, k) where points have quantity_scaled and
+    price_scaled. Iterations stop when no centre moves by more than ``tol``
+    (squared distance). Returns key -> Clustering (centres by ``canonical_ids``).
     """
-    weighted = weighted_points(points)
-    vectors = VectorAssembler(inputCols=[QS, PS], outputCol="_v").transform(weighted).select("_v", W).cache()
+    keys = list(jobs)
+    stacked = None
+    for j, key in enumerate(keys):
+        one = weighted_points(jobs[key][0]).withColumn("job", F.lit(j))
+        stacked = one if stacked is None else stacked.unionByName(one)
+    spark = stacked.sparkSession
+    reps = (
+        stacked.withColumn("restart", F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))))
+        .withColumn("run", F.col("job") * F.lit(restarts) + F.col("restart"))
+        .coalesce(spark.sparkContext.defaultParallelism)
+        .cache()
+    )
     try:
-        seeds = [seed + i for i in range(restarts)]
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, restarts))) as pool:
-            results = list(pool.map(lambda s: _fit_once(vectors, k, s, max_iter, tol), seeds))
+        ks = {j: int(jobs[key][1]) for j, key in enumerate(keys)}
+        centres = _seed_centres(reps, ks, restarts, seed)
+        centres, costs = _lloyd(reps, centres, restarts, max_iter, tol)
     finally:
-        vectors.unpersist()
-    best_cost, best_centers = min(results, key=lambda r: r[0])
-    return Clustering(canonical_ids(best_centers), best_cost)
+        reps.unpersist()
+    out = {}
+    for j, key in enumerate(keys):
+        runs = [(costs.get((j, r), _INF), r) for r in range(restarts)]
+        best_cost, best_r = min(runs)
+        out[key] = Clustering(canonical_ids(centres[(j, best_r)]), best_cost)
+    return out
+
+
+def fit(points: DataFrame, k: int = 3, seed: int = 42, restarts: int = 10, max_iter: int = 300) -> Clustering:
+    """Best of ``restarts`` k-means runs on one point set."""
+    return fit_many({"": (points, k)}, seed, restarts, max_iter)[""]
 
 
 def fit_report(points: DataFrame, clustering: Clustering) -> DataFrame:

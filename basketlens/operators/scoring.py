@@ -32,25 +32,30 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     other keys are ignored. Otherwise quantity and price are null and ``error``
     says why. No range is checked: zero and negative values are valid.
     """
-    parsed = F.from_json(F.col(body), "quantity string, price string")
-    q = parse_decimal(parsed["quantity"])
-    p = parse_decimal(parsed["price"])
-    q_ok = q.isNotNull() & (F.abs(q) != F.lit(_INF))
-    p_ok = p.isNotNull() & (F.abs(p) != F.lit(_INF))
+    others = [c for c in requests.columns if c != body]
+    # Parse once, then derive: each stage reads the previous one's columns, so
+    # the body is parsed a single time per row.
+    parsed = requests.select(
+        *others,
+        (F.col(body).isNull() | (F.trim(F.col(body)) == "")).alias("_empty"),
+        F.from_json(F.col(body), "quantity string, price string").alias("_j"),
+    )
+    numbers = parsed.select(
+        *others, "_empty", parse_decimal(F.col("_j.quantity")).alias("_q"), parse_decimal(F.col("_j.price")).alias("_p")
+    )
+    q_ok = F.col("_q").isNotNull() & (F.abs(F.col("_q")) != F.lit(_INF))
+    p_ok = F.col("_p").isNotNull() & (F.abs(F.col("_p")) != F.lit(_INF))
     error = (
-        F.when(F.col(body).isNull() | (F.trim(F.col(body)) == ""), F.lit("empty request body"))
+        F.when(F.col("_empty"), F.lit("empty request body"))
         .when(~q_ok, F.lit("quantity must be a finite number"))
         .when(~p_ok, F.lit("price must be a finite number"))
     )
-    others = [c for c in requests.columns if c != body]
-    return (
-        requests.select(*others, q.alias("_q"), p.alias("_p"), error.alias("error"))
-        .select(
-            *others,
-            F.when(F.col("error").isNull(), F.col("_q")).alias("quantity"),
-            F.when(F.col("error").isNull(), F.col("_p")).alias("price"),
-            "error",
-        )
+    checked = numbers.select(*others, "_q", "_p", error.alias("error"))
+    return checked.select(
+        *others,
+        F.when(F.col("error").isNull(), F.col("_q")).alias("quantity"),
+        F.when(F.col("error").isNull(), F.col("_p")).alias("price"),
+        "error",
     )
 
 

@@ -1,23 +1,24 @@
-"""Silhouette of a clustering (Rousseeuw 1987), exact or sampled.
+"""Silhouette of clusterings (Rousseeuw 1987), exact or sampled.
 
 For a point in cluster A, ``a`` is its mean Euclidean distance to the other
 members of A, ``b`` the lowest mean distance to the members of another
 non-empty cluster, and ``s = (b - a) / max(a, b)`` (0 when both are 0, and 0
-for a point alone in its cluster). The score is the mean of ``s`` over all
-rows; it is undefined (None) with fewer than 2 non-empty clusters or when
-every point is its own cluster.
-
-The exact score needs every pairwise distance. Rows are first collapsed to
-distinct (point, cluster) values with a row count, which is exact (repeats sit
-at distance 0 from each other). The distinct points are then scored in
-parallel Spark tasks against reference blocks of at most ``BLOCK_ROWS``
-distinct points, each block broadcast once; per-point distance sums from
-several blocks add up to the exact sums. The work is quadratic in the number
-of distinct points only, never in the number of rows.
+for a point alone in its cluster). A clustering's score is the mean of ``s``
+over its rows; it is undefined (None) with fewer than 2 non-empty clusters or
+when every point is its own cluster.
+
+Several clusterings (say one per model) are scored in one pass: rows carry a
+``model`` column. The exact score needs every pairwise distance within a
+model. Rows are first collapsed to distinct (model, point, cluster) values
+with a row count, which is exact (repeats sit at distance 0 from each other).
+The distinct points are then scored in parallel Spark tasks against reference
+blocks of at most ``BLOCK_ROWS`` distinct points, each block broadcast once;
+per-point distance sums from several blocks add up to the exact sums. The
+work is quadratic in the number of distinct points only, never in rows.
 
 The sampled score evaluates a deterministic random sample of rows, each still
-measured exactly against all points, so its error is the sampling error of a
-mean of values in [-1, 1].
+measured exactly against all points of its model, so its error is the
+sampling error of a mean of values in [-1, 1].
 """
 
 from __future__ import annotations
@@ -26,49 +27,57 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 QS, PS = "quantity_scaled", "price_scaled"
-KEY = [QS, PS, "cluster"]
-# Distinct reference points broadcast per pass (4 doubles each: about 8 MB).
+KEY = ["model", QS, PS, "cluster"]
+# Distinct reference points broadcast per pass (5 numbers each: about 10 MB).
 BLOCK_ROWS = 250_000
 # Rows of the distance matrix computed at once inside a task.
 _TASK_CHUNK = 2048
-# Rows scored by the sampled silhouette; the standard error is about 0.3 / sqrt(this).
+# Rows scored per model by the sampled silhouette; the standard error is about 0.3 / sqrt(this).
 SAMPLE_ROWS = 40_000
 
 
 @dataclass(frozen=True)
 class SilhouetteResult:
+    model: str
     rows: int
     scored_rows: int
     silhouette: float | None
 
 
-def _distance_sums(evaluate: DataFrame, reference: np.ndarray, k: int) -> DataFrame:
-    """Weighted sums of distances from each evaluated point to the reference members of each cluster."""
+def _distance_sums(evaluate: DataFrame, reference: np.ndarray, models: list, k: int) -> DataFrame:
+    """Weighted distance sums from each evaluated point to its model's reference members, per cluster."""
     spark = evaluate.sparkSession
     ref_b = spark.sparkContext.broadcast(reference)
+    index = {m: i for i, m in enumerate(models)}
     schema = T.StructType(
-        [T.StructField(QS, T.DoubleType()), T.StructField(PS, T.DoubleType()), T.StructField("cluster", T.IntegerType())]
+        [T.StructField("model", T.StringType()), T.StructField(QS, T.DoubleType()),
+         T.StructField(PS, T.DoubleType()), T.StructField("cluster", T.IntegerType())]
         + [T.StructField(f"s{c}", T.DoubleType()) for c in range(k)]
     )
 
     def per_batch(batches):
         ref = ref_b.value
-        rq, rp = ref[:, 0], ref[:, 1]
-        by_cluster = np.zeros((len(ref), k))
-        by_cluster[np.arange(len(ref)), ref[:, 2].astype(np.int64)] = ref[:, 3]
+        by_model = {}
+        for mi in np.unique(ref[:, 0]).astype(int) if len(ref) else []:
+            part = ref[ref[:, 0] == mi]
+            weights = np.zeros((len(part), k))
+            weights[np.arange(len(part)), part[:, 3].astype(np.int64)] = part[:, 4]
+            by_model[mi] = (part[:, 1], part[:, 2], weights)
         for pdf in batches:
-            q, p = pdf[QS].to_numpy(), pdf[PS].to_numpy()
             sums = np.zeros((len(pdf), k))
-            for lo in range(0, len(pdf), _TASK_CHUNK):
-                hi = lo + _TASK_CHUNK
-                d = np.sqrt((q[lo:hi, None] - rq[None, :]) ** 2 + (p[lo:hi, None] - rp[None, :]) ** 2)
-                sums[lo:hi] = d @ by_cluster
+            mids = pdf["model"].map(index).to_numpy()
+            q, p = pdf[QS].to_numpy(), pdf[PS].to_numpy()
+            for mi, (rq, rp, weights) in by_model.items():
+                rows = np.nonzero(mids == mi)[0]
+                for lo in range(0, len(rows), _TASK_CHUNK):
+                    sel = rows[lo:lo + _TASK_CHUNK]
+                    d = np.sqrt((q[sel, None] - rq[None, :]) ** 2 + (p[sel, None] - rp[None, :]) ** 2)
+                    sums[sel] = d @ weights
             out = pdf[KEY].copy()
             for c in range(k):
                 out[f"s{c}"] = sums[:, c]
@@ -77,63 +86,99 @@ def _distance_sums(evaluate: DataFrame, reference: np.ndarray, k: int) -> DataFr
     return evaluate.select(*KEY).mapInPandas(per_batch, schema)
 
 
-def _per_point(row_weights: DataFrame, evaluate: DataFrame, k: int, sizes: dict) -> DataFrame:
-    """Silhouette value ``s`` of each evaluated distinct point (with its evaluation weight ``we``)."""
-    distinct = row_weights.count()
-    blocks = max(1, math.ceil(distinct / (BLOCK_ROWS / 2)))
-    parts = []
-    for b in range(blocks):
-        block = row_weights.where(F.pmod(F.xxhash64(*KEY), F.lit(blocks)) == b) if blocks > 1 else row_weights
-        ref = np.array(
-            block.select(QS, PS, F.col("cluster").cast("double"), F.col("w").cast("double")).collect(), dtype=float
-        ).reshape(-1, 4)
-        parts.append(_distance_sums(evaluate, ref, k))
-    sums = parts[0]
-    for more in parts[1:]:
-        sums = sums.unionByName(more)
-    if blocks > 1:
-        sums = sums.groupBy(*KEY).agg(*[F.sum(f"s{c}").alias(f"s{c}") for c in range(k)])
-
-    cl = F.col("cluster")
-    own_n = F.coalesce(*[F.when(cl == c, F.lit(sizes.get(c, 0.0))) for c in range(k)])
-    own_sum = F.coalesce(*[F.when(cl == c, F.col(f"s{c}")) for c in range(k)])
-    means_elsewhere = [F.when(cl != c, F.col(f"s{c}") / F.lit(sizes[c])) for c in range(k) if sizes.get(c, 0.0) > 0]
-    b_ = F.least(*means_elsewhere) if len(means_elsewhere) > 1 else means_elsewhere[0]
-    a_ = own_sum / (own_n - F.lit(1.0))
-    top = F.greatest(a_, b_)
-    s: Column = F.when(own_n <= 1, F.lit(0.0)).when(top == 0, F.lit(0.0)).otherwise((b_ - a_) / top)
-    return sums.join(evaluate, KEY).select(*KEY, "we", s.alias("s"))
+def _size_lookup(sizes: dict) -> Column:
+    pairs = []
+    for (model, c), n in sizes.items():
+        pairs += [F.lit(f"{model}\x00{c}"), F.lit(float(n))]
+    return F.create_map(*pairs)
 
 
-def silhouette(labelled: DataFrame, k: int, sample_rows: int | None = None, seed: int = 42) -> SilhouetteResult:
-    """Mean silhouette of labelled rows (quantity_scaled, price_scaled, cluster in 0..k-1).
+def _sized(sizes_map: Column, cluster) -> Column:
+    return F.coalesce(sizes_map[F.concat(F.col("model"), F.lit("\x00"), F.lit(cluster).cast("string"))], F.lit(0.0))
+
+
+def silhouettes(
+    labelled: DataFrame, k: int, sample_rows: int | None = None, seed: int = 42
+) -> dict[str, SilhouetteResult]:
+    """Mean silhouette per model of labelled rows (model, quantity_scaled, price_scaled, cluster in 0..k-1).
 
-    With ``sample_rows`` and more rows than that, only a deterministic random
-    sample of about that many rows is scored (each against all rows).
+    With ``sample_rows``, a model with more rows than that scores only a
+    deterministic random sample of about that many rows (each against all rows).
     """
     row_weights = labelled.groupBy(*KEY).agg(F.count(F.lit(1)).cast("double").alias("w")).cache()
     try:
         sizes = {
-            int(r["cluster"]): float(r["n"])
-            for r in row_weights.groupBy("cluster").agg(F.sum("w").alias("n")).collect()
+            (r["model"], int(r["cluster"])): float(r["n"])
+            for r in row_weights.groupBy("model", "cluster").agg(F.sum("w").alias("n")).collect()
         }
-        rows = int(sum(sizes.values()))
-        nonempty = sum(1 for n in sizes.values() if n > 0)
-        if nonempty < 2 or nonempty >= rows:
-            return SilhouetteResult(rows, rows, None)
-        if sample_rows is None or rows <= sample_rows:
-            evaluate = row_weights.withColumnRenamed("w", "we")
+        models = sorted({m for m, _ in sizes})
+        rows = {m: int(sum(n for (mm, _), n in sizes.items() if mm == m)) for m in models}
+        results = {}
+        scorable = []
+        for m in models:
+            nonempty = sum(1 for (mm, _), n in sizes.items() if mm == m and n > 0)
+            if nonempty < 2 or nonempty >= rows[m]:
+                results[m] = SilhouetteResult(m, rows[m], rows[m], None)
+            else:
+                scorable.append(m)
+        if not scorable:
+            return results
+
+        fractions = {m: (1.0 if sample_rows is None or rows[m] <= sample_rows else sample_rows / rows[m]) for m in scorable}
+        if all(f == 1.0 for f in fractions.values()):
+            evaluate = row_weights.where(F.col("model").isin(scorable)).withColumnRenamed("w", "we")
         else:
-            fraction = sample_rows / rows
+            frac = F.coalesce(*[F.when(F.col("model") == m, F.lit(f)) for m, f in fractions.items()])
             evaluate = (
-                labelled.where(F.rand(seed) < F.lit(fraction))
+                labelled.where(F.col("model").isin(scorable) & (F.rand(seed) < frac))
                 .groupBy(*KEY)
                 .agg(F.count(F.lit(1)).cast("double").alias("we"))
             )
-        scored = _per_point(row_weights, evaluate, k, sizes)
-        res = scored.agg(F.sum(F.col("we") * F.col("s")).alias("t"), F.sum("we").alias("n")).collect()[0]
-        if not res["n"]:
-            return SilhouetteResult(rows, 0, None)
-        return SilhouetteResult(rows, int(res["n"]), float(res["t"]) / float(res["n"]))
+
+        reference = row_weights.where(F.col("model").isin(scorable))
+        distinct = reference.count()
+        blocks = max(1, math.ceil(distinct / (BLOCK_ROWS / 2)))
+        index = {m: i for i, m in enumerate(scorable)}
+        model_index = F.coalesce(*[F.when(F.col("model") == m, F.lit(float(i))) for m, i in index.items()])
+        parts = []
+        for b in range(blocks):
+            block = reference.where(F.pmod(F.xxhash64(*KEY), F.lit(blocks)) == b) if blocks > 1 else reference
+            ref = np.array(
+                block.select(model_index, QS, PS, F.col("cluster").cast("double"), "w").collect(), dtype=float
+            ).reshape(-1, 5)
+            parts.append(_distance_sums(evaluate, ref, scorable, k))
+        sums = parts[0]
+        for more in parts[1:]:
+            sums = sums.unionByName(more)
+        if blocks > 1:
+            sums = sums.groupBy(*KEY).agg(*[F.sum(f"s{c}").alias(f"s{c}") for c in range(k)])
+
+        sizes_map = _size_lookup(sizes)
+        cl = F.col("cluster")
+        own_n = F.coalesce(*[F.when(cl == c, _sized(sizes_map, c)) for c in range(k)])
+        own_sum = F.coalesce(*[F.when(cl == c, F.col(f"s{c}")) for c in range(k)])
+        elsewhere = [
+            F.when((cl != c) & (_sized(sizes_map, c) > 0), F.col(f"s{c}") / _sized(sizes_map, c)) for c in range(k)
+        ]
+        b_ = F.least(*elsewhere) if len(elsewhere) > 1 else elsewhere[0]
+        a_ = own_sum / (own_n - F.lit(1.0))
+        top = F.greatest(a_, b_)
+        s = F.when(own_n <= 1, F.lit(0.0)).when(top == 0, F.lit(0.0)).otherwise((b_ - a_) / top)
+        per_model = (
+            sums.join(evaluate, KEY)
+            .select("model", "we", s.alias("s"))
+            .groupBy("model")
+            .agg(F.sum(F.col("we") * F.col("s")).alias("t"), F.sum("we").alias("n"))
+            .collect()
+        )
+        for r in per_model:
+            results[r["model"]] = SilhouetteResult(r["model"], rows[r["model"]], int(r["n"]), float(r["t"]) / float(r["n"]))
+        return results
     finally:
         row_weights.unpersist()
+
+
+def silhouette(labelled: DataFrame, k: int, sample_rows: int | None = None, seed: int = 42) -> SilhouetteResult:
+    """Mean silhouette of one clustering (rows without a model column)."""
+    res = silhouettes(labelled.withColumn("model", F.lit("")), k, sample_rows, seed)
+    return res.get("", SilhouetteResult("", 0, 0, None))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from basketlens import schemas
 from basketlens.operators import features, kmeans, slicing
-from basketlens.operators.silhouette import silhouette
+from basketlens.operators.silhouette import silhouettes
 from basketlens.sources.model_store import ClusterModel, ModelStore, Scaler, save_store, store_tables
 
 ORDER_COLS = [f"_o{i}" for i in range(len(slicing.LANDING_ORDER))]
@@ -78,21 +78,26 @@ def train_progressive(
     prepared = prepare(landed)
     sliced, n = numbered_slices(prepared.kept)
     scaled = features.standardize(sliced, prepared.scaler, keep=("position",))
-    models = {}
-    for name, size in slicing.slice_sizes(n):
-        if size < slicing.MIN_SLICE_ROWS:
-            continue
-        part = scaled.where(F.col("position") < F.lit(size))
-        fitted = kmeans.fit(part, k=min(k, size), seed=seed, restarts=restarts, max_iter=max_iter)
-        labelled = part.select(
-            kmeans.QS, kmeans.PS, kmeans.nearest(F.col(kmeans.QS), F.col(kmeans.PS), fitted.centers).alias("cluster")
+    trained = [(name, size) for name, size in slicing.slice_sizes(n) if size >= slicing.MIN_SLICE_ROWS]
+    parts = {name: scaled.where(F.col("position") < F.lit(size)) for name, size in trained}
+    fitted = kmeans.fit_many(
+        {name: (parts[name], min(k, size)) for name, size in trained}, seed=seed, restarts=restarts, max_iter=max_iter
+    )
+    labelled = None
+    for name, _ in trained:
+        one = parts[name].select(
+            F.lit(name).alias("model"), kmeans.QS, kmeans.PS,
+            kmeans.nearest(F.col(kmeans.QS), F.col(kmeans.PS), fitted[name].centers).alias("cluster"),
         )
-        score = silhouette(labelled, len(fitted.centers)).silhouette
+        labelled = one if labelled is None else labelled.unionByName(one)
+    scores = silhouettes(labelled, k) if labelled is not None else {}
+    models = {}
+    for name, size in trained:
         models[name] = ClusterModel(
             name=name,
-            centers=fitted.centers,
+            centers=fitted[name].centers,
             data_size=size,
-            silhouette_score=score,
+            silhouette_score=scores[name].silhouette if name in scores else None,
             training_time=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
         )
     store = ModelStore(prepared.scaler, models)

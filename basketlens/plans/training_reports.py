@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlens import schemas
 from basketlens.operators import features, kmeans, slicing, training
-from basketlens.operators.silhouette import SAMPLE_ROWS, silhouette
+from basketlens.operators.silhouette import SAMPLE_ROWS, silhouettes
 from basketlens.plans.scoring_reports import stored_model
 from basketlens.session import fresh_folder
 from basketlens.sources.model_store import save_store, store_tables
@@ -114,17 +114,19 @@ def _stored_model_slices(spark, folder):
 
 
 def _silhouettes(spark, folder, sample_rows):
+    """Silhouette of each stored model over its slice (slice i for model_i), all models in one pass."""
     store, scaled, _ = _stored_model_slices(spark, folder)
-    out = []
+    labelled = None
     for i, name in enumerate(store.models, start=1):
         model = store.models[name]
-        labelled = scaled.where(F.col("first_slice") <= i).select(
-            kmeans.QS, kmeans.PS,
+        one = scaled.where(F.col("first_slice") <= i).select(
+            F.lit(name).alias("model"), kmeans.QS, kmeans.PS,
             kmeans.nearest(F.col(kmeans.QS), F.col(kmeans.PS), model.centers).alias("cluster"),
         )
-        res = silhouette(labelled, max(c for c, _ in model.centers) + 1, sample_rows=sample_rows)
-        out.append((name, res.rows, res.scored_rows, res.silhouette))
-    return out
+        labelled = one if labelled is None else labelled.unionByName(one)
+    k = max(c for m in store.models.values() for c, _ in m.centers) + 1
+    res = silhouettes(labelled, k, sample_rows=sample_rows)
+    return [(name, res[name].rows, res[name].scored_rows, res[name].silhouette) for name in store.models]
 
 
 def silhouette_exact(spark: SparkSession, folder: str) -> DataFrame:
