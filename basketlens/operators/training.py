@@ -98,7 +98,7 @@ def train_progressive(
             centers=fitted[name].centers,
             data_size=size,
             silhouette_score=scores[name].silhouette if name in scores else None,
-            training_time=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+            training_time=dt.datetime.now(dt.timezone.utc),
         )
     store = ModelStore(prepared.scaler, models)
     spark = landed.sparkSession

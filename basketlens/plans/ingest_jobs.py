@@ -21,7 +21,7 @@ from basketlens.tables import read_table, stream_table
 log = logging.getLogger(__name__)
 
 # Fixed clock of the stamping report, so its output is reproducible.
-REPORT_CLOCK = dt.datetime(2027, 1, 1, 0, 0, 0)
+REPORT_CLOCK = dt.datetime(2027, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _sheet(spark, folder) -> DataFrame:

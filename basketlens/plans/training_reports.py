@@ -10,7 +10,7 @@ from basketlens.operators import features, kmeans, slicing, training
 from basketlens.operators.silhouette import SAMPLE_ROWS, silhouettes
 from basketlens.plans.scoring_reports import stored_model
 from basketlens.session import fresh_folder
-from basketlens.sources.model_store import save_store, store_tables
+from basketlens.sources.model_store import load_store, save_store
 from basketlens.tables import read_table
 
 
@@ -147,30 +147,21 @@ def train_progressive(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_save(spark: SparkSession, folder: str) -> DataFrame:
-    """Save the stored model tables into a model folder and read the registry back with centre counts."""
+    """Check and save the model tables into a model folder; the registry read back with centre counts."""
+    scaler = read_table(spark, folder, "model_scaler")
+    centers = read_table(spark, folder, "model_centers")
+    registry = read_table(spark, folder, "model_registry")
+    load_store(scaler, centers, registry)  # fails on an incomplete store
     store_folder = fresh_folder(spark, "model-store")
-    store = stored_model(spark, folder)
-    save_store(*store_tables(spark, store), store_folder)
-    registry = spark.read.schema(schemas.REGISTRY).parquet(f"{store_folder}/registry")
-    centers = spark.read.schema(schemas.CENTERS).parquet(f"{store_folder}/centers")
-    counts = centers.groupBy("model").agg(F.count(F.lit(1)).cast("int").alias("clusters"))
-    return registry.join(counts, "model", "left").select(
+    save_store(scaler, centers, registry, store_folder)
+    saved_registry = spark.read.schema(schemas.REGISTRY).parquet(f"{store_folder}/registry")
+    saved_centers = spark.read.schema(schemas.CENTERS).parquet(f"{store_folder}/centers")
+    counts = saved_centers.groupBy("model").agg(F.count(F.lit(1)).cast("int").alias("clusters"))
+    return saved_registry.join(counts, "model", "left").select(
         "model", "data_size", "silhouette_score", "training_time", F.coalesce("clusters", F.lit(0)).alias("clusters")
     )
 
 
-def retrain_and_rescore(spark: SparkSession, folder: str) -> DataFrame:
-    """Retrain the three models on the landed history, then score every request with the new best model."""
-    from basketlens.operators import scoring
-    from basketlens.plans.scoring_reports import KEYS, validated_requests
-    from basketlens.sources.model_store import load_store, read_store_tables
-
-    store_folder = fresh_folder(spark, "model-store")
-    training.train_progressive(_landed(spark, folder), store_folder)
-    store = load_store(*read_store_tables(spark, store_folder))
-    return scoring.customer_lifetime_value(validated_requests(spark, folder), store, KEYS)
-
-
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the input tables that state what the reports return.
 
