@@ -162,6 +162,18 @@ def model_save(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def retrain_and_rescore(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain the three models on the landed history, then score every request with the new best model."""
+    from basketlens.operators import scoring
+    from basketlens.plans.scoring_reports import KEYS, validated_requests
+    from basketlens.sources.model_store import read_store_tables
+
+    store_folder = fresh_folder(spark, "model-store")
+    training.train_progressive(_landed(spark, folder), store_folder)
+    store = load_store(*read_store_tables(spark, store_folder))
+    return scoring.customer_lifetime_value(validated_requests(spark, folder), store, KEYS)
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the input tables that state what the reports return.
 
