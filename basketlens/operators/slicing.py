@@ -24,20 +24,24 @@ MIN_SLICE_ROWS = 3
 MAX_CLUSTERS = 3
 
 
-def number_rows(df: DataFrame, order: list, seed: int = 7) -> DataFrame:
+def number_rows(df: DataFrame, order: list, keep: list | None = None, seed: int = 7) -> DataFrame:
     """Add ``position``: the 0-based place of each row in the given order.
 
     Rows equal in every order column are interchangeable; a random last key
     spreads such repeats over partitions so one hot value cannot pile up in
-    one task. Returns a checkpointed frame (lineage cut in the shared
-    checkpoint folder), so positions stay fixed if an executor is lost.
+    one task. Only ``keep`` columns (default: all) are carried past the sort.
+    Returns a checkpointed frame (lineage cut in the shared checkpoint
+    folder), so positions stay fixed if an executor is lost.
     """
+    kept = keep if keep is not None else df.columns
     ordered = (
         df.withColumn("_tie", F.rand(seed))
         .orderBy(*[F.col(c).asc_nulls_first() for c in order], "_tie")
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_SHIFT))
-        .drop("_tie")
+        .select(
+            *kept,
+            F.spark_partition_id().alias("_part"),
+            (F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), _PARTITION_SHIFT)).alias("_local"),
+        )
         .checkpoint(eager=True)
     )
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

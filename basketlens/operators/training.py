@@ -59,7 +59,7 @@ def prepare(landed: DataFrame) -> Prepared:
 def numbered_slices(kept: DataFrame) -> tuple[DataFrame, int]:
     """Kept rows with ``position`` in landing order and ``first_slice``; also the row count n."""
     present = [c for c in ORDER_COLS if c in kept.columns]
-    numbered = slicing.number_rows(kept, present)
+    numbered = slicing.number_rows(kept, present, keep=["quantity", "price"])
     n = numbered.count()
     return slicing.prefix_slices(numbered, n), n
 
