@@ -26,12 +26,16 @@ driver.
 
 from __future__ import annotations
 
+import json
+import logging
 import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
 QS, PS, W = "quantity_scaled", "price_scaled", "weight"
 _INF = float("inf")
 
@@ -90,11 +94,11 @@ def canonical_ids(centers: list) -> tuple:
 def _with_distances(reps: DataFrame, centres: dict, restarts: int, kmax: int) -> DataFrame:
     """Add _d0.._d{kmax-1}: squared distance to each centre slot of the row's run (+inf if absent)."""
     runs = max(j * restarts + r for j, r in centres) + 1
-    table = [None] * runs
+    table = [[] for _ in range(runs)]
     for (j, r), cs in centres.items():
-        table[j * restarts + r] = F.array(*[F.lit(float(v)) for c in cs for v in c])
-    empty = F.array().cast("array<double>")
-    lit_table = F.array(*[t if t is not None else empty for t in table])
+        table[j * restarts + r] = [float(v) for c in cs for v in c]
+    # One text literal parsed once by constant folding (floats print exactly with repr).
+    lit_table = F.from_json(F.lit(json.dumps(table)), "array<array<double>>")
     staged = reps.withColumn("_cent", F.element_at(lit_table, F.col("run") + 1))
     dists = {}
     for c in range(kmax):
@@ -165,6 +169,7 @@ def _lloyd(reps: DataFrame, centres: dict, restarts: int, max_iter: int, tol: fl
     kmax = max(len(cs) for cs in centres.values())
     slot, d2 = _nearest_slot(kmax)
     active = set(centres)
+    iterations = 0
     for _ in range(max_iter):
         if not active:
             break
@@ -188,6 +193,7 @@ def _lloyd(reps: DataFrame, centres: dict, restarts: int, max_iter: int, tol: fl
             new[run][r["_c"]] = c
         centres = new
         active = moved
+        iterations += 1
     costs = {
         (r["job"], r["restart"]): r["cost"]
         for r in _with_distances(reps, centres, restarts, kmax)
@@ -195,6 +201,7 @@ def _lloyd(reps: DataFrame, centres: dict, restarts: int, max_iter: int, tol: fl
         .agg(F.sum(F.col(W) * d2).alias("cost"))
         .collect()
     }
+    log.debug("k-means: %d Lloyd iterations", iterations)
     return centres, costs
 
 
