@@ -24,13 +24,18 @@ sampling error of a mean of values in [-1, 1].
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Task code of this module travels with the job, so executors need no install of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 QS, PS = "quantity_scaled", "price_scaled"
 KEY = ["model", QS, PS, "cluster"]
 # Distinct reference points broadcast per pass (5 numbers each: about 10 MB).
@@ -83,7 +88,10 @@ def _distance_sums(evaluate: DataFrame, reference: np.ndarray, models: list, k:
                 out[f"s{c}"] = sums[:, c]
             yield out
 
-    return evaluate.select(*KEY).mapInPandas(per_batch, schema)
+    # An explicit partition count spreads the quadratic work over all cores;
+    # adaptive execution would otherwise merge small inputs into one task.
+    parts = 2 * spark.sparkContext.defaultParallelism
+    return evaluate.select(*KEY).repartition(parts, *KEY).mapInPandas(per_batch, schema)
 
 
 def _size_lookup(sizes: dict) -> Column:

@@ -19,20 +19,34 @@ from basketlens.schemas import TRANSACTION, TRANSACTION_FIELDS
 TRANSACTIONS_TOPIC = "retail-transactions"
 
 
-def kafka_options(servers: str, topic: str) -> dict:
-    """Options of a Kafka subscription from the earliest offset that tolerates lost offsets."""
-    return {
+def kafka_options(servers: str, topic: str, max_offsets_per_trigger: int | None = None) -> dict:
+    """Options of a Kafka subscription from the earliest offset that tolerates lost offsets.
+
+    ``max_offsets_per_trigger`` bounds a micro-batch, so a backlog is landed in
+    batches of known size instead of one huge first batch.
+    """
+    options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": "earliest",
         "failOnDataLoss": "false",
     }
-
-
-def subscribe_kafka(spark: SparkSession, servers: str, topic: str = TRANSACTIONS_TOPIC, streaming: bool = True) -> DataFrame:
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return options
+
+
+def subscribe_kafka(
+    spark: SparkSession,
+    servers: str,
+    topic: str = TRANSACTIONS_TOPIC,
+    streaming: bool = True,
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
     """The topic as a (streaming) DataFrame; needs the spark-sql-kafka connector on the classpath."""
     reader = spark.readStream if streaming else spark.read
-    return reader.format("kafka").options(**kafka_options(servers, topic)).load()
+    options = kafka_options(servers, topic, max_offsets_per_trigger if streaming else None)
+    return reader.format("kafka").options(**options).load()
 
 
 def subscribe(messages: DataFrame, topic: str = TRANSACTIONS_TOPIC) -> DataFrame:

@@ -18,13 +18,18 @@ from __future__ import annotations
 
 import io
 import re
+import sys
 import zipfile
 import xml.etree.ElementTree as ET
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Task code of this module travels with the job, so executors need no install of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 CELL = "struct<kind:string,text:string,number:double>"
 ROWS_SCHEMA = f"path string, row int, header array<string>, cells map<string,{CELL}>"
 
@@ -124,13 +129,24 @@ def _parse_files(batches):
         yield pd.DataFrame(out, columns=["path", "row", "header", "cells"])
 
 
-def read_workbooks(files: DataFrame) -> DataFrame:
-    """Sheet rows of every workbook in a binary-file listing (path, content, ...)."""
-    return files.select("path", "content").repartition(F.col("path")).mapInPandas(_parse_files, ROWS_SCHEMA)
+def read_workbooks(files: DataFrame, spread: bool = True) -> DataFrame:
+    """Sheet rows of every workbook in a binary-file listing (path, content, ...).
+
+    ``spread`` hash-partitions the listing by path first, for listings stored
+    in few files (a table of uploads); a ``binaryFile`` scan of a folder is
+    already split across tasks and needs no shuffle (``spread=False``).
+    """
+    listing = files.select("path", "content")
+    if spread:
+        # An explicit partition count: adaptive execution keeps it instead of
+        # merging small files' partitions into one task.
+        parallelism = files.sparkSession.sparkContext.defaultParallelism
+        listing = listing.repartition(2 * parallelism, F.col("path"))
+    return listing.mapInPandas(_parse_files, ROWS_SCHEMA)
 
 
 def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``.xlsx`` files under a folder as a binary-file listing."""
+    """The ``.xlsx`` files under a folder as a binary-file listing (read with ``spread=False``)."""
     return (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.xlsx")

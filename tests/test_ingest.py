@@ -205,3 +205,14 @@ def test_workbook_files_table(spark, sf001):
     published = ingest_jobs.publish_workbook_rows(spark, sf001)
     assert published.count() > 0
     assert published.where(F.col("Quantity").isNull()).count() == 0
+
+
+def test_kafka_options():
+    opts = msg.kafka_options("broker:9092", "retail-transactions", max_offsets_per_trigger=1000)
+    assert opts == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "retail-transactions",
+        "startingOffsets": "earliest",
+        "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": "1000",
+    }
