@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from basketlens.functions.numeric import whole_number_text
+from basketlens.functions.numeric import parse_decimal, whole_number_text
 from basketlens.schemas import TRANSACTION_FIELDS
+from basketlens.sources.workbooks import serial_to_timestamp
 
 DATE_TEXT = "yyyy-MM-dd HH:mm:ss"
 
@@ -101,8 +102,6 @@ def complete_workbook_rows(rows: DataFrame) -> DataFrame:
 
 
 def _cell_text(c: Column) -> Column:
-    from basketlens.sources.workbooks import serial_to_timestamp
-
     return (
         F.when(c.isNull(), F.lit(""))
         .when(c["kind"] == "n", whole_number_text(c["number"]))
@@ -113,8 +112,6 @@ def _cell_text(c: Column) -> Column:
 
 
 def _cell_number(c: Column, default: float) -> Column:
-    from basketlens.functions.numeric import parse_decimal
-
     return (
         F.when(c.isNull(), F.lit(default))
         .when(c["kind"] == "s", parse_decimal(c["text"]))

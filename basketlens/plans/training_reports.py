@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens import schemas
-from basketlens.operators import features, kmeans, slicing, training
+from basketlens.operators import features, kmeans, scoring, slicing, training
 from basketlens.operators.silhouette import SAMPLE_ROWS, silhouettes
-from basketlens.plans.scoring_reports import stored_model
+from basketlens.plans.scoring_reports import KEYS, stored_model, validated_requests
 from basketlens.session import fresh_folder
-from basketlens.sources.model_store import load_store, save_store
+from basketlens.sources.model_store import load_store, read_store_tables, save_store
 from basketlens.tables import read_table
 
 
@@ -164,10 +164,6 @@ def model_save(spark: SparkSession, folder: str) -> DataFrame:
 
 def retrain_and_rescore(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain the three models on the landed history, then score every request with the new best model."""
-    from basketlens.operators import scoring
-    from basketlens.plans.scoring_reports import KEYS, validated_requests
-    from basketlens.sources.model_store import read_store_tables
-
     store_folder = fresh_folder(spark, "model-store")
     training.train_progressive(_landed(spark, folder), store_folder)
     store = load_store(*read_store_tables(spark, store_folder))

@@ -23,7 +23,10 @@ def test_restart_lands_nothing_twice(spark, sf001):
     source, out, ck = f"{work}/source", f"{work}/out", f"{work}/ck"
     messages = spark.read.parquet(f"{sf001}/retail_messages.parquet")
     messages.where("partition < 6").write.parquet(source)
-    stream = lambda: spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1).parquet(source)
+
+    def stream():
+        return spark.readStream.schema(MESSAGE).option("maxFilesPerTrigger", 1).parquet(source)
+
     land_available(stream(), out, ck)
     first = scan_landing(spark, out).count()
     # A file a failed batch left behind, never committed to the sink's log (made up for the test).
