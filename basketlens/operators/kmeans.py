@@ -47,7 +47,12 @@ class Clustering:
 
 
 def weighted_points(points: DataFrame) -> DataFrame:
-    """Distinct (quantity_scaled, price_scaled) with how many rows hold each."""
+    """Distinct (quantity_scaled, price_scaled) with how many rows hold each.
+
+    Points that already carry a ``weight`` column are summed by point instead.
+    """
+    if W in points.columns:
+        return points.groupBy(QS, PS).agg(F.sum(W).cast("double").alias(W))
     return points.groupBy(QS, PS).agg(F.count(F.lit(1)).cast("double").alias(W))
 
 

@@ -110,15 +110,22 @@ def silhouettes(
 ) -> dict[str, SilhouetteResult]:
     """Mean silhouette per model of labelled rows (model, quantity_scaled, price_scaled, cluster in 0..k-1).
 
-    With ``sample_rows``, a model with more rows than that scores only a
-    deterministic random sample of about that many rows (each against all rows).
+    Rows may carry a ``weight`` column (how many rows each stands for). With
+    ``sample_rows``, a model with more rows than that scores only a
+    deterministic random sample of about that many rows (each against all
+    rows); sampling needs unweighted rows.
     """
-    row_weights = labelled.groupBy(*KEY).agg(F.count(F.lit(1)).cast("double").alias("w")).cache()
+    weighted = "weight" in labelled.columns
+    if weighted and sample_rows is not None:
+        raise ValueError("sampling needs one row per point, not weighted rows")
+    count = F.sum("weight") if weighted else F.count(F.lit(1))
+    row_weights = labelled.groupBy(*KEY).agg(count.cast("double").alias("w")).cache()
     try:
-        sizes = {
-            (r["model"], int(r["cluster"])): float(r["n"])
-            for r in row_weights.groupBy("model", "cluster").agg(F.sum("w").alias("n")).collect()
-        }
+        size_rows = row_weights.groupBy("model", "cluster").agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("d")).collect()
+        sizes = {(r["model"], int(r["cluster"])): float(r["n"]) for r in size_rows}
+        distinct_of = {}
+        for r in size_rows:
+            distinct_of[r["model"]] = distinct_of.get(r["model"], 0) + int(r["d"])
         models = sorted({m for m, _ in sizes})
         rows = {m: int(sum(n for (mm, _), n in sizes.items() if mm == m)) for m in models}
         results = {}
@@ -144,7 +151,7 @@ def silhouettes(
             )
 
         reference = row_weights.where(F.col("model").isin(scorable))
-        distinct = reference.count()
+        distinct = sum(distinct_of[m] for m in scorable)
         blocks = max(1, math.ceil(distinct / (BLOCK_ROWS / 2)))
         index = {m: i for i, m in enumerate(scorable)}
         model_index = F.coalesce(*[F.when(F.col("model") == m, F.lit(float(i))) for m, i in index.items()])

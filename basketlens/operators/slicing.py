@@ -87,3 +87,73 @@ def slice_guard(counted: DataFrame) -> DataFrame:
         trained.alias("trained"),
         F.when(trained, F.least(F.lit(MAX_CLUSTERS), F.col("data_size")).cast("int")).alias("clusters"),
     )
+
+
+# Stands in for a null batch time: nulls sort first, and a real time equal to
+# this one falls in the same batch, which is then ordered row by row anyway.
+_EARLIEST = "0001-01-01 00:00:00"
+
+
+def slice_membership(df: DataFrame, order: list, keep: list) -> tuple[DataFrame, int]:
+    """``first_slice`` of every row without sorting all rows; also the row count n.
+
+    The first order column is a coarse batch key (the landing time). Rows are
+    counted per batch (partial aggregation, one row per batch), and the
+    running counts show which batch holds the last row of each slice. Rows of
+    every other batch get their slice from the batch key alone; only the at
+    most two batches that straddle a slice boundary are numbered row by row
+    (one ``number_rows`` over both). The result equals slicing the full
+    numbering.
+    """
+    bt = F.coalesce(F.col(order[0]), F.lit(_EARLIEST).cast("timestamp"))
+    keyed = df.withColumn("_bt", bt)
+    counts = keyed.groupBy("_bt").agg(F.count(F.lit(1)).alias("_n"))
+    running = counts.select(
+        "_bt",
+        "_n",
+        F.sum("_n").over(Window.orderBy("_bt").rowsBetween(Window.unboundedPreceding, 0)).alias("_end"),
+        F.sum("_n").over(Window.partitionBy()).alias("_total"),
+    )
+    s = F.floor(F.col("_total") / F.lit(SLICES))
+    holds = None
+    for i in range(1, SLICES):
+        c = ((F.col("_end") - F.col("_n")) < s * i) & (F.col("_end") >= s * i)
+        holds = c if holds is None else holds | c
+    # One row for the total, plus the batches holding the last row of a prefix.
+    found = running.where(holds | (F.col("_end") == F.col("_total"))).collect()
+    n = int(found[0]["_total"]) if found else 0
+    bounds = [(n // SLICES) * i for i in range(1, SLICES)]
+    holders = {}
+    for r in found:
+        for i, b in enumerate(bounds, start=1):
+            if b > 0 and r["_end"] - r["_n"] < b <= r["_end"]:
+                holders[i] = (r["_bt"], r["_end"] - r["_n"], r["_end"])
+
+    def by_batch() -> Column:
+        expr = None
+        for i in range(1, SLICES):
+            if i not in holders:  # empty prefix: no row is in slice i
+                continue
+            key = F.lit(holders[i][0])
+            cond = (F.col("_bt") < key) | ((F.col("_bt") == key) & F.lit(holders[i][2] == bounds[i - 1]))
+            expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
+        return F.lit(SLICES) if expr is None else expr.otherwise(F.lit(SLICES))
+
+    straddling = sorted({(k, start, end) for i, (k, start, end) in holders.items() if end != bounds[i - 1]})
+    plain = keyed
+    for key, _, _ in straddling:
+        plain = plain.where(F.col("_bt") != F.lit(key))
+    out = plain.select(*keep, by_batch().cast("int").alias("first_slice"))
+    if straddling:
+        keys = [k for k, _, _ in straddling]
+        numbered = number_rows(keyed.where(F.col("_bt").isin(keys)), order, keep=keep + ["_bt"])
+        # Positions run over the straddling batches in order; shift each batch to its global start.
+        shift = None
+        seen = 0
+        for key, start, end in straddling:
+            delta = F.lit(start - seen)
+            shift = F.when(F.col("_bt") == F.lit(key), delta) if shift is None else shift.when(F.col("_bt") == F.lit(key), delta)
+            seen += end - start
+        position = F.col("position") + shift
+        out = out.unionByName(numbered.select(*keep, slice_of(position, F.lit(n)).cast("int").alias("first_slice")))
+    return out, n

@@ -64,6 +64,27 @@ def numbered_slices(kept: DataFrame) -> tuple[DataFrame, int]:
     return slicing.prefix_slices(numbered, n), n
 
 
+def sliced_points(kept: DataFrame) -> tuple[DataFrame, int]:
+    """Kept rows' (quantity, price, first_slice) without a global sort; also the row count n."""
+    present = [c for c in ORDER_COLS if c in kept.columns]
+    return slicing.slice_membership(kept, present, keep=["quantity", "price"])
+
+
+def weighted_slices(sliced: DataFrame, scaler: Scaler) -> DataFrame:
+    """Distinct standardised points per first slice with their row counts (cached, small)."""
+    scaled = features.standardize(sliced, scaler, keep=("first_slice",))
+    return scaled.groupBy("first_slice", kmeans.QS, kmeans.PS).agg(F.count(F.lit(1)).cast("double").alias(kmeans.W))
+
+
+def slice_points(weighted: DataFrame, slice_no: int) -> DataFrame:
+    """Weighted distinct points of nested slice ``slice_no`` (all rows with first_slice <= it)."""
+    return (
+        weighted.where(F.col("first_slice") <= slice_no)
+        .groupBy(kmeans.QS, kmeans.PS)
+        .agg(F.sum(kmeans.W).alias(kmeans.W))
+    )
+
+
 def train_progressive(
     landed: DataFrame,
     store_folder: str,
@@ -76,23 +97,27 @@ def train_progressive(
     if landed.isEmpty():
         raise EmptyTrainingData("no landed rows to train on")
     prepared = prepare(landed)
-    sliced, n = numbered_slices(prepared.kept)
-    scaled = features.standardize(sliced, prepared.scaler, keep=("position",))
-    trained = [(name, size) for name, size in slicing.slice_sizes(n) if size >= slicing.MIN_SLICE_ROWS]
-    parts = {name: scaled.where(F.col("position") < F.lit(size)) for name, size in trained}
-    fitted = kmeans.fit_many(
-        {name: (parts[name], min(k, size)) for name, size in trained}, seed=seed, restarts=restarts, max_iter=max_iter
-    )
-    labelled = None
-    for name, _ in trained:
-        one = parts[name].select(
-            F.lit(name).alias("model"), kmeans.QS, kmeans.PS,
-            kmeans.nearest(F.col(kmeans.QS), F.col(kmeans.PS), fitted[name].centers).alias("cluster"),
+    sliced, n = sliced_points(prepared.kept)
+    weighted = weighted_slices(sliced, prepared.scaler).cache()
+    try:
+        trained = [(i, name, size) for i, (name, size) in enumerate(slicing.slice_sizes(n), start=1)
+                   if size >= slicing.MIN_SLICE_ROWS]
+        parts = {name: slice_points(weighted, i) for i, name, _ in trained}
+        fitted = kmeans.fit_many(
+            {name: (parts[name], min(k, size)) for _, name, size in trained}, seed=seed, restarts=restarts, max_iter=max_iter
         )
-        labelled = one if labelled is None else labelled.unionByName(one)
-    scores = silhouettes(labelled, k) if labelled is not None else {}
+        labelled = None
+        for _, name, _ in trained:
+            one = parts[name].select(
+                F.lit(name).alias("model"), kmeans.QS, kmeans.PS,
+                kmeans.nearest(F.col(kmeans.QS), F.col(kmeans.PS), fitted[name].centers).alias("cluster"), kmeans.W,
+            )
+            labelled = one if labelled is None else labelled.unionByName(one)
+        scores = silhouettes(labelled, k) if labelled is not None else {}
+    finally:
+        weighted.unpersist()
     models = {}
-    for name, size in trained:
+    for _, name, size in trained:
         models[name] = ClusterModel(
             name=name,
             centers=fitted[name].centers,

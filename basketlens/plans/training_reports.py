@@ -104,28 +104,34 @@ def kmeans_fixed_start(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _stored_model_slices(spark, folder):
-    """Prefix slices of the landed rows, standardised with the stored scaler."""
+def _silhouettes(spark, folder, sample_rows):
+    """Silhouette of each stored model over its slice (slice i for model_i), all models in one pass.
+
+    Points are standardised with the stored scaler. The exact score works on
+    weighted distinct points per slice; the sampled one on rows.
+    """
     store = stored_model(spark, folder)
     prepared = training.prepare(_landed(spark, folder))
-    sliced, n = training.numbered_slices(prepared.kept)
-    scaled = features.standardize(sliced, store.scaler, keep=("first_slice",))
-    return store, scaled, n
-
-
-def _silhouettes(spark, folder, sample_rows):
-    """Silhouette of each stored model over its slice (slice i for model_i), all models in one pass."""
-    store, scaled, _ = _stored_model_slices(spark, folder)
+    sliced, _ = training.sliced_points(prepared.kept)
+    if sample_rows is None:
+        weighted = training.weighted_slices(sliced, store.scaler).cache()
+        slices = {i: training.slice_points(weighted, i) for i in range(1, len(store.models) + 1)}
+        extra = [kmeans.W]
+    else:
+        scaled = features.standardize(sliced, store.scaler, keep=("first_slice",))
+        slices = {i: scaled.where(F.col("first_slice") <= i) for i in range(1, len(store.models) + 1)}
+        extra = []
     labelled = None
     for i, name in enumerate(store.models, start=1):
-        model = store.models[name]
-        one = scaled.where(F.col("first_slice") <= i).select(
+        one = slices[i].select(
             F.lit(name).alias("model"), kmeans.QS, kmeans.PS,
-            kmeans.nearest(F.col(kmeans.QS), F.col(kmeans.PS), model.centers).alias("cluster"),
+            kmeans.nearest(F.col(kmeans.QS), F.col(kmeans.PS), store.models[name].centers).alias("cluster"), *extra,
         )
         labelled = one if labelled is None else labelled.unionByName(one)
     k = max(c for m in store.models.values() for c, _ in m.centers) + 1
     res = silhouettes(labelled, k, sample_rows=sample_rows)
+    if sample_rows is None:
+        weighted.unpersist()
     return [(name, res[name].rows, res[name].scored_rows, res[name].silhouette) for name in store.models]
 
 

@@ -170,3 +170,62 @@ def test_several_models_scored_in_one_pass(spark):
     x = np.array(NINE, dtype=float)
     assert res["a"].silhouette == pytest.approx(brute_silhouette(x, np.array([0, 0, 0, 1, 1, 1, 2, 2, 2])), abs=1e-12)
     assert res["b"].silhouette == pytest.approx(brute_silhouette(x, np.array([0 if q < 6 else 1 for q, _ in NINE])), abs=1e-12)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_slice_membership_equals_full_numbering(spark, request, which):
+    from basketlens.operators import training
+
+    folder = request.getfixturevalue(which)
+    prepared = training.prepare(spark.read.parquet(f"{folder}/landed_batches.parquet"))
+    numbered, n = training.numbered_slices(prepared.kept)
+    present = [c for c in training.ORDER_COLS if c in prepared.kept.columns]
+    member, m = slicing.slice_membership(prepared.kept, present, keep=["quantity", "price"])
+    full = numbered.select("quantity", "price", "first_slice")
+    assert m == n and member.count() == n
+    assert member.exceptAll(full).count() == 0 and full.exceptAll(member).count() == 0
+
+
+@pytest.mark.parametrize("n", [0, 1, 2, 3, 7, 30, 31])
+def test_slice_membership_small_and_skewed(spark, n):
+    import datetime as dt
+
+    # Made-up rows: batch times with one hot batch holding most rows.
+    rows = [(dt.datetime(2026, 1, 1 + (i % 3 if i % 4 else 0)), f"k{i % 5}", float(i)) for i in range(n)]
+    df = spark.createDataFrame(rows, "t timestamp, k string, v double") if rows else spark.createDataFrame([], "t timestamp, k string, v double")
+    full = slicing.prefix_slices(slicing.number_rows(df, ["t", "k", "v"]), n).select("v", "first_slice")
+    member, m = slicing.slice_membership(df, ["t", "k", "v"], keep=["v"])
+    assert m == n
+    assert sorted(tuple(r) for r in member.collect()) == sorted(tuple(r) for r in full.collect())
+
+
+def test_progressive_training_stores_consistent_models(spark, sf001):
+    from basketlens.operators import training
+    from basketlens.session import fresh_folder
+    from basketlens.sources.model_store import load_store, read_store_tables
+
+    landed = spark.read.parquet(f"{sf001}/landed_batches.parquet")
+    folder = fresh_folder(spark, "test-train")
+    training.train_progressive(landed, folder)
+    store = load_store(*read_store_tables(spark, folder))
+    prepared = training.prepare(landed)
+    numbered, n = training.numbered_slices(prepared.kept)
+    rows = numbered.select("quantity", "price", "first_slice").collect()
+    s = n // 3
+    assert [m.data_size for m in store.models.values()] == [s, 2 * s, n]
+    sc = store.scaler
+    for i, m in enumerate(store.models.values(), start=1):
+        x = np.array([((q - sc.quantity_mean) / sc.quantity_scale, (p - sc.price_mean) / sc.price_scale)
+                      for q, p, f in rows if f <= i])
+        centres = np.array([c for _, c in m.centers])
+        labels = np.argmin(((x[:, None, :] - centres[None]) ** 2).sum(-1), axis=1)
+        assert m.silhouette_score == pytest.approx(brute_silhouette(x, labels), abs=1e-9)
+
+
+def test_empty_landing_stops_training(spark):
+    from basketlens.operators import training
+    from basketlens.schemas import LANDED
+    from basketlens.session import fresh_folder
+
+    with pytest.raises(training.EmptyTrainingData):
+        training.train_progressive(spark.createDataFrame([], LANDED), fresh_folder(spark, "test-empty"))
