@@ -111,3 +111,58 @@ def workbook_to_landing(spark: SparkSession, folder: str) -> DataFrame:
     topic.publish(workbook_messages(files))
     return _land_stream(spark, topic.stream(spark))
 
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_COMPLETE_SHEET_ROWS = """
+  InvoiceNo IS NOT NULL AND StockCode IS NOT NULL AND Description IS NOT NULL AND Quantity IS NOT NULL
+  AND InvoiceDate IS NOT NULL AND UnitPrice IS NOT NULL AND CustomerID IS NOT NULL AND Country IS NOT NULL
+  AND NOT (CAST(Quantity AS VARCHAR) IN ('nan', '-nan')) AND NOT (CAST(UnitPrice AS VARCHAR) IN ('nan', '-nan'))
+  AND NOT (CAST(CustomerID AS VARCHAR) IN ('nan', '-nan'))"""
+
+DROP_INCOMPLETE_SQL = f"SELECT * FROM invoice_lines WHERE {_COMPLETE_SHEET_ROWS}"
+
+SHEET_PROFILE_SQL = f"""SELECT count(*) AS rows, count(*) FILTER (WHERE {_COMPLETE_SHEET_ROWS}) AS complete_rows,
+  ['InvoiceNo', 'StockCode', 'Description', 'Quantity', 'InvoiceDate', 'UnitPrice', 'CustomerID', 'Country'] AS column_names
+FROM invoice_lines"""
+
+NORMALIZE_TRANSACTIONS_SQL = f"""SELECT InvoiceNo, StockCode, Description, CAST(trunc(Quantity) AS INTEGER) AS Quantity,
+  strftime(timezone('UTC', InvoiceDate), '%Y-%m-%d %H:%M:%S') AS InvoiceDate, UnitPrice,
+  CASE WHEN CustomerID = floor(CustomerID) THEN CAST(CAST(CustomerID AS HUGEINT) AS VARCHAR) ELSE CAST(CustomerID AS VARCHAR) END
+    AS CustomerID,
+  Country
+FROM invoice_lines WHERE {_COMPLETE_SHEET_ROWS}"""
+
+TOPIC_SUBSCRIBE_SQL = "SELECT * FROM retail_messages WHERE topic = 'retail-transactions'"
+
+# Permissive decoding: a non-object value gives all nulls; a mistyped field gives null.
+_DECODED_SQL = """
+msgs AS (
+  SELECT "partition", "offset", CASE WHEN try(json_type(try(decode(value)))) = 'OBJECT' THEN decode(value) END AS j
+  FROM retail_messages WHERE topic = 'retail-transactions'
+), decoded AS (
+  SELECT "partition", "offset",
+    CASE WHEN json_type(j, '$.InvoiceNo') <> 'NULL' THEN json_extract_string(j, '$.InvoiceNo') END AS InvoiceNo,
+    CASE WHEN json_type(j, '$.StockCode') <> 'NULL' THEN json_extract_string(j, '$.StockCode') END AS StockCode,
+    CASE WHEN json_type(j, '$.Description') <> 'NULL' THEN json_extract_string(j, '$.Description') END AS Description,
+    CASE WHEN json_type(j, '$.Quantity') IN ('BIGINT', 'UBIGINT')
+              AND TRY_CAST(json_extract_string(j, '$.Quantity') AS HUGEINT) BETWEEN -2147483648 AND 2147483647
+         THEN CAST(json_extract_string(j, '$.Quantity') AS INTEGER) END AS Quantity,
+    CASE WHEN json_type(j, '$.InvoiceDate') <> 'NULL' THEN json_extract_string(j, '$.InvoiceDate') END AS InvoiceDate,
+    CASE WHEN json_type(j, '$.UnitPrice') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract_string(j, '$.UnitPrice') AS DOUBLE) END AS UnitPrice,
+    CASE WHEN json_type(j, '$.CustomerID') <> 'NULL' THEN json_extract_string(j, '$.CustomerID') END AS CustomerID,
+    CASE WHEN json_type(j, '$.Country') <> 'NULL' THEN json_extract_string(j, '$.Country') END AS Country
+  FROM msgs
+)"""
+
+DECODE_JSON_SQL = f"WITH {_DECODED_SQL} SELECT * FROM decoded"
+
+STAMP_PROCESSED_TIME_SQL = """SELECT "partition", "offset", TIMESTAMP '2027-01-01 00:00:00' AS processed_time
+FROM retail_messages WHERE topic = 'retail-transactions'"""
+
+UNION_BATCHES_SQL = f"""WITH {_DECODED_SQL}
+SELECT * FROM landed_batches
+UNION ALL
+SELECT InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country, NULL FROM decoded"""

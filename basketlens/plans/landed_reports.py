@@ -112,3 +112,32 @@ SCORE_LANDED_HISTORY_SQL = f"""WITH {_LINE_CLUSTERS_SQL}
 SELECT CAST(c AS INTEGER) AS cluster, count(*) AS lines, sum(CAST(Quantity AS DOUBLE) * UnitPrice) AS total_value,
        avg(CAST(Quantity AS DOUBLE)) AS mean_quantity, avg(UnitPrice) AS mean_price
 FROM scored GROUP BY 1"""
+
+SCORE_LANDED_LINES_SQL = f"""WITH {_LINE_CLUSTERS_SQL}, v AS (
+  SELECT scored.*, CAST(Quantity AS DOUBLE) * UnitPrice AS v,
+    CASE c WHEN 0 THEN 4.5e0 WHEN 1 THEN 2.8e0 ELSE 3.2e0 END AS m0,
+    CASE c WHEN 0 THEN 0.85e0 WHEN 1 THEN 0.70e0 ELSE 0.60e0 END AS r0
+  FROM scored
+), clv AS (
+  SELECT v.*,
+    (v * CASE WHEN v > 1000 THEN m0 * 1.5e0 WHEN v > 500 THEN m0 * 1.3e0 WHEN v < 25 THEN m0 * 0.7e0 ELSE m0 END)
+      * CASE WHEN v > 1000 THEN least(0.95e0, r0 + 0.1e0) WHEN v > 500 THEN least(0.90e0, r0 + 0.05e0)
+             WHEN v < 25 THEN greatest(0.4e0, r0 - 0.1e0) ELSE r0 END AS x
+  FROM v
+), cents AS (
+  SELECT clv.*, x * 100e0 AS y, ((x * 134217729e0 - (x * 134217729e0 - x)) * 100e0 - x * 100e0)
+    + (x - (x * 134217729e0 - (x * 134217729e0 - x))) * 100e0 AS e
+  FROM clv
+)
+SELECT InvoiceNo, StockCode, CustomerID, Quantity, UnitPrice, processed_time, CAST(c AS INTEGER) AS customer_cluster,
+  CASE WHEN v >= 1000 THEN 'VIP Customer' WHEN v >= 200 THEN 'Premium Shopper' WHEN v >= 50 THEN 'Regular Shopper'
+       ELSE 'Budget Shopper' END AS customer_type,
+  CASE WHEN Quantity > 20 AND UnitPrice < 10 THEN 'Bulk Buying Pattern' WHEN Quantity < 5 AND UnitPrice > 50 THEN 'Premium Quality Pattern'
+       WHEN Quantity > 10 AND UnitPrice > 50 THEN 'High-Value Bulk Pattern' ELSE 'Standard Purchase Pattern' END AS purchase_pattern,
+  CASE WHEN v > 1000 THEN 'VIP/Loyalty' WHEN v > 200 THEN 'Growth' WHEN v > 50 THEN 'Development' ELSE 'Acquisition' END
+    AS lifecycle_stage,
+  CASE WHEN x > 2000 THEN 'Platinum' WHEN x > 1000 THEN 'Gold' WHEN x > 500 THEN 'Silver' ELSE 'Bronze' END AS value_tier,
+  CASE WHEN y - floor(y) = 0.5e0 AND e > 0 THEN floor(y) + 1e0 WHEN y - floor(y) = 0.5e0 AND e < 0 THEN floor(y)
+       ELSE round_even(y, 0) END / 100e0 AS estimated_clv,
+  (SELECT model FROM best) AS model_used
+FROM cents"""

@@ -276,15 +276,16 @@ raw AS (
   SELECT request_id,
          regexp_extract(body, '(?s)^.*"quantity"\s*:\s*("[^"]*"|[^,}\s]+)', 1) AS qt,
          regexp_extract(body, '(?s)^.*"price"\s*:\s*("[^"]*"|[^,}\s]+)', 1) AS pt,
-         coalesce(try(json_type(body)) = 'OBJECT', false) AS is_object
+         coalesce(try(json_type(body)) = 'OBJECT', false) AS is_object,
+         body IS NULL OR trim(body) = '' AS empty
   FROM scoring_requests
 ), txt AS (
-  SELECT request_id, is_object,
+  SELECT request_id, is_object, empty,
          trim(CASE WHEN qt LIKE '"%' THEN substr(qt, 2, length(qt) - 2) ELSE qt END) AS qs,
          trim(CASE WHEN pt LIKE '"%' THEN substr(pt, 2, length(pt) - 2) ELSE pt END) AS ps
   FROM raw
 ), num AS (
-  SELECT request_id,
+  SELECT request_id, empty,
          CASE WHEN is_object AND regexp_full_match(qs, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
               THEN TRY_CAST(qs AS DOUBLE) END AS q,
          CASE WHEN is_object AND regexp_full_match(ps, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
@@ -294,7 +295,10 @@ raw AS (
   SELECT request_id,
          CASE WHEN coalesce(isfinite(q) AND isfinite(p), false) THEN q END AS quantity,
          CASE WHEN coalesce(isfinite(q) AND isfinite(p), false) THEN p END AS price,
-         NOT coalesce(isfinite(q) AND isfinite(p), false) AS invalid
+         NOT coalesce(isfinite(q) AND isfinite(p), false) AS invalid,
+         CASE WHEN empty THEN 'empty request body'
+              WHEN NOT coalesce(isfinite(q), false) THEN 'quantity must be a finite number'
+              WHEN NOT coalesce(isfinite(p), false) THEN 'price must be a finite number' END AS error
   FROM num
 ), valid AS (
   SELECT request_id, quantity AS q, price AS p, quantity * price AS v FROM validated WHERE NOT invalid
@@ -339,7 +343,7 @@ best AS (
 )"""
 
 VALIDATE_ITEMS_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}
-SELECT request_id, quantity, price, CASE WHEN invalid THEN 'invalid request' END AS error FROM validated"""
+SELECT request_id, quantity, price, error FROM validated"""
 
 TOTAL_VALUE_SQL = f"WITH {VALIDATED_REQUESTS_SQL} SELECT request_id, v AS total_value FROM valid"
 
@@ -416,3 +420,113 @@ BEST_MODEL_SQL = f"WITH {MODEL_CONTEXT_SQL.split('), sc AS')[0].strip()}) SELECT
 MODELS_INFO_SQL = f"""WITH {MODEL_CONTEXT_SQL.split('), sc AS')[0].strip()})
 SELECT model, data_size, silhouette_score, training_time, coalesce(model = (SELECT model FROM best), false) AS is_best
 FROM model_registry"""
+
+# Spend tier labels by purchase value v (bounds inclusive).
+_SPEND_TIER_COLUMNS = """
+  CASE WHEN v >= 1000 THEN 'VIP Customer' WHEN v >= 200 THEN 'Premium Shopper' WHEN v >= 50 THEN 'Regular Shopper'
+       ELSE 'Budget Shopper' END AS customer_type,
+  CASE WHEN v >= 1000 THEN 'Ultra-luxury ($1000+)' WHEN v >= 200 THEN 'Premium ($200-$999)'
+       WHEN v >= 50 THEN 'Mid-range ($50-$199)' ELSE 'Budget ($1-$49)' END AS recommended_price_range,
+  CASE WHEN v >= 1000 THEN 'White-glove service, exclusive access' WHEN v >= 200 THEN 'Focus on quality and exclusivity'
+       WHEN v >= 50 THEN 'Emphasize value and convenience' ELSE 'Highlight discounts and savings' END AS marketing_strategy,
+  CASE WHEN v >= 1000 THEN ['Luxury Jewelry & Watches', 'High-end Vehicles & Accessories', 'Exclusive Art & Collectibles',
+                            'Premium Real Estate Services', 'Private Banking Services']
+       WHEN v >= 200 THEN ['Designer Clothing & Accessories', 'High-end Electronics', 'Luxury Home Decor',
+                           'Premium Beauty Products', 'Gourmet Food & Wine']
+       WHEN v >= 50 THEN ['Everyday Clothing & Footwear', 'Home & Kitchen Essentials', 'Books & Entertainment',
+                          'Health & Personal Care', 'Sporting Goods']
+       ELSE ['Basic Clothing & Accessories', 'Generic/Store Brand Products', 'Discount Electronics',
+             'Budget Home Items', 'Sale/Clearance Items'] END AS recommended_products"""
+
+SPEND_TIER_SQL = f"WITH {VALIDATED_REQUESTS_SQL} SELECT request_id, {_SPEND_TIER_COLUMNS} FROM valid"
+
+MARKETING_PERSONA_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}, persona AS (
+  SELECT request_id,
+    CASE WHEN p > 100 AND q <= 5 THEN 'Quality Seeker' WHEN p <= 25 AND q > 20 THEN 'Value Hunter'
+         WHEN v > 500 THEN 'High Spender' ELSE 'Average Consumer' END AS marketing_persona
+  FROM valid
+)
+SELECT request_id, marketing_persona,
+  CASE marketing_persona WHEN 'Quality Seeker' THEN ['Email', 'Direct Mail', 'Personal Consultation']
+       WHEN 'Value Hunter' THEN ['SMS', 'App Notifications', 'Social Media']
+       WHEN 'High Spender' THEN ['VIP Events', 'Personal Account Manager']
+       ELSE ['Email', 'Website', 'Social Media'] END AS preferred_channels
+FROM persona"""
+
+RETENTION_ACTIONS_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}, {MODEL_CONTEXT_SQL}
+SELECT request_id, churn AS churn_risk,
+  CASE churn WHEN 'High' THEN ['Immediate discount offer', 'Personal outreach', 'Loyalty program enrollment',
+                               'Product usage optimization']
+             WHEN 'Medium' THEN ['Targeted email campaign', 'Cross-sell recommendations', 'Feedback survey', 'Special offers']
+             ELSE ['VIP recognition program', 'Early access to new products', 'Referral rewards', 'Exclusive events'] END
+    AS retention_actions
+FROM adj"""
+
+CLUSTER_CENTERS_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}, {MODEL_CONTEXT_SQL}
+SELECT request_id, CAST(c AS INTEGER) AS customer_cluster, [cen.cq, cen.cp] AS cluster_center
+FROM scored JOIN cen ON cen.cluster = scored.c"""
+
+# Every registry model plus 'best', each with its own nearest centre.
+PREDICT_CLUSTER_SQL = f"""WITH {VALIDATED_REQUESTS_SQL}, {MODEL_CONTEXT_SQL.split('), cen AS')[0].strip()}),
+requested AS (
+  SELECT model AS requested, model, silhouette_score FROM model_registry
+  UNION ALL SELECT 'best', model, silhouette_score FROM best
+), allc AS (SELECT DISTINCT model, cluster, center[1] AS cq, center[2] AS cp FROM model_centers)
+SELECT valid.request_id, requested.requested, requested.model,
+  CAST(first(allc.cluster ORDER BY ((q - qm) / qsd - cq) * ((q - qm) / qsd - cq) + ((p - pm) / psd - cp) * ((p - pm) / psd - cp),
+             allc.cluster) AS INTEGER) AS cluster,
+  q AS quantity, p AS price, requested.silhouette_score
+FROM valid, sc, requested JOIN allc ON allc.model = requested.model
+GROUP BY valid.request_id, requested.requested, requested.model, q, p, requested.silhouette_score"""
+
+MODEL_LOAD_SQL = f"""WITH {MODEL_CONTEXT_SQL.split('), cen AS')[0].strip()})
+SELECT r.model, c.cluster, c.center, r.data_size, r.silhouette_score, qm AS quantity_mean, qsd AS quantity_scale,
+       pm AS price_mean, psd AS price_scale
+FROM model_registry r JOIN (SELECT DISTINCT model, cluster, center FROM model_centers) c ON c.model = r.model, sc"""
+
+# The three scoring responses: one row per request, all columns null but the error for invalid ones.
+_RESPONSES_SQL = f"""{VALIDATED_REQUESTS_SQL}, {MODEL_CONTEXT_SQL}, rounded AS (
+  SELECT met.*, cen.cq, cen.cp,
+    (SELECT model FROM best) AS model_used, (SELECT silhouette_score FROM best) AS confidence,
+    CASE WHEN v >= 1000 THEN 'VIP Customer' WHEN v >= 200 THEN 'Premium Shopper' WHEN v >= 50 THEN 'Regular Shopper'
+         ELSE 'Budget Shopper' END AS customer_type
+  FROM met JOIN cen ON cen.cluster = met.c
+)"""
+
+# Half-even cents on the exact binary value, as a DuckDB macro-free expression over a column x.
+def _money(x: str) -> str:
+    y, t = f"({x} * 100e0)", f"({x} * 134217729e0)"
+    h = f"({t} - ({t} - {x}))"
+    e = f"(({h} * 100e0 - {y}) + ({x} - {h}) * 100e0)"
+    return (f"(CASE WHEN {y} - floor({y}) = 0.5e0 AND {e} > 0 THEN floor({y}) + 1e0 "
+            f"WHEN {y} - floor({y}) = 0.5e0 AND {e} < 0 THEN floor({y}) ELSE round_even({y}, 0) END / 100e0)")
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""WITH {_RESPONSES_SQL}
+SELECT v0.request_id, CAST(r.c AS INTEGER) AS customer_cluster, {_money('r.v')} AS current_purchase_value,
+  CASE WHEN r.request_id IS NOT NULL THEN {{'estimated_clv': {_money('r.clv')}, 'annual_value_estimate': {_money('r.annual')},
+    'three_year_value': {_money('r.three_year')},
+    'value_tier': CASE WHEN r.clv > 2000 THEN 'Platinum' WHEN r.clv > 1000 THEN 'Gold' WHEN r.clv > 500 THEN 'Silver' ELSE 'Bronze' END}}
+  END AS lifetime_value_prediction,
+  CASE WHEN r.request_id IS NOT NULL THEN {{'retention_probability': r.r, 'churn_risk': r.churn,
+    'purchase_frequency_per_year': CAST(r.f AS INTEGER), 'aov_growth_rate': r.g}} END AS retention_metrics,
+  CASE WHEN r.request_id IS NOT NULL THEN {{
+    'service_level': CASE WHEN r.clv > 2000 THEN 'White Glove' WHEN r.clv > 1000 THEN 'Premium' WHEN r.clv > 500 THEN 'Enhanced' ELSE 'Standard' END,
+    'retention_actions': CASE r.churn WHEN 'High' THEN ['Immediate discount offer', 'Personal outreach', 'Loyalty program enrollment', 'Product usage optimization']
+        WHEN 'Medium' THEN ['Targeted email campaign', 'Cross-sell recommendations', 'Feedback survey', 'Special offers']
+        ELSE ['VIP recognition program', 'Early access to new products', 'Referral rewards', 'Exclusive events'] END,
+    'investment_priority': CASE WHEN r.clv > 1000 THEN 'High' WHEN r.clv > 500 THEN 'Medium' ELSE 'Low' END,
+    'marketing_budget_allocation': CAST(least(15, greatest(2, CAST(trunc(r.clv / 100e0) AS BIGINT))) AS VARCHAR) || '% of CLV'}}
+  END AS business_recommendations,
+  r.model_used, r.confidence, v0.error
+FROM validated v0 LEFT JOIN rounded r USING (request_id)"""
+
+RECOMMEND_PRODUCTS_SQL = f"""WITH {_RESPONSES_SQL}, tiers AS (SELECT request_id, {_SPEND_TIER_COLUMNS} FROM valid)
+SELECT v0.request_id, CAST(r.c AS INTEGER) AS customer_cluster, t.customer_type,
+  CASE WHEN r.request_id IS NULL THEN NULL WHEN r.q > 20 AND r.p < 10 THEN 'Bulk Buying Pattern' WHEN r.q < 5 AND r.p > 50 THEN 'Premium Quality Pattern'
+       WHEN r.q > 10 AND r.p > 50 THEN 'High-Value Bulk Pattern' ELSE 'Standard Purchase Pattern' END AS purchase_pattern,
+  CASE WHEN r.request_id IS NOT NULL THEN {{'quantity': r.q, 'price': r.p, 'total_value': {_money('r.v')}}} END AS current_purchase,
+  t.recommended_products, t.marketing_strategy, t.recommended_price_range,
+  CASE WHEN r.request_id IS NOT NULL THEN [r.cq, r.cp] END AS cluster_center,
+  r.model_used, r.confidence, v0.error
+FROM validated v0 LEFT JOIN rounded r USING (request_id) LEFT JOIN tiers t USING (request_id)"""

@@ -182,8 +182,8 @@ def retrain_and_rescore(spark: SparkSession, folder: str) -> DataFrame:
 # Coerced features: null and NaN become 0 (the landed columns are already numeric).
 TRAINING_POINTS_SQL = """
 points AS (
-  SELECT coalesce(CASE WHEN isnan(CAST(Quantity AS DOUBLE)) THEN NULL ELSE CAST(Quantity AS DOUBLE) END, 0e0) AS quantity,
-         coalesce(CASE WHEN isnan(UnitPrice) THEN NULL ELSE UnitPrice END, 0e0) AS price,
+  SELECT coalesce(CASE WHEN CAST(CAST(Quantity AS DOUBLE) AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE CAST(Quantity AS DOUBLE) END, 0e0) AS quantity,
+         coalesce(CASE WHEN CAST(UnitPrice AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE UnitPrice END, 0e0) AS price,
          processed_time, InvoiceNo, StockCode, Description, Quantity AS o_quantity, InvoiceDate,
          UnitPrice AS o_price, CustomerID, Country
   FROM landed_batches

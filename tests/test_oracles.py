@@ -35,11 +35,6 @@ CASES = [
 def test_report_matches_sql(spark, request, report, sql, kind, which):
     folder = request.getfixturevalue(which)
     df = report(spark, folder)
-    if kind == "validate":
-        # The wording of errors is free: compare whether there is one.
-        from pyspark.sql import functions as F
-
-        df = df.withColumn("error", F.when(F.col("error").isNotNull(), F.lit("invalid request")))
     assert_same_rows(df, sql, folder)
 
 
