@@ -530,3 +530,29 @@ SELECT v0.request_id, CAST(r.c AS INTEGER) AS customer_cluster, t.customer_type,
   CASE WHEN r.request_id IS NOT NULL THEN [r.cq, r.cp] END AS cluster_center,
   r.model_used, r.confidence, v0.error
 FROM validated v0 LEFT JOIN rounded r USING (request_id) LEFT JOIN tiers t USING (request_id)"""
+
+CUSTOMER_SEGMENT_SQL = f"""WITH {_RESPONSES_SQL}
+SELECT v0.request_id, CAST(r.c AS INTEGER) AS customer_cluster,
+  CASE WHEN r.request_id IS NOT NULL THEN {{
+    'price_category': CASE WHEN r.p > 100 THEN 'Premium' WHEN r.p > 25 THEN 'Mid-range' ELSE 'Budget' END,
+    'quantity_category': CASE WHEN r.q > 20 THEN 'High Volume' WHEN r.q > 5 THEN 'Medium Volume' ELSE 'Low Volume' END,
+    'price_sensitivity': CASE WHEN r.p > 100 THEN 'Low' WHEN r.p > 25 THEN 'Medium' ELSE 'High' END,
+    'purchase_frequency': CASE WHEN r.q > 20 THEN 'Bulk Buyer' WHEN r.q > 5 THEN 'Regular Buyer' ELSE 'Selective Buyer' END,
+    'lifecycle_stage': CASE WHEN r.v > 1000 THEN 'VIP/Loyalty' WHEN r.v > 200 THEN 'Growth' WHEN r.v > 50 THEN 'Development'
+                            ELSE 'Acquisition' END,
+    'marketing_persona': CASE WHEN r.p > 100 AND r.q <= 5 THEN 'Quality Seeker' WHEN r.p <= 25 AND r.q > 20 THEN 'Value Hunter'
+                              WHEN r.v > 500 THEN 'High Spender' ELSE 'Average Consumer' END}} END AS segment_analysis,
+  CASE WHEN r.request_id IS NOT NULL THEN {{
+    'total_value': {_money('r.v')},
+    'retention_priority': CASE WHEN r.v > 1000 THEN 'High' WHEN r.v > 50 THEN 'Medium' ELSE 'Low' END,
+    'upsell_potential': CASE WHEN r.v > 200 THEN 'High' WHEN r.v > 50 THEN 'Medium' ELSE 'Low' END,
+    'cross_sell_opportunity': CASE WHEN r.c IN (0, 1) THEN 'Strong' ELSE 'Moderate' END}} END AS business_metrics,
+  CASE WHEN r.request_id IS NOT NULL THEN {{
+    'preferred_channels': CASE WHEN r.p > 100 AND r.q <= 5 THEN ['Email', 'Direct Mail', 'Personal Consultation']
+                               WHEN r.p <= 25 AND r.q > 20 THEN ['SMS', 'App Notifications', 'Social Media']
+                               WHEN r.v > 500 THEN ['VIP Events', 'Personal Account Manager']
+                               ELSE ['Email', 'Website', 'Social Media'] END,
+    'message_tone': CASE WHEN r.p > 100 THEN 'Exclusive' ELSE 'Value-focused' END,
+    'promotion_type': CASE WHEN r.p > 100 THEN 'Quality-based' ELSE 'Discount-based' END}} END AS marketing_strategy,
+  r.model_used, r.confidence, v0.error
+FROM validated v0 LEFT JOIN rounded r USING (request_id)"""

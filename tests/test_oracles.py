@@ -2,6 +2,7 @@
 
 import pytest
 
+from basketlens.plans import ingest_jobs as ij
 from basketlens.plans import landed_reports as lr
 from basketlens.plans import scoring_reports as sr
 from basketlens.plans import training_reports as tr
@@ -27,6 +28,15 @@ CASES = [
     (sr.clv_tier_summary, sr.CLV_TIER_SUMMARY_SQL, None),
     (sr.best_model, sr.BEST_MODEL_SQL, None),
     (sr.models_info, sr.MODELS_INFO_SQL, None),
+    (sr.spend_tier, sr.SPEND_TIER_SQL, None),
+    (sr.marketing_persona, sr.MARKETING_PERSONA_SQL, None),
+    (sr.retention_actions, sr.RETENTION_ACTIONS_SQL, None),
+    (sr.cluster_centers, sr.CLUSTER_CENTERS_SQL, None),
+    (sr.predict_cluster, sr.PREDICT_CLUSTER_SQL, None),
+    (sr.model_load, sr.MODEL_LOAD_SQL, None),
+    (sr.recommend_products, sr.RECOMMEND_PRODUCTS_SQL, None),
+    (sr.customer_segment, sr.CUSTOMER_SEGMENT_SQL, None),
+    (sr.customer_lifetime_value, sr.CUSTOMER_LIFETIME_VALUE_SQL, None),
 ]
 
 
@@ -52,6 +62,14 @@ MORE = [
     (tr.silhouette_exact, tr.SILHOUETTE_SQL),
     (lr.spend_tier_summary, lr.SPEND_TIER_SUMMARY_SQL),
     (lr.score_landed_history, lr.SCORE_LANDED_HISTORY_SQL),
+    (lr.score_landed_lines, lr.SCORE_LANDED_LINES_SQL),
+    (ij.drop_incomplete, ij.DROP_INCOMPLETE_SQL),
+    (ij.sheet_profile, ij.SHEET_PROFILE_SQL),
+    (ij.normalize_transactions, ij.NORMALIZE_TRANSACTIONS_SQL),
+    (ij.topic_subscribe, ij.TOPIC_SUBSCRIBE_SQL),
+    (ij.decode_json, ij.DECODE_JSON_SQL),
+    (ij.stamp_processed_time, ij.STAMP_PROCESSED_TIME_SQL),
+    (ij.union_batches, ij.UNION_BATCHES_SQL),
 ]
 
 
