@@ -9,9 +9,14 @@ from pyspark.sql import functions as F
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+def strip_space(text: Column) -> Column:
+    """Text without leading and trailing white space (tabs and line breaks included)."""
+    return F.regexp_replace(text, r"^\s+|\s+$", "")
+
+
 def parse_decimal(text: Column) -> Column:
     """Text holding a decimal number (white space trimmed) as a double, else null."""
-    trimmed = F.trim(text)
+    trimmed = strip_space(text)
     return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("double"))
 
 

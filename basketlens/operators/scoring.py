@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.functions import rules
-from basketlens.functions.numeric import parse_decimal
+from basketlens.functions.numeric import parse_decimal, strip_space
 from basketlens.functions.rounding import round_money
 from basketlens.sources.model_store import ClusterModel, ModelStore, Scaler
 
@@ -37,7 +37,7 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     # the body is parsed a single time per row.
     parsed = requests.select(
         *others,
-        (F.col(body).isNull() | (F.trim(F.col(body)) == "")).alias("_empty"),
+        (F.col(body).isNull() | (strip_space(F.col(body)) == "")).alias("_empty"),
         F.from_json(F.col(body), "quantity string, price string").alias("_j"),
     )
     numbers = parsed.select(

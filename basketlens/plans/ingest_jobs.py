@@ -52,6 +52,11 @@ def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     return topic.read(spark).select("topic", "value")
 
 
+def workbook_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every row of the first sheet of every uploaded workbook, cells keyed by their header."""
+    return read_workbooks(read_table(spark, folder, "workbook_files"))
+
+
 def workbook_messages(files: DataFrame) -> DataFrame:
     """Encoded messages of the complete rows of every workbook; warns about absent columns."""
     rows = read_workbooks(files)

@@ -277,12 +277,12 @@ raw AS (
          regexp_extract(body, '(?s)^.*"quantity"\s*:\s*("[^"]*"|[^,}\s]+)', 1) AS qt,
          regexp_extract(body, '(?s)^.*"price"\s*:\s*("[^"]*"|[^,}\s]+)', 1) AS pt,
          coalesce(try(json_type(body)) = 'OBJECT', false) AS is_object,
-         body IS NULL OR trim(body) = '' AS empty
+         body IS NULL OR regexp_replace(body, '^\s+|\s+$', '', 'g') = '' AS empty
   FROM scoring_requests
 ), txt AS (
   SELECT request_id, is_object, empty,
-         trim(CASE WHEN qt LIKE '"%' THEN substr(qt, 2, length(qt) - 2) ELSE qt END) AS qs,
-         trim(CASE WHEN pt LIKE '"%' THEN substr(pt, 2, length(pt) - 2) ELSE pt END) AS ps
+         regexp_replace(CASE WHEN qt LIKE '"%' THEN substr(qt, 2, length(qt) - 2) ELSE qt END, '^\s+|\s+$', '', 'g') AS qs,
+         regexp_replace(CASE WHEN pt LIKE '"%' THEN substr(pt, 2, length(pt) - 2) ELSE pt END, '^\s+|\s+$', '', 'g') AS ps
   FROM raw
 ), num AS (
   SELECT request_id, empty,

@@ -18,7 +18,7 @@ from basketlens.sources.model_store import (
 def test_validation_cases(spark):
     # Made-up request bodies.
     bodies = [
-        '{"quantity": 5, "price": 10.5}', '{"price": 3, "quantity": "  7 "}', '{"quantity": 1, "quantity": 10, "price": 2}',
+        '{"quantity": 5, "price": 10.5}', '{"price": 3, "quantity": "\\t 7 \\n"}', '{"quantity": 1, "quantity": 10, "price": 2}',
         '{\n  "price": 2.0,\n  "quantity": -3\n}', '{"quantity": 2, "price": 1, "extra": [1]}',
         None, "", "quantity=2&price=3", '{"Quantity": 2, "Price": 3}', '{"price": 3}', '{"quantity": null, "price": 1}',
         '{"quantity": "abc", "price": 1}', '{"quantity": NaN, "price": 1}', '{"quantity": 1e400, "price": 1}', "[1, 2]",
