@@ -33,11 +33,19 @@ def start_landing(
     topic: str = TRANSACTIONS_TOPIC,
     trigger: str | None = LANDING_TRIGGER,
     query_name: str | None = None,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Start the landing stream; ``trigger=None`` runs once over what is available, then stops."""
+    """Start the landing stream; ``trigger=None`` runs once over what is available, then stops.
+
+    ``files_per_batch`` merges each micro-batch's partitions (no shuffle) so a
+    long-running stream does not leave one small file per topic partition
+    every trigger.
+    """
+    rows = landed_rows(messages, topic)
+    if files_per_batch:
+        rows = rows.coalesce(files_per_batch)
     writer = (
-        landed_rows(messages, topic)
-        .writeStream.format("json")
+        rows.writeStream.format("json")
         .outputMode("append")
         .option("timestampFormat", TIMESTAMP_FORMAT)
         .option("path", output)
@@ -49,9 +57,11 @@ def start_landing(
     return writer.start()
 
 
-def land_available(messages: DataFrame, output: str, checkpoint: str, topic: str = TRANSACTIONS_TOPIC) -> None:
+def land_available(
+    messages: DataFrame, output: str, checkpoint: str, topic: str = TRANSACTIONS_TOPIC, files_per_batch: int | None = None
+) -> None:
     """One bounded run: land everything available now, then stop."""
-    query = start_landing(messages, output, checkpoint, topic, trigger=None)
+    query = start_landing(messages, output, checkpoint, topic, trigger=None, files_per_batch=files_per_batch)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
