@@ -15,6 +15,7 @@ shuffle.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -139,10 +140,16 @@ def read_store_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, Data
 
 
 def save_store(scaler: DataFrame, centers: DataFrame, registry: DataFrame, folder: str) -> None:
-    """Write the three tables, each replacing the table saved there before."""
-    for name, df in ((SCALER_TABLE, scaler), (CENTERS_TABLE, centers), (REGISTRY_TABLE, registry)):
+    """Write the three tables, each replacing the table saved there before (three concurrent jobs)."""
+    tables = ((SCALER_TABLE, scaler), (CENTERS_TABLE, centers), (REGISTRY_TABLE, registry))
+
+    def write(item):
+        name, df = item
         df.coalesce(1).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
 
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        list(pool.map(write, tables))
+
 
 def store_tables(spark: SparkSession, store: ModelStore) -> tuple[DataFrame, DataFrame, DataFrame]:
     """A loaded store as the three tables again."""

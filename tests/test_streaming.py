@@ -59,3 +59,24 @@ def test_stream_score_transactions(spark, sf001):
     bad = decoded.where(F.col("Quantity").isNull() | F.col("UnitPrice").isNull()).count()
     assert scored.where(F.col("error").isNotNull()).count() == bad
     assert scored.where(F.col("error").isNull() & F.col("customer_cluster").isNull()).count() == 0
+
+
+def test_plain_batches_are_read_line_by_line(spark):
+    import datetime as dt
+
+    from basketlens.sources.landing import TIMESTAMP_FORMAT, scan_batches, union_batches
+
+    # Made-up landed lines: two files of five lines in nested folders.
+    folder = fresh_folder(spark, "test-batches")
+    when = dt.datetime(2026, 3, 1, 12, 0, tzinfo=dt.timezone.utc)
+    rows = [(f"{i}", "A", "mug", i, "2026-03-01 11:00:00", 1.5, "42", "France", when) for i in range(10)]
+    df = spark.createDataFrame(rows, "InvoiceNo string, StockCode string, Description string, Quantity int, "
+                                     "InvoiceDate string, UnitPrice double, CustomerID string, Country string, processed_time timestamp")
+    df.where("Quantity < 5").coalesce(1).write.option("timestampFormat", TIMESTAMP_FORMAT).json(f"{folder}/2026/03/a")
+    df.where("Quantity >= 5").coalesce(1).write.option("timestampFormat", TIMESTAMP_FORMAT).json(f"{folder}/2026/03/b")
+    got = scan_batches(spark, folder)
+    assert got.count() == 10
+    assert got.exceptAll(df).count() == 0
+    assert scan_batches(spark, fresh_folder(spark, "none")).count() == 0
+    both = union_batches(got, got.drop("processed_time"))
+    assert both.count() == 20 and both.where(F.col("processed_time").isNull()).count() == 10
