@@ -19,6 +19,15 @@ from basketlens.sources.workbooks import serial_to_timestamp
 DATE_TEXT = "yyyy-MM-dd HH:mm:ss"
 
 
+def utc_text(ts: Column, session_zone: str) -> Column:
+    """A timestamp as 'yyyy-MM-dd HH:mm:ss' UTC wall-clock text, whatever the session time zone.
+
+    ``date_format`` renders in the session zone; shifting the instant by that
+    zone's offset first makes the rendered wall clock the UTC one.
+    """
+    return F.date_format(F.to_utc_timestamp(ts, session_zone), DATE_TEXT)
+
+
 def drop_incomplete(sheet: DataFrame) -> DataFrame:
     """Rows with no null in any column and no NaN in any floating-point column."""
     return sheet.na.drop(how="any")
@@ -38,11 +47,11 @@ def sheet_profile(sheet: DataFrame) -> DataFrame:
     ).select("rows", "complete_rows", F.array(*[F.lit(c) for c in sheet.columns]).alias("column_names"))
 
 
-def _text(c: Column, dtype: T.DataType) -> Column:
+def _text(c: Column, dtype: T.DataType, session_zone: str) -> Column:
     if isinstance(dtype, (T.DoubleType, T.FloatType, T.DecimalType)):
         return whole_number_text(c.cast("double"))
     if isinstance(dtype, T.TimestampType):
-        return F.date_format(c, DATE_TEXT)
+        return utc_text(c, session_zone)
     return c.cast("string")
 
 
@@ -55,6 +64,7 @@ def normalize_transactions(sheet: DataFrame, customer_column: str = "CustomerID"
     decimal part. A missing column gets the published default ('' or 0).
     """
     types = {f.name: f.dataType for f in sheet.schema.fields}
+    zone = sheet.sparkSession.conf.get("spark.sql.session.timeZone")
     source = {name: name for name in TRANSACTION_FIELDS}
     source["CustomerID"] = customer_column
     out = []
@@ -72,7 +82,7 @@ def normalize_transactions(sheet: DataFrame, customer_column: str = "CustomerID"
         elif name == "UnitPrice":
             out.append(c.cast("double").alias(name))
         else:
-            out.append(_text(c, types[src]).alias(name))
+            out.append(_text(c, types[src], zone).alias(name))
     return sheet.select(*out)
 
 
@@ -101,11 +111,11 @@ def complete_workbook_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.size("cells") == F.size("header"))
 
 
-def _cell_text(c: Column) -> Column:
+def _cell_text(c: Column, session_zone: str) -> Column:
     return (
         F.when(c.isNull(), F.lit(""))
         .when(c["kind"] == "n", whole_number_text(c["number"]))
-        .when(c["kind"] == "d", F.date_format(serial_to_timestamp(c["number"]), DATE_TEXT))
+        .when(c["kind"] == "d", utc_text(serial_to_timestamp(c["number"]), session_zone))
         .when(c["kind"] == "b", F.when(c["number"] != 0, F.lit("True")).otherwise(F.lit("False")))
         .otherwise(c["text"])
     )
@@ -125,6 +135,7 @@ def workbook_transactions(rows: DataFrame) -> DataFrame:
     Quantity is truncated toward zero as bigint, so a large value is published
     whole (the landing schema then decides what fits in 32 bits).
     """
+    zone = rows.sparkSession.conf.get("spark.sql.session.timeZone")
     out = []
     for name, header in WORKBOOK_COLUMNS.items():
         c = F.col("cells")[header]
@@ -134,7 +145,7 @@ def workbook_transactions(rows: DataFrame) -> DataFrame:
         elif name == "UnitPrice":
             out.append(_cell_number(c, 0.0).cast("double").alias(name))
         else:
-            out.append(_cell_text(c).alias(name))
+            out.append(_cell_text(c, zone).alias(name))
     return rows.select(*out)
 
 

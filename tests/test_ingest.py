@@ -216,3 +216,19 @@ def test_kafka_options():
         "failOnDataLoss": "false",
         "maxOffsetsPerTrigger": "1000",
     }
+
+
+def test_dates_are_utc_text_in_any_session_zone(spark):
+    import datetime as dt
+
+    from basketlens.schemas import SHEET
+
+    # Made-up sheet row.
+    row = ("1", "A", "x", 1.0, dt.datetime(2026, 7, 1, 23, 30, tzinfo=dt.timezone.utc), 1.0, 7.0, "UK")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        out = sheet.normalize_transactions(spark.createDataFrame([row], SHEET)).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert out["InvoiceDate"] == "2026-07-01 23:30:00"
