@@ -2,11 +2,13 @@
 
 The landed lines are cleaned and scaled once (``prepare``): features picked
 and coerced, outliers outside the quartile fences dropped, and a single
-scaler fitted on the rows that remain. The kept rows are numbered in landing
-order (``slicing.number_rows``) and cut into three nested slices: the first
-third, the first two thirds and all rows. Each slice with at least 3 rows gets
-a k-means model (k = min(3, rows)) and its exact silhouette. The scaler,
-centres and registry are then stored, replacing any earlier store.
+scaler fitted on the rows that remain. The kept rows are cut, in landing
+order, into three nested slices: the first third, the first two thirds and
+all rows (``slicing.slice_membership``, which orders only the rows of the
+batches that straddle a slice boundary). Each slice with at least 3 rows gets
+a k-means model (k = min(3, rows)) and its exact silhouette, computed from one
+cached table of weighted distinct points per slice. The scaler, centres and
+registry are then stored, replacing any earlier store.
 """
 
 from __future__ import annotations
