@@ -229,3 +229,21 @@ def test_empty_landing_stops_training(spark):
 
     with pytest.raises(training.EmptyTrainingData):
         training.train_progressive(spark.createDataFrame([], LANDED), fresh_folder(spark, "test-empty"))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_fixed_start_matches_numpy(spark, request, which):
+    from basketlens.plans import training_reports as tr
+
+    folder = request.getfixturevalue(which)
+    x = np.array(tr.prepare_features(spark, folder).collect(), dtype=float)
+    start = tr.stored_model(spark, folder).get("model_3").centers
+    c = np.array([cq for _, cq in start])
+    for _ in range(20):
+        lab = np.argmin(((x[:, None, :] - c[None]) ** 2).sum(-1), axis=1)
+        members = np.bincount(lab, minlength=len(c))
+        c = np.array([[round(v, 6) for v in x[lab == j].mean(0)] if members[j] else c[j] for j in range(len(c))])
+    got = {r["cluster"]: (r["center"], r["members"]) for r in tr.kmeans_fixed_start(spark, folder).collect()}
+    for j in range(len(c)):
+        assert got[j][0] == pytest.approx(list(c[j]), abs=1e-12)
+        assert got[j][1] == members[j]
