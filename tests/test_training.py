@@ -247,3 +247,37 @@ def test_fixed_start_matches_numpy(spark, request, which):
     for j in range(len(c)):
         assert got[j][0] == pytest.approx(list(c[j]), abs=1e-12)
         assert got[j][1] == members[j]
+
+
+@pytest.mark.parametrize("which", ["sf001", "sf01", "odd"])
+def test_approximate_quartiles_within_rank_error(spark, request, which):
+    import math
+
+    folder = request.getfixturevalue(which)
+    points = features.training_points(spark.read.parquet(f"{folder}/landed_batches.parquet"))
+    values = {f: np.sort(np.array([r[i] for r in points.collect()], dtype=float)) for i, f in enumerate(features.FEATURES)}
+    for r in features.iqr_bounds(points, exact=False).collect():
+        x = values[r["feature"]]
+        n = len(x)
+        assert r["rows"] == n
+        for f, q in ((0.25, r["q1"]), (0.75, r["q3"])):
+            lo = x[max(0, math.floor((f - 0.01) * (n - 1)))]
+            hi = x[min(n - 1, math.ceil((f + 0.01) * (n - 1)))]
+            assert lo <= q <= hi
+        iqr = r["q3"] - r["q1"]
+        assert r["low"] == r["q1"] - 1.5 * iqr and r["high"] == r["q3"] + 1.5 * iqr
+
+
+def test_reports_ignore_partitioning(spark, sf001):
+    from basketlens.plans import landed_reports as lr
+
+    landed = spark.read.parquet(f"{sf001}/landed_batches.parquet")
+    one = lr.spend_tier_summary_of(landed.coalesce(1))
+    many = lr.spend_tier_summary_of(landed.repartition(13))
+    a = {(r["customer_type"], r["purchase_pattern"]): (r["purchases"], round(r["total_value"], 6)) for r in one.collect()}
+    b = {(r["customer_type"], r["purchase_pattern"]): (r["purchases"], round(r["total_value"], 6)) for r in many.collect()}
+    assert a == b
+    kept = features.iqr_filter(features.training_points(landed), features.fences_of(features.iqr_bounds(features.training_points(landed))))
+    assert kept.count() == features.iqr_filter(
+        features.training_points(landed.repartition(7)), features.fences_of(features.iqr_bounds(features.training_points(landed.repartition(5))))
+    ).count()
