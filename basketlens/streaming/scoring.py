@@ -23,11 +23,12 @@ def score_requests(requests: DataFrame, store: ModelStore) -> DataFrame:
 
 
 def score_transactions(messages: DataFrame, store: ModelStore, topic: str = TRANSACTIONS_TOPIC) -> DataFrame:
-    """Lifetime-value scores of decoded transactions; a null Quantity or UnitPrice is an error."""
+    """Lifetime-value scores of decoded transactions; a missing or non-finite Quantity or UnitPrice is an error."""
     decoded = decode(subscribe(messages, topic), keep=("partition", "offset"))
+    price_ok = F.col("UnitPrice").isNotNull() & ~F.isnan("UnitPrice") & (F.abs("UnitPrice") != F.lit(float("inf")))
     error = (
         F.when(F.col("Quantity").isNull(), F.lit("message has no valid Quantity"))
-        .when(F.col("UnitPrice").isNull(), F.lit("message has no valid UnitPrice"))
+        .when(~price_ok, F.lit("message has no valid UnitPrice"))
     )
     validated = decoded.select(
         "partition",
