@@ -101,13 +101,13 @@ def test_best_model_ties_and_missing_scores(spark):
         sr.best_model_of(none).collect()
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "formatted") -> str:
     import contextlib
     import io
 
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain("formatted")
+        df.explain(mode)
     return buf.getvalue()
 
 
@@ -142,3 +142,14 @@ def test_missing_table_fails(spark):
 
     with pytest.raises(AnalysisException):
         read_table(spark, fresh_folder(spark, "empty"), "model_scaler")
+
+
+def test_numbering_never_gathers_rows_in_one_task(spark, sf001):
+    from basketlens.plans import training_reports as tr
+
+    plan = _plan(tr.prefix_slices(spark, sf001), "simple")
+    # The only single-partition step is the running total over one count per partition.
+    assert plan.count("Exchange SinglePartition") == 1
+    single = plan.index("Exchange SinglePartition")
+    assert "HashAggregate" in plan[single:] and "_part" in plan[single:]
+    assert "EvalPython" not in plan
