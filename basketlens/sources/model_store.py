@@ -88,10 +88,27 @@ def best_model_name(models) -> str:
     return min((m for m in scored if m.silhouette_score == top), key=lambda m: model_number(m.name)).name
 
 
-def _bounded_rows(df: DataFrame, what: str) -> list:
-    rows = df.limit(MAX_STORE_ROWS + 1).collect()
+def _store_rows(scaler: DataFrame, centers: DataFrame, registry: DataFrame) -> list:
+    """The three tables as one small union, fetched with a single job (size-checked)."""
+    cols = ["_t", "_name", "_cluster", "_a", "_b", "_size", "_score", "_time"]
+
+    def shaped(df: DataFrame, tag: str, name: str, cluster, a, b, size, score, time) -> DataFrame:
+        return df.select(F.lit(tag), F.col(name), cluster, a, b, size, score, time).toDF(*cols)
+
+    none = F.lit(None)
+    parts = [
+        shaped(scaler, "s", "feature", none.cast("int"), F.col("mean").cast("double"), F.col("scale").cast("double"),
+               none.cast("long"), none.cast("double"), none.cast("timestamp")),
+        shaped(centers, "c", "model", F.col("cluster").cast("int"),
+               F.col("center")[0].cast("double"), F.col("center")[1].cast("double"),
+               none.cast("long"), none.cast("double"), none.cast("timestamp")),
+        shaped(registry, "r", "model", none.cast("int"), none.cast("double"), none.cast("double"),
+               F.col("data_size").cast("long"), F.col("silhouette_score").cast("double"), F.col("training_time").cast("timestamp")),
+    ]
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    rows = union.limit(MAX_STORE_ROWS + 1).collect()
     if len(rows) > MAX_STORE_ROWS:
-        raise ModelStoreError(f"{what} has more than {MAX_STORE_ROWS} rows; not a model store")
+        raise ModelStoreError(f"the model tables hold more than {MAX_STORE_ROWS} rows; not a model store")
     return rows
 
 
@@ -100,28 +117,29 @@ def load_store(scaler: DataFrame, centers: DataFrame, registry: DataFrame) -> Mo
 
     Fails when the scaler lacks quantity or price, or a registry model has no centres.
     """
-    feats = {r["feature"]: (r["mean"], r["scale"]) for r in _bounded_rows(scaler, "scaler")}
+    rows = _store_rows(scaler, centers, registry)
+    feats = {r["_name"]: (r["_a"], r["_b"]) for r in rows if r["_t"] == "s"}
     for needed in ("quantity", "price"):
         if needed not in feats:
             raise ModelStoreError(f"the scaler has no {needed!r} feature")
     sc = Scaler(feats["quantity"][0], feats["quantity"][1], feats["price"][0], feats["price"][1])
 
     by_model: dict = {}
-    for r in _bounded_rows(centers.select("model", "cluster", "center").distinct(), "centers"):
-        by_model.setdefault(r["model"], {})[int(r["cluster"])] = (float(r["center"][0]), float(r["center"][1]))
+    for r in rows:
+        if r["_t"] == "c":
+            by_model.setdefault(r["_name"], {})[int(r["_cluster"])] = (float(r["_a"]), float(r["_b"]))
 
     models = {}
-    reg_rows = sorted(_bounded_rows(registry, "registry"), key=lambda r: model_number(r["model"]))
-    for r in reg_rows:
-        name = r["model"]
+    for r in sorted((r for r in rows if r["_t"] == "r"), key=lambda r: model_number(r["_name"])):
+        name = r["_name"]
         if name not in by_model:
             raise ModelStoreError(f"registry model {name!r} has no centres")
         models[name] = ClusterModel(
             name=name,
             centers=tuple(sorted(by_model[name].items())),
-            data_size=r["data_size"],
-            silhouette_score=r["silhouette_score"],
-            training_time=r["training_time"],
+            data_size=r["_size"],
+            silhouette_score=r["_score"],
+            training_time=r["_time"],
         )
     return ModelStore(sc, models)
 
