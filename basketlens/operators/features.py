@@ -12,6 +12,7 @@ scaler statistics, a few numbers, reach the driver.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -56,40 +57,116 @@ def training_points(landed: DataFrame) -> DataFrame:
     return coerce_numeric(select_features(landed))
 
 
+def _rank_value(hist: list, below: int, rank: int):
+    """Value at 0-based ``rank`` from a sorted (value, count) histogram starting at rank ``below``."""
+    seen = below
+    for value, count in hist:
+        seen += count
+        if rank < seen:
+            return value
+    return None
+
+
+def exact_quantiles(points: DataFrame, feats: tuple = FEATURES, fractions: tuple = QUARTILES) -> tuple[int, dict]:
+    """Exact linearly interpolated quantiles without gathering the data in one task.
+
+    Pass 1 (one aggregate): row count and approximate quantiles a little below
+    and above each wanted fraction, which bracket the wanted ranks. Pass 2 (one
+    aggregate): rows below each bracket, and a (value, count) histogram of the
+    values inside the brackets, which hold only a tiny share of the rows. The
+    quantile at position (n - 1) * f is read off the histogram and
+    interpolated between its two neighbouring ranks. A bracket that misses its
+    rank (never expected) falls back to Spark's exact ``percentile``.
+    Returns (rows, {(feature, fraction): value}); nulls are not counted in a
+    feature's positions.
+    """
+    margin = 2.0 / APPROX_ACCURACY
+    probes = sorted({min(1.0, max(0.0, f + d)) for f in fractions for d in (-margin, margin)})
+    first = points.agg(
+        F.count(F.lit(1)).alias("_rows"),
+        *[F.count(F.col(feat)).alias(f"{feat}_n") for feat in feats],
+        *[F.percentile_approx(F.col(feat).cast("double"), F.array(*[F.lit(p) for p in probes]), APPROX_ACCURACY).alias(feat)
+          for feat in feats],
+    ).collect()[0]
+    brackets = {}
+    for feat in feats:
+        approx = dict(zip(probes, first[feat] or []))
+        for f in fractions:
+            lo, hi = approx.get(min(1.0, max(0.0, f - margin))), approx.get(min(1.0, max(0.0, f + margin)))
+            brackets[(feat, f)] = (lo, hi)
+    known = {k: v for k, v in brackets.items() if v[0] is not None}
+    out = {}
+    if known:
+        below = points.agg(
+            *[F.count(F.when(F.col(feat) < F.lit(lo), 1)).alias(f"b{i}") for i, ((feat, _), (lo, _)) in enumerate(known.items())]
+        ).collect()[0]
+        inside = None
+        for feat in feats:
+            cond = None
+            for (ft, _), (lo, hi) in known.items():
+                if ft == feat:
+                    c = F.col(feat).between(F.lit(lo), F.lit(hi))
+                    cond = c if cond is None else cond | c
+            if cond is None:
+                continue
+            one = points.where(cond).select(F.lit(feat).alias("feature"), F.col(feat).cast("double").alias("value"))
+            inside = one if inside is None else inside.unionByName(one)
+        hist_rows = inside.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c")).collect()
+        hist = {}
+        for r in hist_rows:
+            hist.setdefault(r["feature"], []).append((r["value"], r["c"]))
+        for i, ((feat, f), (lo, hi)) in enumerate(known.items()):
+            n = first[f"{feat}_n"]
+            entries = sorted((v, c) for v, c in hist.get(feat, []) if lo <= v <= hi)
+            pos = (n - 1) * f
+            k = math.floor(pos)
+            low_v = _rank_value(entries, below[f"b{i}"], k)
+            high_v = _rank_value(entries, below[f"b{i}"], min(k + 1, n - 1))
+            if low_v is None or high_v is None:
+                continue
+            out[(feat, f)] = low_v + (pos - k) * (high_v - low_v)
+    missing = [k for k in brackets if k not in out]
+    for feat in sorted({feat for feat, _ in missing}):
+        if first[f"{feat}_n"]:
+            exact = points.agg(F.percentile(F.col(feat), F.array(*[F.lit(f) for f in fractions]))).collect()[0][0]
+            for f, v in zip(fractions, exact):
+                out[(feat, f)] = v
+    return first["_rows"], out
+
+
 def iqr_bounds(points: DataFrame, exact: bool = True) -> DataFrame:
     """One row per feature: rows, q1, q3 and the fences q1 - 1.5 IQR, q3 + 1.5 IQR.
 
     Exact quartiles interpolate linearly at position (n - 1) * f of the sorted
-    values (``percentile``; its state is a value -> count map, so it suits
-    features with a bounded number of distinct values such as quantities and
-    prices in cents). ``exact=False`` uses ``percentile_approx`` with a rank
-    error of at most 1 / APPROX_ACCURACY of the rows.
+    values (``exact_quantiles``: two aggregate passes, nothing gathered in one
+    task). ``exact=False`` uses ``percentile_approx`` alone, with a rank error
+    of at most 1 / APPROX_ACCURACY of the rows.
     """
-    aggs = [F.count(F.lit(1)).alias("rows")]
-    for feat in FEATURES:
-        if exact:
-            aggs.append(F.percentile(F.col(feat), F.array(*[F.lit(f) for f in QUARTILES])).alias(feat))
-        else:
+    spark = points.sparkSession
+    if exact:
+        n, q = exact_quantiles(points)
+        rows = [(feat, n, q.get((feat, QUARTILES[0])), q.get((feat, QUARTILES[1]))) for feat in FEATURES]
+        summary = spark.createDataFrame(rows, "feature string, rows bigint, q1 double, q3 double")
+    else:
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        for feat in FEATURES:
             aggs.append(
                 F.percentile_approx(F.col(feat), F.array(*[F.lit(f) for f in QUARTILES]), APPROX_ACCURACY).cast(
                     "array<double>"
                 ).alias(feat)
             )
-    summary = points.agg(*aggs)
-    per_feature = F.array(
-        *[F.struct(F.lit(feat).alias("feature"), F.col(feat)[0].alias("q1"), F.col(feat)[1].alias("q3")) for feat in FEATURES]
-    )
-    iqr = F.col("q3") - F.col("q1")
-    return (
-        summary.select("rows", F.inline(per_feature))
-        .select(
-            "feature",
-            "rows",
-            "q1",
-            "q3",
-            (F.col("q1") - F.lit(FENCE_FACTOR) * iqr).alias("low"),
-            (F.col("q3") + F.lit(FENCE_FACTOR) * iqr).alias("high"),
+        per_feature = F.array(
+            *[F.struct(F.lit(feat).alias("feature"), F.col(feat)[0].alias("q1"), F.col(feat)[1].alias("q3")) for feat in FEATURES]
         )
+        summary = points.agg(*aggs).select("rows", F.inline(per_feature))
+    iqr = F.col("q3") - F.col("q1")
+    return summary.select(
+        "feature",
+        "rows",
+        "q1",
+        "q3",
+        (F.col("q1") - F.lit(FENCE_FACTOR) * iqr).alias("low"),
+        (F.col("q3") + F.lit(FENCE_FACTOR) * iqr).alias("high"),
     )
 
 

@@ -281,3 +281,16 @@ def test_reports_ignore_partitioning(spark, sf001):
     assert kept.count() == features.iqr_filter(
         features.training_points(landed.repartition(7)), features.fences_of(features.iqr_bounds(features.training_points(landed.repartition(5))))
     ).count()
+
+
+def test_exact_quantiles_match_numpy(spark):
+    rng = np.random.default_rng(5)
+    # Made-up features: a heavy repeated value, integers, and continuous values.
+    q = np.concatenate([np.full(4000, 7.0), rng.integers(-50, 200, 6000).astype(float)])
+    p = np.concatenate([rng.normal(3, 2, 7000), rng.uniform(0, 500, 3000)])
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(q, p)], "quantity double, price double").repartition(6)
+    n, got = features.exact_quantiles(df)
+    assert n == len(q)
+    for feat, x in (("quantity", q), ("price", p)):
+        for f in features.QUARTILES:
+            assert got[(feat, f)] == pytest.approx(np.quantile(x, f), rel=1e-12, abs=1e-12)
