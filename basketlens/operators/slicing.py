@@ -91,7 +91,7 @@ def slice_guard(counted: DataFrame) -> DataFrame:
 
 # Stands in for a null batch time: nulls sort first, and a real time equal to
 # this one falls in the same batch, which is then ordered row by row anyway.
-_EARLIEST = "0001-01-01 00:00:00"
+_EARLIEST = "1900-01-01 00:00:00"
 
 
 def slice_membership(df: DataFrame, order: list, keep: list) -> tuple[DataFrame, int]:

@@ -190,8 +190,8 @@ def test_slice_membership_equals_full_numbering(spark, request, which):
 def test_slice_membership_small_and_skewed(spark, n):
     import datetime as dt
 
-    # Made-up rows: batch times with one hot batch holding most rows.
-    rows = [(dt.datetime(2026, 1, 1 + (i % 3 if i % 4 else 0)), f"k{i % 5}", float(i)) for i in range(n)]
+    # Made-up rows: batch times with one hot batch holding most rows, and some missing times.
+    rows = [(None if i % 7 == 3 else dt.datetime(2026, 1, 1 + (i % 3 if i % 4 else 0)), f"k{i % 5}", float(i)) for i in range(n)]
     df = spark.createDataFrame(rows, "t timestamp, k string, v double") if rows else spark.createDataFrame([], "t timestamp, k string, v double")
     full = slicing.prefix_slices(slicing.number_rows(df, ["t", "k", "v"]), n).select("v", "first_slice")
     member, m = slicing.slice_membership(df, ["t", "k", "v"], keep=["v"])
