@@ -154,11 +154,18 @@ def _seed_centres(reps: DataFrame, ks: dict, restarts: int, seed: int) -> dict:
         picks = keyed.groupBy("job", "restart").agg(
             *[F.max_by(F.struct(QS, PS), F.col(f"_k{t}")).alias(f"c{t}") for t in range(trials)]
         ).collect()
-        candidates = {(r["job"], r["restart"]): [(r[f"c{t}"][QS], r[f"c{t}"][PS]) for t in range(trials)] for r in picks}
+        # A run whose points all sit on its centres already has no candidate: it keeps fewer centres.
+        candidates = {
+            (r["job"], r["restart"]): [(r[f"c{t}"][QS], r[f"c{t}"][PS]) for t in range(trials)]
+            for r in picks
+            if all(r[f"c{t}"] is not None for t in range(trials))
+        }
+        active = {run for run in active if run in candidates}
+        if not active:
+            break
         # Keep the candidate that lowers the weighted cost most.
-        trial_centres = {run: [c for cs in [candidates[run]] for c in cs] for run in candidates}
-        tried = _with_distances(near.drop(*[f"_d{c}" for c in range(step)]), trial_centres, restarts, trials)
-        costs = tried.groupBy("job", "restart").agg(
+        tried = _with_distances(near.drop(*[f"_d{c}" for c in range(step)]), candidates, restarts, trials)
+        costs = tried.where(F.col("run").isin([j * restarts + r for j, r in active])).groupBy("job", "restart").agg(
             *[F.sum(F.col(W) * F.least(F.col("_d2"), F.col(f"_d{t}"))).alias(f"p{t}") for t in range(trials)]
         ).collect()
         for r in costs:

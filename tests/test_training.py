@@ -294,3 +294,29 @@ def test_exact_quantiles_match_numpy(spark):
     for feat, x in (("quantity", q), ("price", p)):
         for f in features.QUARTILES:
             assert got[(feat, f)] == pytest.approx(np.quantile(x, f), rel=1e-12, abs=1e-12)
+
+
+def test_kmeans_with_fewer_distinct_points_than_clusters(spark):
+    # Made-up points: three copies of one point, and five rows on two points.
+    same = spark.createDataFrame([(1.0, 2.0)] * 3, "quantity_scaled double, price_scaled double")
+    fit = kmeans.fit(same, k=3)
+    assert [c for _, c in fit.centers] == [(1.0, 2.0)] and fit.cost == 0.0
+    two = spark.createDataFrame([(0.0, 0.0)] * 3 + [(4.0, 1.0)] * 2, "quantity_scaled double, price_scaled double")
+    fit = kmeans.fit(two, k=3)
+    assert sorted(c for _, c in fit.centers) == [(0.0, 0.0), (4.0, 1.0)] and fit.cost == 0.0
+    assert kmeans.fit_report(two, fit).count() == 2
+
+
+def test_training_on_identical_lines(spark):
+    import datetime as dt
+
+    from basketlens.operators import training
+    from basketlens.schemas import LANDED
+    from basketlens.session import fresh_folder
+
+    # Made-up landed lines, all with the same quantity and price.
+    t = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"{i}", "A", "mug", 2, "2026-05-01 10:00:00", 3.5, "7", "UK", t) for i in range(12)]
+    store = training.train_progressive(spark.createDataFrame(rows, LANDED), fresh_folder(spark, "test-same"))
+    assert [m.data_size for m in store.models.values()] == [4, 8, 12]
+    assert all(len(m.centers) == 1 and m.silhouette_score is None for m in store.models.values())
