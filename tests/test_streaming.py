@@ -80,3 +80,18 @@ def test_plain_batches_are_read_line_by_line(spark):
     assert scan_batches(spark, fresh_folder(spark, "none")).count() == 0
     both = union_batches(got, got.drop("processed_time"))
     assert both.count() == 20 and both.where(F.col("processed_time").isNull()).count() == 10
+
+
+def test_scoring_restart_scores_nothing_twice(spark, sf001):
+    from basketlens.schemas import SCORING_REQUEST
+    from basketlens.streaming import scoring as online
+    from basketlens.tables import stream_table
+
+    store = scoring_reports.stored_model(spark, sf001)
+    work = fresh_folder(spark, "test-score-restart")
+    for _ in range(2):
+        requests = stream_table(spark, sf001, "scoring_requests", SCORING_REQUEST)
+        online.run_available(online.score_requests(requests, store), f"{work}/out", f"{work}/ck")
+    scored = spark.read.parquet(f"{work}/out")
+    assert scored.count() == scored.select("request_id").distinct().count() == spark.read.parquet(
+        f"{sf001}/scoring_requests.parquet").count()
