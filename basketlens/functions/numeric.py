@@ -20,12 +20,6 @@ def parse_decimal(text: Column) -> Column:
     return F.when(trimmed.rlike(DECIMAL_TEXT), trimmed.try_cast("double"))
 
 
-def coerce_to_double(value: Column) -> Column:
-    """A feature value as a double: numbers kept, null/NaN/unparsable text become 0."""
-    as_double = value.try_cast("double")
-    return F.coalesce(F.nanvl(as_double, F.lit(0.0)), F.lit(0.0))
-
-
 def whole_number_text(value: Column) -> Column:
     """Render a double id as text: whole numbers without a decimal part or exponent.
 

@@ -232,3 +232,24 @@ def test_dates_are_utc_text_in_any_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert out["InvoiceDate"] == "2026-07-01 23:30:00"
+
+
+def test_workbook_folder_listing(spark):
+    import os
+
+    from basketlens.session import fresh_folder
+    from basketlens.sources.workbooks import list_workbooks
+
+    folder = fresh_folder(spark, "test-uploads")
+    local = folder.removeprefix("file:")
+    os.makedirs(f"{local}/2026/05")
+    header = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "Customer ID", "Country"]
+    # Made-up uploads in nested folders, plus a file that is not a workbook.
+    for i in range(3):
+        with open(f"{local}/2026/05/upload-{i}.xlsx", "wb") as f:
+            f.write(make_workbook(header, [[f"41000000{i}", "A", "MUG", i + 1, ("d", 46023.5), 1.5, 17850, "UK"]]))
+    with open(f"{local}/2026/05/notes.txt", "w") as f:
+        f.write("not a workbook")
+    rows = read_workbooks(list_workbooks(spark, folder), spread=False)
+    assert rows.count() == 3
+    assert sorted(r[0] for r in sheet.workbook_transactions(rows).select("Quantity").collect()) == [1, 2, 3]
