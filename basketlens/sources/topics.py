@@ -7,14 +7,17 @@ Two transports share one interface:
   send still fails; it needs the spark-sql-kafka connector.
 * ``FolderTopic`` appends the messages as parquet files with the columns a
   stream source delivers (key, value, topic, partition, offset, timestamp,
-  timestampType), so a file stream can subscribe to it. Failed tasks are
-  retried by Spark and the job fails after the retries.
+  timestampType), so a file stream can subscribe to it. Each publish writes
+  new partitions numbered after those already there, so (partition, offset)
+  stays unique. Failed tasks are retried by Spark and the job fails after the
+  retries.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,13 +62,24 @@ class FolderTopic:
     folder: str
     topic: str = TRANSACTIONS_TOPIC
 
+    def _next_partition(self, spark: SparkSession) -> int:
+        """One past the highest partition already in the folder (0 for a new topic)."""
+        try:
+            top = spark.read.schema(MESSAGE).parquet(self.folder).agg(F.max("partition")).collect()[0][0]
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+                return 0
+            raise
+        return 0 if top is None else top + 1
+
     def publish(self, values: DataFrame) -> None:
         part = F.spark_partition_id()
+        first = self._next_partition(values.sparkSession)
         messages = values.select(
             F.lit(None).cast("binary").alias("key"),
             F.col("value"),
             F.lit(self.topic).alias("topic"),
-            part.alias("partition"),
+            (part + F.lit(first)).alias("partition"),
             (F.monotonically_increasing_id() - F.shiftleft(part.cast("long"), _PARTITION_SHIFT)).alias("offset"),
             F.current_timestamp().alias("timestamp"),
             F.lit(0).alias("timestampType"),

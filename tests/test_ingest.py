@@ -253,3 +253,16 @@ def test_workbook_folder_listing(spark):
     rows = read_workbooks(list_workbooks(spark, folder), spread=False)
     assert rows.count() == 3
     assert sorted(r[0] for r in sheet.workbook_transactions(rows).select("Quantity").collect()) == [1, 2, 3]
+
+
+def test_folder_topic_keeps_message_ids_unique(spark):
+    from basketlens.session import fresh_folder
+    from basketlens.sources.topics import FolderTopic
+
+    topic = FolderTopic(fresh_folder(spark, "test-topic"))
+    # Made-up message values, published twice.
+    values = spark.createDataFrame([(f'{{"InvoiceNo": "{i}"}}'.encode(),) for i in range(50)], "value binary").repartition(4)
+    topic.publish(values)
+    topic.publish(values)
+    got = topic.read(spark)
+    assert got.count() == 100 == got.select("partition", "offset").distinct().count()
