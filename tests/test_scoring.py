@@ -153,3 +153,14 @@ def test_numbering_never_gathers_rows_in_one_task(spark, sf001):
     single = plan.index("Exchange SinglePartition")
     assert "HashAggregate" in plan[single:] and "_part" in plan[single:]
     assert "EvalPython" not in plan
+
+
+def test_command_line_runs_a_job(spark, sf001):
+    from basketlens.__main__ import jobs, main
+
+    names = jobs()
+    assert {"customer_lifetime_value", "train_progressive", "stream_ingest", "spend_tier_summary"} <= set(names)
+    out = fresh_folder(spark, "test-cli")
+    assert main(["spend_tier_summary", sf001, out]) == 0
+    assert spark.read.parquet(out).count() > 0
+    assert main(["no_such_job", sf001, out]) == 2
