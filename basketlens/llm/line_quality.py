@@ -8,7 +8,8 @@ as one document: a document is known by its smallest five-word shingle hash,
 so a family of copies does not turn its own prose into boilerplate.
 
 Everything is built-in column functions. The only shuffles carry line hashes,
-summed up before they move; texts stay in their partition.
+summed up before they move; texts stay in their partition. The statistics are
+worked out once, into a table in the shared folder, and read for both steps.
 
 Defined results: a null text is an empty text (no words, fails the base rule);
 a null host is a host of its own; repeated rows each get their own verdict; an
@@ -127,13 +128,16 @@ def boilerplate_lines(signals: DataFrame, rules: LineRules) -> DataFrame:
     """For each host, the hashes of the lines that too many of its distinct documents share.
 
     A host has at most (lines per document) / ``max_share`` of them, whatever
-    its size, so one array holds them.
+    its size, so one array holds them. The null line stands for every document
+    and so counts the host's distinct documents in the same pass.
     """
-    seen = signals.select("host", "identity", F.explode(F.array_distinct("lines.hash")).alias("line"))
-    documents = signals.groupBy("host").agg(F.count_distinct("identity").alias("documents"))
-    per_line = seen.groupBy("host", "line").agg(F.count_distinct("identity").alias("holders")).filter(F.col("holders") >= rules.min_documents)
+    every_document = F.array(F.lit(None).cast("long"))
+    seen = signals.select("host", "identity", F.explode(F.concat(every_document, F.array_distinct("lines.hash"))).alias("line"))
+    counts = seen.groupBy("host", "line").agg(F.count_distinct("identity").alias("holders")).filter(F.col("holders") >= rules.min_documents)
+    documents = counts.filter(F.col("line").isNull()).select("host", F.col("holders").alias("documents"))
     return (
-        per_line.join(documents, "host")
+        counts.filter(F.col("line").isNotNull())
+        .join(documents, "host")
         .filter(F.col("holders") > rules.max_share * F.col("documents"))
         .groupBy("host")
         .agg(F.collect_set("line").alias("boilerplate"))
@@ -142,7 +146,7 @@ def boilerplate_lines(signals: DataFrame, rules: LineRules) -> DataFrame:
 
 def judge_documents(docs: DataFrame, rules: LineRules = LineRules(), text: str = "text", host: str = "source") -> DataFrame:
     """Every document with its statistics, ``base_failed``, ``own_words`` left without boilerplate, and ``kept``."""
-    signals = text_signals(docs, text, host)
+    signals = written(text_signals(docs, text, host), "signals")
     shared = written(boilerplate_lines(signals, rules), "boilerplate")
     judged = signals.join(sent_if_small(shared, rules.sent_hosts), "host", "left")
     removed = F.aggregate(
