@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlens.session import fresh_folder
@@ -41,5 +41,7 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(text, SPACE_RUN), lambda w: w != "")
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def shingles_of(word_hashes: Column, length: int) -> Column:
+    """A hash for each window of ``length`` words, by the position of its first word."""
+    starts = F.slice(word_hashes, 1, F.greatest(F.size(word_hashes) - (length - 1), F.lit(0)))
+    return F.transform(starts, lambda h, i: F.xxhash64(h, *(F.get(word_hashes, i + k) for k in range(1, length))))

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.frames import SPACES, sent_if_small, whole_text, words_of, written
+from basketlens.llm.frames import SPACES, sent_if_small, shingles_of, whole_text, words_of, written
 from basketlens.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -50,12 +50,6 @@ class LineRules:
     sent_hosts: int = 20_000
 
 
-def _shingles(word_hashes: Column) -> Column:
-    """A hash for each window of five words, by the position of its first word."""
-    starts = F.slice(word_hashes, 1, F.greatest(F.size(word_hashes) - (GRAM - 1), F.lit(0)))
-    return F.transform(starts, lambda h, i: F.xxhash64(h, *(F.get(word_hashes, i + k) for k in range(1, GRAM))))
-
-
 def _repeated_words(words: Column, packed: Column) -> Column:
     """Words inside five-word windows that occur at least twice.
 
@@ -106,7 +100,7 @@ def text_signals(docs: DataFrame, text: str = "text", host: str = "source") -> D
     """
     words = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), whole_text(text).alias("body")).withColumn("words", words_of(F.col("body")))
     hashed = words.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
-    shingled = hashed.withColumn("shingles", _shingles(F.col("hashes"))).withColumn("all_lines", _lines(F.col("body")))
+    shingled = hashed.withColumn("shingles", shingles_of(F.col("hashes"), GRAM)).withColumn("all_lines", _lines(F.col("body")))
     place = (1 << POSITION_BITS) - 1
     packed = F.sort_array(F.transform("shingles", lambda h, i: h.bitwiseAND(~place).bitwiseOR(i.cast("long"))))
     return shingled.withColumn("packed", packed).select(
