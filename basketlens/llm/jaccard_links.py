@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.components import components
-from basketlens.llm.frames import written
+from basketlens.llm.frames import sent_if_small, written
 from basketlens.tables import read_table
 
 # Task code travels with the job, so executors need not have the package installed.
@@ -48,6 +48,8 @@ KEYS, HASHES_PER_KEY = 24, 3
 #: Sets per block, and the characters of text that a block should not exceed.
 BLOCK_SETS = 1_000
 BLOCK_CHARS = 4_000_000
+#: Ids of later copies that are broadcast; more are joined by a shuffle.
+SENT_IDS = 1_000_000
 #: Words whose hash a task remembers.
 REMEMBERED = 400_000
 
@@ -186,7 +188,8 @@ def _family_links(texts: DataFrame, members: DataFrame) -> DataFrame:
 def first_of_each_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without their near duplicates: of each class the one with the smallest id stays."""
     others = near_duplicates(docs, key, text).filter("doc_id <> component_id").select(F.col("doc_id").alias(key))
-    return docs.join(others, key, "left_anti").select(*docs.columns)
+    dropped = sent_if_small(written(others, "later-copies"), SENT_IDS)
+    return docs.join(dropped, key, "left_anti").select(*docs.columns)
 
 
 def jaccard_links(spark: SparkSession, folder: str) -> DataFrame:
