@@ -46,8 +46,8 @@ CHUNK = 500_000
 POSITION = np.uint64((1 << 20) - 1)
 #: Runs per group at the last digit, and lookup rows that are broadcast.
 GROUP_RUNS = 20_000
-SENT_ROWS = 1_500_000
-SENT_TEXTS = 200_000
+SENT_ROWS = 200_000
+SENT_TEXTS = 20_000
 
 RUN = "digit long, run long, doc_id long, start long, count int"
 EDGE = "digit long, doc_id long, start long, bytes binary"

@@ -6,9 +6,10 @@ they fill best. Where none has room, a new one opens in the permitted length
 that costs least per word it can expect to hold. At the end every sequence
 shrinks to the smallest permitted length that holds its contents.
 
-Pieces are dealt by hash into groups of about ``GROUP_CHARS`` characters, and
-each group is packed in one task: memory stays bounded, and a group is large
-against a sequence, so little room is lost. Length is counted in words.
+Texts are dealt by hash into groups of about ``GROUP_CHARS`` characters, and
+one task packs a few groups: memory stays bounded, and a group is large
+against a sequence, so little room is lost. A task reads all its texts before
+it hands back sequences. Length is counted in words.
 
 Defined results: texts without words take no room and are packed as well; a
 null text counts as empty; repeated rows are packed once each; an empty table
@@ -37,8 +38,9 @@ GROUP_CHARS = 4_000_000
 #: Fixed cost of a sequence, in words, and the length at which attention costs as much as the rest.
 SEQUENCE_COST = 64
 ATTENTION_LENGTH = 16_384
+#: Sequences handed back at once.
+ROWS_AT_ONCE = 200
 
-PIECE = "doc_id long, part int, n_words int, text string"
 PACKED = "sequence string, length int, n_words int, pieces array<struct<doc_id:long,part:int,n_words:int>>, texts array<string>"
 
 
@@ -89,29 +91,25 @@ def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS, key: str =
     groups = characters // GROUP_CHARS + 1
     longest = max(lengths)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [(d, part, n, piece) for d, t in zip(batch["doc_id"], batch["text"]) for part, (n, piece) in enumerate(cut_text(t or "", longest))]
-            yield pd.DataFrame(rows, columns=["doc_id", "part", "n_words", "text"]).astype({"doc_id": "Int64"})
-
-    def pack_group(keys: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["doc_id", "part", "text"])
-        ids, parts, sizes, texts = (rows[c].tolist() for c in ("doc_id", "part", "n_words", "text"))
-        found = [
-            (
-                f"{keys[0]}-{number}",
-                length,
-                sum(sizes[i] for i in members),
-                [{"doc_id": None if pd.isna(ids[i]) else int(ids[i]), "part": parts[i], "n_words": sizes[i]} for i in members],
-                [texts[i] for i in members],
-            )
-            for number, (length, members) in enumerate(pack(sizes, lengths))
-        ]
-        return pd.DataFrame(found, columns=["sequence", "length", "n_words", "pieces", "texts"])
-
-    pieces = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text")).mapInPandas(cut, PIECE)
-    group = F.pmod(F.xxhash64("doc_id", "part", "text"), F.lit(groups)).alias("group")
-    return pieces.withColumn("group", group).groupBy("group").applyInPandas(pack_group, PACKED)
+    def pack_group(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = [row for batch in batches for row in zip(batch["group"], batch["doc_id"], batch["text"])]
+        if not rows:
+            return
+        name = min(group for group, _, _ in rows)
+        rows.sort(key=lambda row: (not pd.isna(row[1]), row[1] if not pd.isna(row[1]) else 0, row[2] or ""))
+        pieces = [(doc_id, part, size, piece) for _, doc_id, t in rows for part, (size, piece) in enumerate(cut_text(t or "", longest))]
+        packed = pack([size for _, _, size, _ in pieces], lengths)
+        for first in range(0, len(packed), ROWS_AT_ONCE):
+            found = []
+            for number, (length, members) in enumerate(packed[first : first + ROWS_AT_ONCE], first):
+                inside = [pieces[i] for i in members]
+                spans = [{"doc_id": None if pd.isna(d) else int(d), "part": part, "n_words": size} for d, part, size, _ in inside]
+                found.append((f"{name}-{number}", length, sum(x[2] for x in inside), spans, [x[3] for x in inside]))
+            yield pd.DataFrame(found, columns=["sequence", "length", "n_words", "pieces", "texts"])
+
+    group = F.pmod(F.xxhash64(key, text), F.lit(groups)).alias("group")
+    texts = docs.select(group, F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    return texts.repartition(groups, "group").mapInPandas(pack_group, PACKED)
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
