@@ -13,8 +13,7 @@ at full depth are the repeated windows.
   passages only, each distinct run once.
 
 Groups of one first digit are bounded: past ``GROUP_RUNS`` runs they are spread
-by their last digit over all tasks. Texts stay where they are as long as the
-found spans are few enough to be sent to them, else both are joined by id.
+by their last digit over all tasks.
 
 Defined results: a null text is an empty text; texts shorter than the window
 have no repeats; matches within a text and overlapping ones count; a repeated
@@ -32,7 +31,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.frames import sent_if_small, written
+from basketlens.llm.frames import written
 from basketlens.tables import read_table
 
 # Task code travels with the job, so executors need not have the package installed.
@@ -44,10 +43,8 @@ DIGIT = 48
 #: Window starts handled at once; a position within them fits into 20 bits.
 CHUNK = 500_000
 POSITION = np.uint64((1 << 20) - 1)
-#: Runs per group at the last digit, and lookup rows that are broadcast.
+#: Runs per group at the last digit.
 GROUP_RUNS = 20_000
-SENT_ROWS = 200_000
-SENT_TEXTS = 20_000
 
 RUN = "digit long, run long, doc_id long, start long, count int"
 EDGE = "digit long, doc_id long, start long, bytes binary"
@@ -178,7 +175,7 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     """Spans (``doc_id``, ``start``, ``end`` in bytes) covered by repeated windows; they may overlap."""
     runs = texts.mapInPandas(_runs, RUN)
     shared = written(runs.groupBy("digit").count().filter("count > 1").select("digit"), "first-digits")
-    equal = written(runs.join(sent_if_small(shared, SENT_ROWS), "digit"), "equal-first-digits")
+    equal = written(runs.join(shared, "digit"), "equal-first-digits")
     distinct = written(
         equal.groupBy("digit", "run").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "start", "count")).alias("one")), "distinct-runs"
     )
@@ -189,9 +186,9 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     chosen = distinct.join(open_digits, "digit").select("one.doc_id", F.struct("digit", "one.start", "one.count").alias("x"))
     by_text = written(chosen.groupBy("doc_id").agg(F.collect_list("x").alias("runs")), "edge-runs")
     once = texts.filter(F.col("text").isNotNull())
-    edges = written(once.join(sent_if_small(by_text, SENT_TEXTS), "doc_id").select("doc_id", "text", "runs").mapInPandas(_edges, EDGE), "edges")
+    edges = written(once.join(by_text, "doc_id").select("doc_id", "text", "runs").mapInPandas(_edges, EDGE), "edges")
 
-    crowded = sent_if_small(written(open_digits.filter(F.col("runs") > GROUP_RUNS).select("digit"), "crowded-digits"), SENT_ROWS)
+    crowded = written(open_digits.filter(F.col("runs") > GROUP_RUNS).select("digit"), "crowded-digits")
     groups = edges.count() // GROUP_RUNS + 1
     grouped = edges.join(crowded, "digit", "left_anti").withColumn("group", F.pmod(F.xxhash64("digit"), F.lit(groups)))
     near = grouped.groupBy("group").applyInPandas(_equal_windows, SPAN)
@@ -205,7 +202,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """Per document its ``n_bytes``, the removed ``spans`` and the ``kept`` bytes."""
     texts = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
     spans = repeated_windows(texts).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
-    found = sent_if_small(written(spans, "repeated-spans"), SENT_TEXTS)
+    found = written(spans, "repeated-spans")
     return texts.join(found, "doc_id", "left").select("doc_id", "text", "spans").mapInPandas(_without, KEPT)
 
 
