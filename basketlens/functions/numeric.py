@@ -23,10 +23,12 @@ def parse_decimal(text: Column) -> Column:
 def whole_number_text(value: Column) -> Column:
     """Render a double id as text: whole numbers without a decimal part or exponent.
 
-    40517.0 gives '40517'. A non-whole value keeps its shortest decimal text
-    (Spark's double-to-string, which is the shortest round-tripping form).
+    40517.0 gives '40517'. A non-whole value gives its shortest decimal text,
+    without an exponent where 38 digits can hold it.
     """
-    is_whole = (F.floor(value) == value) & (F.abs(value) < F.lit(1e18))
+    is_whole = (F.rint(value) == value) & (F.abs(value) < F.lit(1e37))
+    shortest = value.cast("string")
+    plain = F.regexp_replace(shortest.try_cast("decimal(38,20)").cast("string"), "0+$", "")
     return F.when(value.isNull(), F.lit(None).cast("string")).when(
         is_whole, value.cast("decimal(38,0)").cast("string")
-    ).otherwise(value.cast("string"))
+    ).otherwise(F.when(shortest.contains("E"), F.coalesce(plain, shortest)).otherwise(shortest))

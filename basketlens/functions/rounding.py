@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 # 2**27 + 1: multiplying by it and subtracting splits a double into halves.
 _SPLITTER = 134217729.0
-# Above 2**52 every double is a whole number, so 100*x has no fraction left.
-_NO_FRACTION = 4503599627370496.0
+# From 2**53 on, 100*x has no fraction left and is not exact to one cent.
+_NO_FRACTION = 9007199254740992.0
 
 
 def round_money(x: Column) -> Column:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from basketlens.functions import rules
 from basketlens.functions.numeric import parse_decimal, strip_space
 from basketlens.functions.rounding import round_money
+from basketlens.functions.strict_json import parse_object
 from basketlens.sources.model_store import ClusterModel, ModelStore, Scaler
 
 _INF = float("inf")
@@ -38,7 +39,7 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     parsed = requests.select(
         *others,
         (F.col(body).isNull() | (strip_space(F.col(body)) == "")).alias("_empty"),
-        F.from_json(F.col(body), "quantity string, price string").alias("_j"),
+        parse_object(F.col(body), "quantity: string, price: string").alias("_j"),
     )
     numbers = parsed.select(
         *others, "_empty", parse_decimal(F.col("_j.quantity")).alias("_q"), parse_decimal(F.col("_j.price")).alias("_p")

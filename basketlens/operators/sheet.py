@@ -59,7 +59,7 @@ def normalize_transactions(sheet: DataFrame, customer_column: str = "CustomerID"
     """Select, rename and cast the eight published fields of each row.
 
     Quantity is truncated toward zero (as int, or bigint with ``wide_quantity``
-    so publishing never loses a large value), InvoiceDate becomes
+    so publishing never loses a large value; null if it does not fit), InvoiceDate becomes
     'yyyy-MM-dd HH:mm:ss' text, and a whole-number id is written without a
     decimal part. A missing column gets the published default ('' or 0).
     """
@@ -78,7 +78,7 @@ def normalize_transactions(sheet: DataFrame, customer_column: str = "CustomerID"
         if name == "Quantity":
             value = c.cast("double")
             truncated = F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value))
-            out.append(truncated.cast("long" if wide_quantity else "int").alias(name))
+            out.append(truncated.try_cast("long" if wide_quantity else "int").alias(name))
         elif name == "UnitPrice":
             out.append(c.cast("double").alias(name))
         else:

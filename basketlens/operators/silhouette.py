@@ -42,8 +42,8 @@ KEY = ["model", QS, PS, "cluster"]
 BLOCK_ROWS = 250_000
 # Rows of the distance matrix computed at once inside a task.
 _TASK_CHUNK = 2048
-# Rows scored per model by the sampled silhouette; the standard error is about 0.3 / sqrt(this).
-SAMPLE_ROWS = 40_000
+# Rows that the sampled silhouette of a very large model scores; the standard error is about 0.3 / sqrt(this).
+SAMPLE_ROWS = 14_400
 
 
 @dataclass(frozen=True)
@@ -111,9 +111,9 @@ def silhouettes(
     """Mean silhouette per model of labelled rows (model, quantity_scaled, price_scaled, cluster in 0..k-1).
 
     Rows may carry a ``weight`` column (how many rows each stands for). With
-    ``sample_rows``, a model with more rows than that scores only a
-    deterministic random sample of about that many rows (each against all
-    rows); sampling needs unweighted rows.
+    ``sample_rows`` = n, a model of N rows scores the share n / (n + N - 1) of
+    them, each against all rows. The column ``row_hash`` decides, so the sample
+    does not depend on partitions or order; sampling needs unweighted rows.
     """
     weighted = "weight" in labelled.columns
     if weighted and sample_rows is not None:
@@ -139,13 +139,14 @@ def silhouettes(
         if not scorable:
             return results
 
-        fractions = {m: (1.0 if sample_rows is None or rows[m] <= sample_rows else sample_rows / rows[m]) for m in scorable}
-        if all(f == 1.0 for f in fractions.values()):
+        fractions = {m: sample_rows / (sample_rows + rows[m] - 1) if sample_rows else 1.0 for m in scorable}
+        if sample_rows is None:
             evaluate = row_weights.where(F.col("model").isin(scorable)).withColumnRenamed("w", "we")
         else:
+            draw = F.pmod(F.xxhash64(F.lit(seed), "row_hash"), F.lit(1 << 30)) / F.lit(float(1 << 30))
             frac = F.coalesce(*[F.when(F.col("model") == m, F.lit(f)) for m, f in fractions.items()])
             evaluate = (
-                labelled.where(F.col("model").isin(scorable) & (F.rand(seed) < frac))
+                labelled.where(F.col("model").isin(scorable) & (draw < frac))
                 .groupBy(*KEY)
                 .agg(F.count(F.lit(1)).cast("double").alias("we"))
             )

@@ -67,9 +67,10 @@ def numbered_slices(kept: DataFrame) -> tuple[DataFrame, int]:
 
 
 def sliced_points(kept: DataFrame) -> tuple[DataFrame, int]:
-    """Kept rows' (quantity, price, first_slice) without a global sort; also the row count n."""
+    """Kept rows' (quantity, price, row_hash, first_slice) without a global sort; also the row count n."""
     present = [c for c in ORDER_COLS if c in kept.columns]
-    return slicing.slice_membership(kept, present, keep=["quantity", "price"])
+    hashed = kept.withColumn("row_hash", F.xxhash64(*present, "quantity", "price"))
+    return slicing.slice_membership(hashed, present, keep=["quantity", "price", "row_hash"])
 
 
 def weighted_slices(sliced: DataFrame, scaler: Scaler) -> DataFrame:
@@ -95,7 +96,11 @@ def train_progressive(
     restarts: int = 10,
     max_iter: int = 300,
 ) -> ModelStore:
-    """Fit, score and store one model per nested slice; returns the stored models."""
+    """Fit, score and store one model per nested slice; returns the stored models.
+
+    With fewer rows than the smallest slice needs, the store holds the scaler
+    and no model.
+    """
     if landed.isEmpty():
         raise EmptyTrainingData("no landed rows to train on")
     prepared = prepare(landed)
@@ -105,9 +110,8 @@ def train_progressive(
         trained = [(i, name, size) for i, (name, size) in enumerate(slicing.slice_sizes(n), start=1)
                    if size >= slicing.MIN_SLICE_ROWS]
         parts = {name: slice_points(weighted, i) for i, name, _ in trained}
-        fitted = kmeans.fit_many(
-            {name: (parts[name], min(k, size)) for _, name, size in trained}, seed=seed, restarts=restarts, max_iter=max_iter
-        )
+        wanted = {name: (parts[name], min(k, size)) for _, name, size in trained}
+        fitted = kmeans.fit_many(wanted, seed=seed, restarts=restarts, max_iter=max_iter) if wanted else {}
         labelled = None
         for _, name, _ in trained:
             one = parts[name].select(

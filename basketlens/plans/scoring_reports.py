@@ -214,12 +214,9 @@ def _registry_with_number(registry: DataFrame) -> DataFrame:
     return registry.withColumn("_num", F.when(num != "", num.cast("long")))
 
 
-def best_model_of(registry: DataFrame) -> DataFrame:
-    """One row: the model with the highest silhouette score, lowest model number on a tie.
-
-    Models without a score are ignored; the job fails when no model has one.
-    """
-    pick = (
+def _best(registry: DataFrame) -> DataFrame:
+    """One row with the highest scored model as ``best``, null if no model has a score."""
+    return (
         _registry_with_number(registry)
         .where(F.col("silhouette_score").isNotNull())
         .agg(
@@ -229,7 +226,14 @@ def best_model_of(registry: DataFrame) -> DataFrame:
             ).alias("best")
         )
     )
-    return pick.select(
+
+
+def best_model_of(registry: DataFrame) -> DataFrame:
+    """One row: the model with the highest silhouette score, lowest model number on a tie.
+
+    Models without a score are ignored; the job fails when no model has one.
+    """
+    return _best(registry).select(
         F.when(F.col("best").isNull(), F.raise_error(F.lit("no stored model has a silhouette score")))
         .otherwise(F.col("best.model")).alias("model"),
         F.col("best.silhouette_score").alias("silhouette_score"),
@@ -241,7 +245,7 @@ def best_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def models_info_of(registry: DataFrame) -> DataFrame:
-    best = best_model_of(registry).select("model").scalar()
+    best = _best(registry).select("best.model").scalar()
     return registry.select(
         "model", "data_size", "silhouette_score", "training_time",
         F.coalesce(F.col("model") == best, F.lit(False)).alias("is_best"),

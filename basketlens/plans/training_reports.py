@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from basketlens import schemas
 from basketlens.operators import features, kmeans, scoring, slicing, training
-from basketlens.operators.silhouette import SAMPLE_ROWS, silhouettes
+from basketlens.operators.silhouette import SAMPLE_ROWS, SilhouetteResult, silhouettes
 from basketlens.plans.scoring_reports import KEYS, stored_model, validated_requests
 from basketlens.session import fresh_folder
-from basketlens.sources.model_store import load_store, read_store_tables, save_store
+from basketlens.sources.model_store import load_store, model_number, read_store_tables, save_store
 from basketlens.tables import read_table
 
 
@@ -105,24 +105,25 @@ def kmeans_fixed_start(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _silhouettes(spark, folder, sample_rows):
-    """Silhouette of each stored model over its slice (slice i for model_i), all models in one pass.
+    """Silhouette of each stored model over its slice (slice i for model_i, all rows for other names), all models in one pass.
 
     Points are standardised with the stored scaler. The exact score works on
     weighted distinct points per slice; the sampled one on rows.
     """
     store = stored_model(spark, folder)
+    numbers = {name: model_number(name)[1] or 3 for name in store.models}
     prepared = training.prepare(_landed(spark, folder))
     sliced, _ = training.sliced_points(prepared.kept)
     if sample_rows is None:
         weighted = training.weighted_slices(sliced, store.scaler).cache()
-        slices = {i: training.slice_points(weighted, i) for i in range(1, len(store.models) + 1)}
+        slices = {i: training.slice_points(weighted, i) for i in numbers.values()}
         extra = [kmeans.W]
     else:
-        scaled = features.standardize(sliced, store.scaler, keep=("first_slice",))
-        slices = {i: scaled.where(F.col("first_slice") <= i) for i in range(1, len(store.models) + 1)}
-        extra = []
+        scaled = features.standardize(sliced, store.scaler, keep=("first_slice", "row_hash"))
+        slices = {i: scaled.where(F.col("first_slice") <= i) for i in numbers.values()}
+        extra = ["row_hash"]
     labelled = None
-    for i, name in enumerate(store.models, start=1):
+    for name, i in numbers.items():
         one = slices[i].select(
             F.lit(name).alias("model"), kmeans.QS, kmeans.PS,
             kmeans.nearest(F.col(kmeans.QS), F.col(kmeans.PS), store.models[name].centers).alias("cluster"), *extra,
@@ -132,7 +133,7 @@ def _silhouettes(spark, folder, sample_rows):
     res = silhouettes(labelled, k, sample_rows=sample_rows)
     if sample_rows is None:
         weighted.unpersist()
-    return [(name, res[name].rows, res[name].scored_rows, res[name].silhouette) for name in store.models]
+    return [(name, r.rows, r.scored_rows, r.silhouette) for name in store.models for r in [res.get(name, SilhouetteResult(name, 0, 0, None))]]
 
 
 def silhouette_exact(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,6 +14,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketlens.functions.strict_json import parse_object
 from basketlens.schemas import TRANSACTION, TRANSACTION_FIELDS
 
 TRANSACTIONS_TOPIC = "retail-transactions"
@@ -56,7 +57,8 @@ def subscribe(messages: DataFrame, topic: str = TRANSACTIONS_TOPIC) -> DataFrame
 
 def decode(messages: DataFrame, keep: tuple = ("partition", "offset")) -> DataFrame:
     """Parse each value against the eight-field schema and flatten it."""
-    parsed = F.from_json(F.col("value").cast("string"), TRANSACTION)
+    fields = ", ".join(f"`{f.name}`: {f.dataType.simpleString()}" for f in TRANSACTION.fields)
+    parsed = parse_object(F.col("value").cast("string"), fields)
     return messages.select(*keep, parsed.alias("_t")).select(*keep, *[F.col(f"_t.{c}").alias(c) for c in TRANSACTION_FIELDS])
 
 

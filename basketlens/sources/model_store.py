@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 
 from basketlens import schemas
 
-# Stores larger than this are not model stores; refuse to pull them to the driver.
-MAX_STORE_ROWS = 10_000
-
 SCALER_TABLE, CENTERS_TABLE, REGISTRY_TABLE = "scaler", "centers", "registry"
 
 
@@ -89,7 +86,7 @@ def best_model_name(models) -> str:
 
 
 def _store_rows(scaler: DataFrame, centers: DataFrame, registry: DataFrame) -> list:
-    """The three tables as one small union, fetched with a single job (size-checked)."""
+    """The three tables as one small union, fetched with a single job; a model takes a few rows."""
     cols = ["_t", "_name", "_cluster", "_a", "_b", "_size", "_score", "_time"]
 
     def shaped(df: DataFrame, tag: str, name: str, cluster, a, b, size, score, time) -> DataFrame:
@@ -106,10 +103,7 @@ def _store_rows(scaler: DataFrame, centers: DataFrame, registry: DataFrame) -> l
                F.col("data_size").cast("long"), F.col("silhouette_score").cast("double"), F.col("training_time").cast("timestamp")),
     ]
     union = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    rows = union.limit(MAX_STORE_ROWS + 1).collect()
-    if len(rows) > MAX_STORE_ROWS:
-        raise ModelStoreError(f"the model tables hold more than {MAX_STORE_ROWS} rows; not a model store")
-    return rows
+    return union.collect()
 
 
 def load_store(scaler: DataFrame, centers: DataFrame, registry: DataFrame) -> ModelStore:

@@ -53,6 +53,7 @@ class KafkaTopic:
             .option("kafka.bootstrap.servers", self.servers)
             .option("subscribe", self.topic)
             .option("startingOffsets", "earliest")
+            .option("failOnDataLoss", "false")
             .load()
         )
 
