@@ -57,7 +57,10 @@ class ForwardTrie:
 
     def __init__(self, pieces: dict[str, float], max_nodes: int = MAX_NODES):
         self.pieces = pieces
-        self.longest = max(map(len, pieces), default=1)
+        sizes: dict[str, set[int]] = {}
+        for piece in pieces:
+            sizes.setdefault(piece[-2:], set()).add(len(piece))
+        self.sizes = {ending: tuple(sorted(found)) for ending, found in sizes.items()}
         self.max_nodes = max_nodes
         self._clear()
 
@@ -97,14 +100,18 @@ class ForwardTrie:
         return path[-1][1]
 
     def _best(self, word: str, end: int, path: list[tuple[float, int]]) -> tuple[float, int]:
-        """Forward score of ``word[:end]`` from the scores of its beginnings; on a tie, fewer tokens."""
+        """Forward score of ``word[:end]`` from the scores of its beginnings; on a tie, fewer tokens.
+
+        Only lengths that pieces with the same last two letters have are looked up.
+        """
         size = len(word[end - 1].encode("utf-8", "surrogatepass"))
         score, tokens = path[end - 1]
         best = (score + BYTE_SCORE * size, tokens + size)
-        for start in range(max(0, end - self.longest), end):
-            piece = self.pieces.get(word[start:end])
+        ending = word[max(0, end - 2) : end]
+        for length in (1, *self.sizes.get(ending, ())):
+            piece = self.pieces.get(word[end - length : end]) if length <= end else None
             if piece is not None:
-                score, tokens = path[start]
+                score, tokens = path[end - length]
                 if (score + piece, -tokens - 1) > (best[0], -best[1]):
                     best = (score + piece, tokens + 1)
         return best
