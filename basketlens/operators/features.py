@@ -13,9 +13,9 @@ scaler statistics, a few numbers, reach the driver.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,88 +57,94 @@ def training_points(landed: DataFrame) -> DataFrame:
     return coerce_numeric(select_features(landed))
 
 
-def _rank_value(hist: list, below: int, rank: int):
-    """Value at 0-based ``rank`` from a sorted (value, count) histogram starting at rank ``below``."""
-    seen = below
-    for value, count in hist:
-        seen += count
-        if rank < seen:
-            return value
-    return None
+@dataclass(frozen=True)
+class _Bracket:
+    """The values strictly between ``low`` and ``high`` (None: no limit), with their first rank and their number."""
+
+    low: float | None
+    high: float | None
+    first: int
+    end: int
+
+    def holds(self, value: Column) -> Column:
+        inside = value.isNotNull()
+        if self.low is not None:
+            inside = inside & (value > F.lit(self.low))
+        return inside if self.high is None else inside & (value < F.lit(self.high))
+
+    def fractions(self, rank: int) -> list[float]:
+        """Where the rank lies within the bracket, and a little below and above."""
+        middle = (rank - self.first + 0.5) / (self.end - self.first)
+        return [min(1.0, max(0.0, middle + d)) for d in (-2.0 / APPROX_ACCURACY, 0.0, 2.0 / APPROX_ACCURACY)]
+
+    def narrowed(self, value: float, below: int, upto: int, rank: int) -> _Bracket:
+        """The part of the bracket on the rank's side of ``value``."""
+        if upto <= rank and upto > self.first:
+            return replace(self, low=value, first=upto)
+        if rank < below < self.end:
+            return replace(self, high=value, end=below)
+        return self
+
+
+def values_at_ranks(points: DataFrame, wanted: dict[tuple[str, int], int]) -> dict[tuple[str, int], float]:
+    """Exact values at 0-based ranks of the sorted features; ``wanted`` maps (feature, rank) to the feature's row count.
+
+    Approximate quantiles propose values near each rank, and counting the rows
+    below and up to them shows which one holds it. A rank that none of them
+    holds lies between two of them, a few thousandths of the rows at most, and
+    is looked for there. Only the proposed values and their counts reach the
+    driver.
+    """
+    found: dict[tuple[str, int], float] = {}
+    brackets = {key: _Bracket(None, None, 0, rows) for key, rows in wanted.items()}
+    while brackets:
+        shared: dict[tuple[str, _Bracket], set[float]] = {}
+        for (feat, rank), bracket in brackets.items():
+            shared.setdefault((feat, bracket), set()).update(bracket.fractions(rank))
+        proposals = points.agg(
+            *[
+                F.percentile_approx(F.when(b.holds(F.col(feat)), F.col(feat).cast("double")), F.array(*map(F.lit, sorted(at))), APPROX_ACCURACY)
+                for (feat, b), at in shared.items()
+            ]
+        ).collect()[0]
+        tried = sorted({(feat, v) for (feat, _), values in zip(shared, proposals) for v in values})
+        counts = points.agg(
+            *[F.count(F.when(test, 1)) for feat, v in tried for test in (F.col(feat) < F.lit(v), F.col(feat) <= F.lit(v))]
+        ).collect()[0]
+        for i, (feat, value) in enumerate(tried):
+            below, upto = counts[2 * i], counts[2 * i + 1]
+            for key in [k for k in brackets if k[0] == feat]:
+                if below <= key[1] < upto:
+                    found[key] = value
+                    del brackets[key]
+                else:
+                    brackets[key] = brackets[key].narrowed(value, below, upto, key[1])
+    return found
 
 
 def exact_quantiles(points: DataFrame, feats: tuple = FEATURES, fractions: tuple = QUARTILES) -> tuple[int, dict]:
-    """Exact linearly interpolated quantiles without gathering the data in one task.
-
-    Pass 1 (one aggregate): row count and approximate quantiles a little below
-    and above each wanted fraction, which bracket the wanted ranks. Pass 2 (one
-    aggregate): rows below each bracket, and a (value, count) histogram of the
-    values inside the brackets, which hold only a tiny share of the rows. The
-    quantile at position (n - 1) * f is read off the histogram and
-    interpolated between its two neighbouring ranks. A bracket that misses its
-    rank (never expected) falls back to Spark's exact ``percentile``.
+    """Exact quantiles, interpolated between the two ranks around position (n - 1) * f.
+
     Returns (rows, {(feature, fraction): value}); nulls are not counted in a
-    feature's positions.
+    feature's positions, and a feature without values has no quantiles.
     """
-    margin = 2.0 / APPROX_ACCURACY
-    probes = sorted({min(1.0, max(0.0, f + d)) for f in fractions for d in (-margin, margin)})
-    first = points.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count(F.col(feat)).alias(f"{feat}_n") for feat in feats],
-        *[F.percentile_approx(F.col(feat).cast("double"), F.array(*[F.lit(p) for p in probes]), APPROX_ACCURACY).alias(feat)
-          for feat in feats],
-    ).collect()[0]
-    brackets = {}
-    for feat in feats:
-        approx = dict(zip(probes, first[feat] or []))
-        for f in fractions:
-            lo, hi = approx.get(min(1.0, max(0.0, f - margin))), approx.get(min(1.0, max(0.0, f + margin)))
-            brackets[(feat, f)] = (lo, hi)
-    known = {k: v for k, v in brackets.items() if v[0] is not None}
+    rows, *sizes = points.agg(F.count(F.lit(1)), *[F.count(F.col(feat)) for feat in feats]).collect()[0]
+    places = {(feat, f): (n - 1) * f for feat, n in zip(feats, sizes) if n for f in fractions}
+    size_of = dict(zip(feats, sizes))
+    wanted = {(feat, rank): size_of[feat] for (feat, _), at in places.items() for rank in (math.floor(at), math.ceil(at))}
+    values = values_at_ranks(points, wanted)
     out = {}
-    if known:
-        below = points.agg(
-            *[F.count(F.when(F.col(feat) < F.lit(lo), 1)).alias(f"b{i}") for i, ((feat, _), (lo, _)) in enumerate(known.items())]
-        ).collect()[0]
-        inside = None
-        for feat in feats:
-            cond = None
-            for (ft, _), (lo, hi) in known.items():
-                if ft == feat:
-                    c = F.col(feat).between(F.lit(lo), F.lit(hi))
-                    cond = c if cond is None else cond | c
-            if cond is None:
-                continue
-            one = points.where(cond).select(F.lit(feat).alias("feature"), F.col(feat).cast("double").alias("value"))
-            inside = one if inside is None else inside.unionByName(one)
-        hist_rows = inside.groupBy("feature", "value").agg(F.count(F.lit(1)).alias("c")).collect()
-        hist = {}
-        for r in hist_rows:
-            hist.setdefault(r["feature"], []).append((r["value"], r["c"]))
-        for i, ((feat, f), (lo, hi)) in enumerate(known.items()):
-            n = first[f"{feat}_n"]
-            entries = sorted((v, c) for v, c in hist.get(feat, []) if lo <= v <= hi)
-            pos = (n - 1) * f
-            k = math.floor(pos)
-            low_v = _rank_value(entries, below[f"b{i}"], k)
-            high_v = _rank_value(entries, below[f"b{i}"], min(k + 1, n - 1))
-            if low_v is None or high_v is None:
-                continue
-            out[(feat, f)] = low_v + (pos - k) * (high_v - low_v)
-    missing = [k for k in brackets if k not in out]
-    for feat in sorted({feat for feat, _ in missing}):
-        if first[f"{feat}_n"]:
-            exact = points.agg(F.percentile(F.col(feat), F.array(*[F.lit(f) for f in fractions]))).collect()[0][0]
-            for f, v in zip(fractions, exact):
-                out[(feat, f)] = v
-    return first["_rows"], out
+    for (feat, f), at in places.items():
+        low, high = values[feat, math.floor(at)], values[feat, math.ceil(at)]
+        out[feat, f] = low if low == high else low + (at - math.floor(at)) * (high - low)
+    return rows, out
 
 
 def iqr_bounds(points: DataFrame, exact: bool = True) -> DataFrame:
     """One row per feature: rows, q1, q3 and the fences q1 - 1.5 IQR, q3 + 1.5 IQR.
 
     Exact quartiles interpolate linearly at position (n - 1) * f of the sorted
-    values (``exact_quantiles``: two aggregate passes, nothing gathered in one
+    values (``exact_quantiles``: a few aggregate passes, nothing gathered in one
     task). ``exact=False`` uses ``percentile_approx`` alone, with a rank error
     of at most 1 / APPROX_ACCURACY of the rows.
     """

@@ -11,10 +11,11 @@ Several clusterings (say one per model) are scored in one pass: rows carry a
 ``model`` column. The exact score needs every pairwise distance within a
 model. Rows are first collapsed to distinct (model, point, cluster) values
 with a row count, which is exact (repeats sit at distance 0 from each other).
-The distinct points are then scored in parallel Spark tasks against reference
-blocks of at most ``BLOCK_ROWS`` distinct points, each block broadcast once;
-per-point distance sums from several blocks add up to the exact sums. The
-work is quadratic in the number of distinct points only, never in rows.
+The distinct points are dealt into blocks of about ``BLOCK_ROWS``, and tasks
+compare one block with another; the distance sums of a point from all blocks
+add up to the exact sums. A task holds two blocks at a time and no points reach
+the driver. The work is quadratic in the number of distinct points only, never
+in rows.
 
 The sampled score evaluates a deterministic random sample of rows, each still
 measured exactly against all points of its model, so its error is the
@@ -28,20 +29,20 @@ import sys
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Task code of this module travels with the job, so executors need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 QS, PS = "quantity_scaled", "price_scaled"
 KEY = ["model", QS, PS, "cluster"]
-# Distinct reference points broadcast per pass (5 numbers each: about 10 MB).
-BLOCK_ROWS = 250_000
+# Distinct points of a block, on average.
+BLOCK_ROWS = 4_096
 # Rows of the distance matrix computed at once inside a task.
-_TASK_CHUNK = 2048
+_TASK_CHUNK = 512
 # Rows that the sampled silhouette of a very large model scores; the standard error is about 0.3 / sqrt(this).
 SAMPLE_ROWS = 14_400
 
@@ -54,44 +55,39 @@ class SilhouetteResult:
     silhouette: float | None
 
 
-def _distance_sums(evaluate: DataFrame, reference: np.ndarray, models: list, k: int) -> DataFrame:
-    """Weighted distance sums from each evaluated point to its model's reference members, per cluster."""
-    spark = evaluate.sparkSession
-    ref_b = spark.sparkContext.broadcast(reference)
-    index = {m: i for i, m in enumerate(models)}
-    schema = T.StructType(
-        [T.StructField("model", T.StringType()), T.StructField(QS, T.DoubleType()),
-         T.StructField(PS, T.DoubleType()), T.StructField("cluster", T.IntegerType())]
-        + [T.StructField(f"s{c}", T.DoubleType()) for c in range(k)]
+def _distance_sums(evaluate: DataFrame, reference: DataFrame, k: int, evaluate_blocks: int, reference_blocks: int) -> DataFrame:
+    """Evaluated points with their weighted distance sums to the reference members of their model, per cluster."""
+    schema = ", ".join([f"model string, {QS} double, {PS} double, cluster int, we double", *(f"s{c} double" for c in range(k))])
+
+    def sums_of_pair(points: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
+        members = np.zeros((len(others), k))
+        members[np.arange(len(others)), others["cluster"].to_numpy(dtype=np.int64)] = others["w"]
+        oq, op = others[QS].to_numpy(), others[PS].to_numpy()
+        q, p = points[QS].to_numpy()[:, None], points[PS].to_numpy()[:, None]
+        sums = np.zeros((len(points), k))
+        for lo in range(0, len(points), _TASK_CHUNK):
+            part = slice(lo, lo + _TASK_CHUNK)
+            sums[part] = np.sqrt((q[part] - oq) ** 2 + (p[part] - op) ** 2) @ members
+        return points[[*KEY, "we"]].assign(**{f"s{c}": sums[:, c] for c in range(k)})
+
+    def block(blocks: int) -> Column:
+        return F.pmod(F.xxhash64(QS, PS), F.lit(blocks)).cast("int")
+
+    def every(blocks: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+
+    pair = ["model", "block", "other"]
+    left = evaluate.select(*KEY, "we", block(evaluate_blocks).alias("block"), every(reference_blocks).alias("other"))
+    right = reference.select(*KEY, "w", every(evaluate_blocks).alias("block"), block(reference_blocks).alias("other"))
+    right = right.toDF(*right.columns)  # both sides may come from one table; new columns tell them apart
+    # Stated partitions spread the quadratic work: adaptive execution would merge the small inputs into one task.
+    parts = max(4 * evaluate.sparkSession.sparkContext.defaultParallelism, evaluate_blocks * reference_blocks // 4)
+    sums = (
+        left.repartition(parts, *pair).groupBy(*pair)
+        .cogroup(right.repartition(parts, *pair).groupBy(*pair))
+        .applyInPandas(sums_of_pair, schema)
     )
-
-    def per_batch(batches):
-        ref = ref_b.value
-        by_model = {}
-        for mi in np.unique(ref[:, 0]).astype(int) if len(ref) else []:
-            part = ref[ref[:, 0] == mi]
-            weights = np.zeros((len(part), k))
-            weights[np.arange(len(part)), part[:, 3].astype(np.int64)] = part[:, 4]
-            by_model[mi] = (part[:, 1], part[:, 2], weights)
-        for pdf in batches:
-            sums = np.zeros((len(pdf), k))
-            mids = pdf["model"].map(index).to_numpy()
-            q, p = pdf[QS].to_numpy(), pdf[PS].to_numpy()
-            for mi, (rq, rp, weights) in by_model.items():
-                rows = np.nonzero(mids == mi)[0]
-                for lo in range(0, len(rows), _TASK_CHUNK):
-                    sel = rows[lo:lo + _TASK_CHUNK]
-                    d = np.sqrt((q[sel, None] - rq[None, :]) ** 2 + (p[sel, None] - rp[None, :]) ** 2)
-                    sums[sel] = d @ weights
-            out = pdf[KEY].copy()
-            for c in range(k):
-                out[f"s{c}"] = sums[:, c]
-            yield out
-
-    # An explicit partition count spreads the quadratic work over all cores;
-    # adaptive execution would otherwise merge small inputs into one task.
-    parts = 2 * spark.sparkContext.defaultParallelism
-    return evaluate.select(*KEY).repartition(parts, *KEY).mapInPandas(per_batch, schema)
+    return sums.groupBy(*KEY).agg(F.max("we").alias("we"), *[F.sum(f"s{c}").alias(f"s{c}") for c in range(k)])
 
 
 def _size_lookup(sizes: dict) -> Column:
@@ -152,22 +148,9 @@ def silhouettes(
             )
 
         reference = row_weights.where(F.col("model").isin(scorable))
-        distinct = sum(distinct_of[m] for m in scorable)
-        blocks = max(1, math.ceil(distinct / (BLOCK_ROWS / 2)))
-        index = {m: i for i, m in enumerate(scorable)}
-        model_index = F.coalesce(*[F.when(F.col("model") == m, F.lit(float(i))) for m, i in index.items()])
-        parts = []
-        for b in range(blocks):
-            block = reference.where(F.pmod(F.xxhash64(*KEY), F.lit(blocks)) == b) if blocks > 1 else reference
-            ref = np.array(
-                block.select(model_index, QS, PS, F.col("cluster").cast("double"), "w").collect(), dtype=float
-            ).reshape(-1, 5)
-            parts.append(_distance_sums(evaluate, ref, scorable, k))
-        sums = parts[0]
-        for more in parts[1:]:
-            sums = sums.unionByName(more)
-        if blocks > 1:
-            sums = sums.groupBy(*KEY).agg(*[F.sum(f"s{c}").alias(f"s{c}") for c in range(k)])
+        largest = max(distinct_of[m] for m in scorable)
+        scored = min(largest, sample_rows) if sample_rows else largest
+        sums = _distance_sums(evaluate, reference, k, math.ceil(scored / BLOCK_ROWS), math.ceil(largest / BLOCK_ROWS))
 
         sizes_map = _size_lookup(sizes)
         cl = F.col("cluster")
@@ -181,8 +164,7 @@ def silhouettes(
         top = F.greatest(a_, b_)
         s = F.when(own_n <= 1, F.lit(0.0)).when(top == 0, F.lit(0.0)).otherwise((b_ - a_) / top)
         per_model = (
-            sums.join(evaluate, KEY)
-            .select("model", "we", s.alias("s"))
+            sums.select("model", "we", s.alias("s"))
             .groupBy("model")
             .agg(F.sum(F.col("we") * F.col("s")).alias("t"), F.sum("we").alias("n"))
             .collect()
