@@ -24,7 +24,7 @@ _INF = float("inf")
 
 # ---------------------------------------------------------------- validation
 
-def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
+def validate_requests(requests: DataFrame, body: str = "body", with_model: bool = False) -> DataFrame:
     """Parse request bodies into (quantity, price, error); bad requests keep a row.
 
     The body must be a JSON object whose keys ``quantity`` and ``price`` (exact
@@ -32,15 +32,21 @@ def validate_requests(requests: DataFrame, body: str = "body") -> DataFrame:
     and the value must be finite. A repeated key counts by its last occurrence;
     other keys are ignored. Otherwise quantity and price are null and ``error``
     says why. No range is checked: zero and negative values are valid.
+
+    ``with_model`` also returns the body's ``model`` (null if it names none).
     """
     others = [c for c in requests.columns if c != body]
+    fields = "quantity: string, price: string" + (", model: string" if with_model else "")
     # Parse once, then derive: each stage reads the previous one's columns, so
     # the body is parsed a single time per row.
     parsed = requests.select(
         *others,
         (F.col(body).isNull() | (strip_space(F.col(body)) == "")).alias("_empty"),
-        parse_object(F.col(body), "quantity: string, price: string").alias("_j"),
+        parse_object(F.col(body), fields).alias("_j"),
     )
+    if with_model:
+        parsed = parsed.withColumn("model", F.col("_j.model"))
+        others.append("model")
     numbers = parsed.select(
         *others, "_empty", parse_decimal(F.col("_j.quantity")).alias("_q"), parse_decimal(F.col("_j.price")).alias("_p")
     )
@@ -108,6 +114,29 @@ def assign(df: DataFrame, store: ModelStore, q: str = "quantity", p: str = "pric
     )
 
 
+def assign_named(validated: DataFrame, store: ModelStore, requested: str = "model") -> DataFrame:
+    """Like ``assign``, with the model that each row names; null and 'best' mean the best one.
+
+    Adds the cluster's centre too. A name that the store lacks is an error.
+    """
+    qs, ps = standardized(F.col("quantity"), F.col("price"), store.scaler)
+    name = F.coalesce(F.col(requested), F.lit("best"))
+    chosen = F.when(name == "best", F.lit(store.best().name)).when(name.isin(list(store.models)), name)
+
+    def of_model(pick) -> Column:
+        return F.coalesce(*[F.when(F.col("model_used") == m.name, pick(m)) for m in store.models.values()])
+
+    named = validated.withColumn("model_used", chosen)
+    clustered = named.withColumns(
+        {
+            "customer_cluster": of_model(lambda m: nearest_cluster(qs, ps, m)),
+            "confidence": of_model(lambda m: F.lit(m.silhouette_score).cast("double")),
+            "error": F.coalesce("error", F.when(F.col("model_used").isNull(), F.lit("model must be 'best' or the name of a stored model"))),
+        }
+    )
+    return clustered.withColumn("cluster_center", of_model(lambda m: center_of(F.col("customer_cluster"), m)))
+
+
 # ---------------------------------------------------------------- lifetime-value pieces
 
 def with_clv(df: DataFrame, q: str = "quantity", p: str = "price", cluster: str = "customer_cluster") -> DataFrame:
@@ -222,6 +251,18 @@ def customer_lifetime_value(validated: DataFrame, store: ModelStore, keys: list[
     return df.select(*keys, *_keep_if_valid(valid, lifetime_value_columns()), "error")
 
 
+def lifetime_value_by_named_model(validated: DataFrame, store: ModelStore, keys: list[str]) -> DataFrame:
+    """Lifetime-value scores by the model that each request names, with the cluster's centre and cross-selling."""
+    cluster = F.col("customer_cluster")
+    cols = {
+        "customer_cluster": cluster,
+        "cluster_center": F.col("cluster_center"),
+        "cross_sell_opportunity": rules.cross_sell_opportunity(cluster),
+        **lifetime_value_columns(),
+    }
+    return with_clv(assign_named(validated, store)).select(*keys, *_keep_if_valid(F.col("error").isNull(), cols), "error")
+
+
 def predict_cluster(valid: DataFrame, store: ModelStore, keys: list[str]) -> DataFrame:
     """One row per request and requested model (each stored model, and 'best')."""
     qs, ps = standardized(F.col("quantity"), F.col("price"), store.scaler)

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from basketlens.functions import rules
 from basketlens.functions.rounding import round_money
-from basketlens.operators import scoring
+from basketlens.operators import companions, scoring
 from basketlens.plans.scoring_reports import stored_model
-from basketlens.tables import read_table
+from basketlens.schemas import LANDED
+from basketlens.session import fresh_folder
+from basketlens.streaming import history
+from basketlens.tables import read_table, stream_table
 
 def _q():
     return F.col("Quantity")
@@ -73,8 +76,38 @@ def score_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def recommend_companions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the five others most often bought on the same invoice."""
+    return companions.recommend_companions(read_table(spark, folder, "landed_batches"))
+
+
+def curate_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Take the landed batches into a clean table by invoice day, bad lines into quarantine; the clean table."""
+    curated = fresh_folder(spark, "history")
+    history.take_in(stream_table(spark, folder, "landed_batches", LANDED), curated)
+    return history.read_history(spark, curated)
+
+
 # ---------------------------------------------------------------- reference SQL
 
+RECOMMEND_COMPANIONS_SQL = """WITH baskets AS (
+  SELECT DISTINCT InvoiceNo, StockCode FROM landed_batches WHERE InvoiceNo <> '' AND StockCode <> '' AND Quantity > 0
+), holders AS (SELECT StockCode, count(*) AS n FROM baskets GROUP BY 1), pairs AS (
+  SELECT a.StockCode, b.StockCode AS companion, count(*) AS baskets_together
+  FROM baskets a JOIN baskets b ON a.InvoiceNo = b.InvoiceNo AND a.StockCode <> b.StockCode GROUP BY 1, 2
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY StockCode ORDER BY baskets_together DESC, companion) AS INTEGER) AS rank FROM pairs
+)
+SELECT StockCode, rank, companion, baskets_together, baskets_together / n AS share FROM ranked JOIN holders USING (StockCode) WHERE rank <= 5"""
+
+CURATE_HISTORY_SQL = r"""SELECT InvoiceNo, StockCode, Description, Quantity,
+  CAST(InvoiceDate || '+00' AS TIMESTAMPTZ) AS invoice_time, UnitPrice, regexp_replace(CustomerID, '\.0$', '') AS CustomerID, Country,
+  min(processed_time) AS first_processed, count(*) AS copies
+FROM landed_batches
+WHERE InvoiceNo <> '' AND StockCode <> '' AND Quantity IS NOT NULL AND CAST(UnitPrice AS VARCHAR) NOT IN ('nan', '-nan', 'inf', '-inf')
+  AND regexp_full_match(InvoiceDate, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND TRY_CAST(InvoiceDate AS TIMESTAMP) IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5, 6, 7, 8"""
+
 SPEND_TIER_SUMMARY_SQL = """
 SELECT customer_type, purchase_pattern, count(*) AS purchases, sum(v) AS total_value FROM (
   SELECT CAST(Quantity AS DOUBLE) * UnitPrice AS v,

@@ -189,6 +189,13 @@ def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.customer_lifetime_value(validated_requests(spark, folder), stored_model(spark, folder), KEYS)
 
 
+def score_requests_by_named_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Lifetime-value scores of the requests that may name the model to use."""
+    requests = read_table(spark, folder, "named_requests").select("request_id", "body")
+    validated = scoring.validate_requests(requests, with_model=True)
+    return scoring.lifetime_value_by_named_model(validated, stored_model(spark, folder), KEYS)
+
+
 def predict_cluster(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.predict_cluster(_valid(spark, folder), stored_model(spark, folder), KEYS)
 

@@ -61,6 +61,8 @@ MORE = [
     (tr.prefix_slices, tr.PREFIX_SLICES_SQL),
     (tr.silhouette_exact, tr.SILHOUETTE_SQL),
     (lr.spend_tier_summary, lr.SPEND_TIER_SUMMARY_SQL),
+    (lr.recommend_companions, lr.RECOMMEND_COMPANIONS_SQL),
+    (lr.curate_history, lr.CURATE_HISTORY_SQL),
     (lr.score_landed_history, lr.SCORE_LANDED_HISTORY_SQL),
     (lr.score_landed_lines, lr.SCORE_LANDED_LINES_SQL),
     (ij.drop_incomplete, ij.DROP_INCOMPLETE_SQL),
