@@ -1,17 +1,20 @@
 """Token counts by a unigram model, worked out once per shared word beginning.
 
-Texts are split at white space into pre-tokens. The distinct pre-tokens of a
-task go into a trie. Each trie node holds the forward score of its prefix, the
-best sum of piece scores that spells it, with the number of pieces on that
-path; a new node is computed from its ancestors, so words with a common
-beginning share the work. The count at a word's last node is its token count.
+Texts are split at white space into pre-tokens. The distinct new pre-tokens of
+a few hundred texts form a trie, which is walked depth first by taking them in
+sorted order: only the nodes of the current word are held. Each node has the
+forward score of its prefix, the best sum of piece scores that spells it, with
+the number of pieces on that path. A node is computed from its ancestors, and
+once for all words that begin alike. The count at a word's last node is stored
+as its token count.
 
 The pieces come from a vocabulary file whose order is its rank order. Scores
 follow Zipf's law over the rank. Characters outside the vocabulary cost one
 token per UTF-8 byte.
 
-Texts never leave their partition, and a task's trie starts afresh after
-``MAX_NODES`` nodes, so memory stays bounded and counts do not change.
+Texts never leave their partition. A task forgets its stored counts after
+``REMEMBERED`` words and works them out again, so memory stays bounded and
+counts do not change.
 
 Defined results: null and empty texts have 0 tokens; repeated rows get equal
 counts; other columns are carried along by ``count_tokens`` as they are.
@@ -37,7 +40,11 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Marks the start of a word in the vocabulary.
 WORD_START = "▁"
-MAX_NODES = 300_000
+#: Words whose count a task remembers, and texts whose new words share a trie.
+REMEMBERED = 500_000
+TEXTS_AT_ONCE = 500
+#: Letters of one word whose nodes are held together.
+PATH = 100_000
 #: Log-probability of one byte of a character that no piece covers.
 BYTE_SCORE = -25.0
 
@@ -52,69 +59,69 @@ def load_pieces(path: str) -> dict[str, float]:
     return {piece: -math.log((rank + 1) * total) for rank, piece in enumerate(usable)}
 
 
+class LetterScores(dict):
+    """Score and tokens of single characters; those outside the vocabulary are spelt in bytes."""
+
+    def __missing__(self, character: str) -> tuple[float, int]:
+        size = len(character.encode("utf-8", "surrogatepass"))
+        value = self[character] = (BYTE_SCORE * size, size)
+        return value
+
+
 class ForwardTrie:
-    """Distinct words with shared beginnings; each node has its forward score and token count."""
+    """Token counts of words, by forward scores that words with a common beginning share."""
 
-    def __init__(self, pieces: dict[str, float], max_nodes: int = MAX_NODES):
+    def __init__(self, pieces: dict[str, float], remembered: int = REMEMBERED, path: int = PATH):
         self.pieces = pieces
+        self.letters = LetterScores({piece: (score, 1) for piece, score in pieces.items() if len(piece) == 1})
+        self.longest = max(map(len, pieces), default=1)
         sizes: dict[str, set[int]] = {}
         for piece in pieces:
-            sizes.setdefault(piece[-2:], set()).add(len(piece))
+            if len(piece) > 1:
+                sizes.setdefault(piece[-2:], set()).add(len(piece))
+        #: Lengths of the pieces with the same last two letters; no others are looked up.
         self.sizes = {ending: tuple(sorted(found)) for ending, found in sizes.items()}
-        self.max_nodes = max_nodes
-        self._clear()
-
-    def _clear(self) -> None:
-        self.children: list[dict[str, int]] = [{}]
-        self.forward: list[tuple[float, int]] = [(0.0, 0)]
+        self.remembered = remembered
+        self.path = path
         self.known: dict[str, int] = {}
 
-    def count(self, word: str) -> int:
-        """Tokens of one pre-token."""
-        found = self.known.get(word)
-        if found is None:
-            if len(self.forward) > self.max_nodes:
-                self._clear()
-            found = self.known[word] = self._insert(WORD_START + word)
-        return found
-
-    def _insert(self, word: str) -> int:
-        if len(word) > self.max_nodes:
-            return self._scan(word)
-        node, path = 0, [self.forward[0]]
-        for end, character in enumerate(word, 1):
-            after = self.children[node].get(character)
-            if after is None:
-                after = self.children[node][character] = len(self.forward)
-                self.children.append({})
-                self.forward.append(self._best(word, end, path))
-            node = after
-            path.append(self.forward[node])
-        return path[-1][1]
-
-    def _scan(self, word: str) -> int:
-        """A word longer than the trie may grow: the same scores without nodes."""
-        path = [self.forward[0]]
-        for end in range(1, len(word) + 1):
-            path.append(self._best(word, end, path))
-        return path[-1][1]
-
-    def _best(self, word: str, end: int, path: list[tuple[float, int]]) -> tuple[float, int]:
-        """Forward score of ``word[:end]`` from the scores of its beginnings; on a tie, fewer tokens.
-
-        Only lengths that pieces with the same last two letters have are looked up.
-        """
-        size = len(word[end - 1].encode("utf-8", "surrogatepass"))
-        score, tokens = path[end - 1]
-        best = (score + BYTE_SCORE * size, tokens + size)
-        ending = word[max(0, end - 2) : end]
-        for length in (1, *self.sizes.get(ending, ())):
-            piece = self.pieces.get(word[end - length : end]) if length <= end else None
-            if piece is not None:
-                score, tokens = path[end - length]
-                if (score + piece, -tokens - 1) > (best[0], -best[1]):
-                    best = (score + piece, tokens + 1)
-        return best
+    def count(self, texts: list[list[str]]) -> list[int]:
+        """Tokens of each text, given as its words."""
+        if len(self.known) > self.remembered:
+            self.known.clear()
+        self._walk(sorted(set().union(*texts) - self.known.keys()))
+        return [sum(map(self.known.__getitem__, words)) for words in texts]
+
+    def _walk(self, words: list[str]) -> None:
+        """Visit the trie of the sorted words depth first and store the count at each word's end."""
+        before, scores, tokens = "", [0.0], [0]
+        for word in words:
+            spelt = WORD_START + word
+            shared = len(os.path.commonprefix((before, spelt)))
+            del scores[shared + 1 :], tokens[shared + 1 :]
+            for start in range(shared, len(spelt), self.path):
+                if start > shared:  # a very long word: only the nodes that a piece can reach back to
+                    del scores[: -self.longest], tokens[: -self.longest]
+                self._extend(spelt, range(start + 1, min(start + self.path, len(spelt)) + 1), scores, tokens)
+            self.known[word] = tokens[-1]
+            before = spelt
+            if len(scores) <= len(spelt):
+                before, scores, tokens = "", [0.0], [0]
+
+    def _extend(self, word: str, ends: range, scores: list[float], tokens: list[int]) -> None:
+        """Add the nodes of the word's beginnings up to each of ``ends``; on a tie, fewer tokens."""
+        piece_score, sizes, letters = self.pieces.get, self.sizes.get, self.letters
+        for end in ends:
+            score, size = letters[word[end - 1]]
+            best, count = scores[-1] + score, tokens[-1] + size
+            for length in sizes(word[max(0, end - 2) : end], ()):
+                piece = piece_score(word[end - length : end]) if length <= end else None
+                if piece is not None:
+                    score = scores[-length] + piece
+                    if score > best or (score == best and tokens[-length] + 1 < count):
+                        best, count = score, tokens[-length] + 1
+            scores.append(best)
+            tokens.append(count)
 
 
 def count_tokens(docs: DataFrame, pieces: dict[str, float], text: str = "text", into: str = "n_tokens") -> DataFrame:
@@ -124,9 +131,11 @@ def count_tokens(docs: DataFrame, pieces: dict[str, float], text: str = "text",
     @F.pandas_udf(LongType())
     def tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         trie = ForwardTrie(shared.value)
-        count = trie.count
         for texts in batches:
-            yield pd.Series([sum(map(count, t.split())) if t else 0 for t in texts], dtype="int64")
+            counts: list[int] = []
+            for first in range(0, len(texts), TEXTS_AT_ONCE):
+                counts += trie.count([t.split() if t else [] for t in texts.iloc[first : first + TEXTS_AT_ONCE]])
+            yield pd.Series(counts, dtype="int64")
 
     return docs.withColumn(into, tokens(F.col(text)))
 

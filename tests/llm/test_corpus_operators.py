@@ -183,8 +183,10 @@ def test_token_counts_equal_plain_dynamic_programming(spark, docs, texts):
 
     got = {r.doc_id: r.n_tokens for r in token_counts.count_tokens(docs, pieces).collect()}
     assert got == {i: sum(map(plain, (t or "").split())) for i, t in texts}
-    small = token_counts.ForwardTrie(pieces, max_nodes=20)
-    assert [small.count(w) for w in texts[0][1].split()] == [plain(w) for w in texts[0][1].split()]
+    words = [*texts[0][1].split(), "abcab" * 9, "abcab" * 9 + "o", "漢ab"]
+    forgetful = token_counts.ForwardTrie(pieces, remembered=2, path=4)
+    assert [forgetful.count([[w]]) for w in words] == [[plain(w)] for w in words]
+    assert forgetful.count([words, [], words[-2:]]) == [sum(map(plain, words)), 0, sum(map(plain, words[-2:]))]
 
 
 def test_fuzzy_lexicon_equals_edit_distance():
