@@ -8,7 +8,7 @@ published, serialised as one UTF-8 JSON message body.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,9 +149,6 @@ def workbook_transactions(rows: DataFrame) -> DataFrame:
     return rows.select(*out)
 
 
-def missing_columns(rows: DataFrame) -> DataFrame:
-    """Per header layout: the published columns it lacks and how many rows have it."""
-    wanted = F.array(*[F.lit(h) for h in WORKBOOK_COLUMNS.values()])
-    return rows.groupBy("header").agg(F.count(F.lit(1)).alias("rows")).select(
-        "header", F.array_except(wanted, F.col("header")).alias("missing"), "rows"
-    )
+def count_missing_columns(rows: DataFrame, into: Observation) -> DataFrame:
+    """The same rows; counts on the way, per published column, the rows whose file lacks it."""
+    return rows.observe(into, *(F.count_if(~F.array_contains("header", name)).alias(name) for name in WORKBOOK_COLUMNS.values()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.operators import sheet
@@ -13,7 +13,7 @@ from basketlens.schemas import MESSAGE
 from basketlens.session import fresh_folder
 from basketlens.sources import messages as msg
 from basketlens.sources.landing import scan_landing, union_batches as union_landed
-from basketlens.sources.topics import FolderTopic
+from basketlens.sources.topics import FolderTopic, KafkaTopic
 from basketlens.sources.workbooks import read_workbooks
 from basketlens.streaming.landing import land_available
 from basketlens.tables import read_table, stream_table
@@ -57,19 +57,21 @@ def workbook_scan(spark: SparkSession, folder: str) -> DataFrame:
     return read_workbooks(read_table(spark, folder, "workbook_files"))
 
 
-def workbook_messages(files: DataFrame) -> DataFrame:
-    """Encoded messages of the complete rows of every workbook; warns about absent columns."""
-    rows = read_workbooks(files)
-    for r in sheet.missing_columns(rows).where(F.size("missing") > 0).collect():
-        log.warning("workbooks with header %s lack %s; defaults used for %d rows", r["header"], r["missing"], r["rows"])
-    return sheet.encode_json(sheet.workbook_transactions(sheet.complete_workbook_rows(rows)))
+def publish_workbooks(files: DataFrame, topic: FolderTopic | KafkaTopic) -> None:
+    """Publish the complete rows of every workbook; warns about absent columns, counted in the same pass."""
+    absent = Observation()
+    rows = sheet.count_missing_columns(read_workbooks(files), absent)
+    topic.publish(sheet.encode_json(sheet.workbook_transactions(sheet.complete_workbook_rows(rows))))
+    for column, lacking in absent.get.items():
+        if lacking:
+            log.warning("no column %r for %d workbook rows; its default is used", column, lacking)
 
 
 def publish_workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the complete rows of every uploaded workbook; the messages parsed back."""
     files = read_table(spark, folder, "workbook_files")
     topic = FolderTopic(fresh_folder(spark, "topic"))
-    topic.publish(workbook_messages(files))
+    publish_workbooks(files, topic)
     return msg.decode(topic.read(spark), keep=())
 
 
@@ -113,7 +115,7 @@ def workbook_to_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Workbooks published to an empty topic, then landed by the stream."""
     files = read_table(spark, folder, "workbook_files")
     topic = FolderTopic(fresh_folder(spark, "topic"))
-    topic.publish(workbook_messages(files))
+    publish_workbooks(files, topic)
     return _land_stream(spark, topic.stream(spark))
 
 

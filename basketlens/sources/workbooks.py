@@ -11,7 +11,9 @@ columns, completeness, typing) is ordinary Spark expressions:
 
 ``kind`` is 's' (text), 'n' (number), 'd' (a number with a date style: a
 serial day count), or 'b' (boolean). Empty cells are absent from ``cells``.
-A single workbook cannot be split; files are the unit of parallelism.
+A header text that occurs again is numbered: 'Notes', 'Notes.1', 'Notes.2'.
+A single workbook cannot be split; files are the unit of parallelism. Its rows
+are read and handed on in portions, so a long sheet is never held as a whole.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ import re
 import sys
 import zipfile
 import xml.etree.ElementTree as ET
+from itertools import islice
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -38,6 +41,8 @@ _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 # Built-in number formats that display dates or times (ECMA-376 part 1, 18.8.30).
 _DATE_FORMAT_IDS = set(range(14, 23)) | set(range(27, 37)) | set(range(45, 48)) | set(range(50, 59))
+# Sheet rows handed on at once.
+_ROWS_AT_ONCE = 5_000
 # Serial day 25569 is 1970-01-01 in the 1900 date system.
 EPOCH_SERIAL = 25569.0
 
@@ -86,17 +91,23 @@ def _first_sheet_part(zf: zipfile.ZipFile) -> str:
 
 
 def sheet_rows(content: bytes):
-    """Yield (row number, [(column index, kind, text, number), ...]) of the first sheet."""
+    """Yield (row number, [(column index, kind, text, number), ...]) of the first sheet.
+
+    Rows and cells without a reference follow the one before them.
+    """
     zf = zipfile.ZipFile(io.BytesIO(content))
     shared = []
     if "xl/sharedStrings.xml" in zf.namelist():
         shared = [_text_of(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si")]
     dates = _date_styles(zf)
-    sheet = ET.fromstring(zf.read(_first_sheet_part(zf)))
-    for row in sheet.iter(f"{_MAIN}row"):
-        cells = []
-        for i, c in enumerate(row.iter(f"{_MAIN}c")):
-            col = _column_index(c.get("r")) if c.get("r") else i
+    number = 0
+    for _, row in ET.iterparse(zf.open(_first_sheet_part(zf))):
+        if row.tag != f"{_MAIN}row":
+            continue
+        number = int(row.get("r", number + 1))
+        cells, col = [], -1
+        for c in row.iter(f"{_MAIN}c"):
+            col = _column_index(c.get("r")) if c.get("r") else col + 1
             t = c.get("t", "n")
             v = c.find(f"{_MAIN}v")
             if t == "inlineStr":
@@ -110,23 +121,40 @@ def sheet_rows(content: bytes):
             elif v is not None and v.text not in (None, ""):
                 kind = "d" if int(c.get("s", "0")) in dates else "n"
                 cells.append((col, kind, v.text, float(v.text)))
-        yield int(row.get("r")), cells
+        row.clear()
+        yield number, cells
+
+
+def _column_names(header_cells) -> dict[int, str]:
+    """Header text by column index, with repeated texts numbered."""
+    names: dict[int, str] = {}
+    taken = set()
+    for col, _, text, _ in sorted(header_cells, key=lambda cell: cell[0]):
+        name, again = text, 0
+        while name in taken:
+            again += 1
+            name = f"{text}.{again}"
+        taken.add(name)
+        names[col] = name
+    return names
+
+
+def _keyed_row(path, number, header, names, cells) -> dict:
+    filled = {header[col]: {"kind": k, "text": t, "number": n} for col, k, t, n in cells if col in header and (t or "") != ""}
+    return {"path": path, "row": number, "header": names, "cells": filled}
 
 
 def _parse_files(batches):
     for pdf in batches:
-        out = []
         for path, content in zip(pdf["path"], pdf["content"]):
             rows = iter(sheet_rows(bytes(content)))
             first = next(rows, None)
             if first is None:
                 continue
-            header = {col: text for col, _, text, _ in first[1]}
-            names = [header[c] for c in sorted(header)]
-            for number, cells in rows:
-                got = {header[col]: {"kind": k, "text": t, "number": n} for col, k, t, n in cells if col in header and (t or "") != ""}
-                out.append({"path": path, "row": number, "header": names, "cells": got})
-        yield pd.DataFrame(out, columns=["path", "row", "header", "cells"])
+            header = _column_names(first[1])
+            names = list(header.values())
+            while portion := list(islice(rows, _ROWS_AT_ONCE)):
+                yield pd.DataFrame([_keyed_row(path, number, header, names, cells) for number, cells in portion])
 
 
 def read_workbooks(files: DataFrame, spread: bool = True) -> DataFrame:

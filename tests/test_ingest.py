@@ -3,6 +3,7 @@
 import io
 import json
 import math
+import re
 import zipfile
 
 import pyarrow.parquet as pq
@@ -13,6 +14,7 @@ from basketlens.operators import sheet
 from basketlens.plans import ingest_jobs
 from basketlens.schemas import TRANSACTION_FIELDS
 from basketlens.sources import messages as msg
+from basketlens.sources.topics import FolderTopic
 from basketlens.sources.workbooks import read_workbooks
 
 INT32 = (-(2**31), 2**31 - 1)
@@ -172,7 +174,7 @@ def make_workbook(header, rows, shared=False, first_sheet_target="worksheets/she
     return buf.getvalue()
 
 
-def test_workbooks_to_messages(spark):
+def test_workbooks_to_messages(spark, tmp_path, caplog):
     # Made-up uploads: 46023.5 is 2026-01-01 12:00:00.
     full = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "Customer ID", "Country"]
     a = make_workbook(full, [
@@ -188,9 +190,10 @@ def test_workbooks_to_messages(spark):
         ["410000005", "A", "B", 3, ("d", 46025), 4.5, 999, "Spain"],
     ])
     files = spark.createDataFrame([("a.xlsx", a), ("b.xlsx", b), ("c.xlsx", c)], "path string, content binary")
-    got = sorted(tuple(r) for r in msg.decode(
-        spark.createDataFrame(ingest_jobs.workbook_messages(files).collect(), "value binary").withColumn("topic", F.lit("t"))
-        .withColumn("partition", F.lit(0)).withColumn("offset", F.lit(0).cast("long")), keep=()).collect())
+    topic = FolderTopic(str(tmp_path / "topic"))
+    ingest_jobs.publish_workbooks(files, topic)
+    assert sorted(r.args for r in caplog.records if "no column" in r.msg) == [("Customer ID", 1), ("UnitPrice", 2)]
+    got = sorted(tuple(r) for r in msg.decode(topic.read(spark), keep=()).collect())
     assert got == sorted([
         ("410000001", "85123A", "RED MUG", 6, "2026-01-01 12:00:00", 2.55, "17850", "United Kingdom"),
         ("410000001", "22423", "CAKE STAND", 2, "2026-01-01 12:00:00", 12.75, "17850", "United Kingdom"),
@@ -201,6 +204,24 @@ def test_workbooks_to_messages(spark):
     assert rows.where("path = 'a.xlsx'").count() == 3
 
 
+def test_workbook_with_repeated_headers_and_no_references(spark):
+    # A made-up upload: two columns are called Notes, and neither rows nor cells say where they are.
+    content = make_workbook(["InvoiceNo", "Notes", "Notes"], [["1", "late", "paid"], ["2", "late", None]])
+    bare = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(bare, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, re.sub(rb' r="[A-Z]*[0-9]+"', b"", old.read(name)))
+    files = spark.createDataFrame([("a.xlsx", content), ("b.xlsx", bare.getvalue())], "path string, content binary")
+    rows = sorted((r.path, r.row, r.header, {k: v.text for k, v in r.cells.items()}) for r in read_workbooks(files).collect())
+    header = ["InvoiceNo", "Notes", "Notes.1"]
+    assert rows == [
+        (path, *row)
+        for path in ("a.xlsx", "b.xlsx")
+        for row in ((2, header, {"InvoiceNo": "1", "Notes": "late", "Notes.1": "paid"}), (3, header, {"InvoiceNo": "2", "Notes": "late"}))
+    ]
+    assert sheet.complete_workbook_rows(read_workbooks(files)).count() == 2
+
+
 def test_workbook_files_table(spark, sf001):
     published = ingest_jobs.publish_workbook_rows(spark, sf001)
     assert published.count() > 0
