@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,12 +64,10 @@ class FolderTopic:
 
     def _next_partition(self, spark: SparkSession) -> int:
         """One past the highest partition already in the folder (0 for a new topic)."""
-        try:
-            top = spark.read.schema(MESSAGE).parquet(self.folder).agg(F.max("partition")).collect()[0][0]
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return 0
-            raise
+        path = spark._jvm.org.apache.hadoop.fs.Path(self.folder)
+        if not path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path):
+            return 0
+        top = spark.read.schema(MESSAGE).parquet(self.folder).agg(F.max("partition")).collect()[0][0]
         return 0 if top is None else top + 1
 
     def publish(self, values: DataFrame) -> None:
