@@ -4,12 +4,17 @@ Lines that many different documents of one host share are boilerplate (menus,
 notices, templates). Each line is normalised and hashed, the distinct
 documents per host and line are counted, lines above the limit are removed,
 and a document with too little left is rejected. Copies and near copies count
-as one document: a document is known by its smallest five-word shingle hash,
-so a family of copies does not turn its own prose into boilerplate.
+as one document, so a family of copies does not turn its own prose into
+boilerplate. Near copies are the classes of ``near_duplicates``, where every
+link is verified; pages that merely share a template stay apart.
 
-Everything is built-in column functions. The only shuffles carry line hashes,
+Most texts have no shingle in common with another one where near copies would,
+so they surely count by themselves. That bounds each line's share from both
+sides. The classes are only worked out if the bounds leave a line undecided.
+
+Everything else is built-in column functions. The shuffles carry hashes,
 summed up before they move; texts stay in their partition. The statistics are
-worked out once, into a table in the shared folder, and read for both steps.
+worked out once, into a table in the shared folder, and read for all steps.
 
 Defined results: a null text is an empty text (no words, fails the base rule);
 a null host is a host of its own; repeated rows each get their own verdict; an
@@ -24,12 +29,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.frames import SPACES, sent_if_small, shingles_of, whole_text, words_of, written
+from basketlens.llm.jaccard_links import near_duplicates
 from basketlens.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
 GRAM = 5
 #: Low bits of a packed shingle that hold its word position (texts up to 16 million words).
 POSITION_BITS = 24
+#: Smallest shingle hashes kept per text. Texts that are 75 % alike have none in common with a chance of one in a million.
+MARKS = 10
 
 
 @dataclass(frozen=True)
@@ -40,7 +48,7 @@ class LineRules:
     distinct documents and in at least ``min_documents`` of them. A document
     needs ``min_words`` words, also after its boilerplate is gone, and at most
     ``max_repeated_percent`` of its words in repeated five-word windows.
-    ``sent_hosts`` bounds the table of hosts that is broadcast.
+    ``sent_hosts`` and ``sent_texts`` bound the tables that are broadcast.
     """
 
     max_share: float = 0.05
@@ -48,6 +56,7 @@ class LineRules:
     min_words: int = 10
     max_repeated_percent: int = 20
     sent_hosts: int = 20_000
+    sent_texts: int = 1_000_000
 
 
 def _repeated_words(words: Column, packed: Column) -> Column:
@@ -95,12 +104,14 @@ def text_signals(docs: DataFrame, text: str = "text", host: str = "source") -> D
     """Per document: the input ``row``, its ``host`` and the text statistics.
 
     Adds word counts, symbol counts, repeated lines and repeated words, the
-    hashed ``lines`` with their word counts, and ``identity``, the smallest
-    shingle hash, which copies and near copies share.
+    hashed ``lines`` with their word counts, ``identity``, the hash of the whole
+    text, and ``marks``, its smallest shingle hashes in lower case.
     """
     words = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), whole_text(text).alias("body")).withColumn("words", words_of(F.col("body")))
     hashed = words.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
     shingled = hashed.withColumn("shingles", shingles_of(F.col("hashes"), GRAM)).withColumn("all_lines", _lines(F.col("body")))
+    shingled = shingled.withColumn("folded", F.transform("words", lambda w: F.xxhash64(F.lower(w))))
+    marks = F.slice(F.sort_array(F.array_distinct(shingles_of(F.col("folded"), GRAM))), 1, MARKS)
     place = (1 << POSITION_BITS) - 1
     packed = F.sort_array(F.transform("shingles", lambda h, i: h.bitwiseAND(~place).bitwiseOR(i.cast("long"))))
     return shingled.withColumn("packed", packed).select(
@@ -111,37 +122,60 @@ def text_signals(docs: DataFrame, text: str = "text", host: str = "source") -> D
         (F.length("body") - F.length(F.translate("body", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("all_lines") - F.size(F.array_distinct("all_lines"))).cast("long").alias("n_dup_lines"),
         _repeated_words(F.col("words"), F.col("packed")).alias("n_repeat_words"),
-        F.coalesce(F.array_min("shingles"), F.xxhash64("body")).alias("identity"),
+        F.xxhash64("body").alias("identity"),
+        F.when(F.size("words") < GRAM, F.array(F.xxhash64("folded"))).otherwise(marks).alias("marks"),
         F.transform(
             "all_lines", lambda line: F.struct(F.xxhash64(_normalised(line)).alias("hash"), F.size(words_of(line)).alias("words"))
         ).alias("lines"),
     )
 
 
-def boilerplate_lines(signals: DataFrame, rules: LineRules) -> DataFrame:
+def _resembling(signals: DataFrame) -> DataFrame:
+    """``identity`` of the texts that share a mark with another text; only these can have near copies."""
+    marked = signals.select("identity", F.explode("marks").alias("mark"))
+    shared = marked.groupBy("mark").agg(F.min("identity").alias("least"), F.max("identity").alias("most")).filter("least < most")
+    return marked.join(shared.select("mark"), "mark", "left_semi").select("identity").distinct()
+
+
+def _shared_lines(signals: DataFrame, known: DataFrame, rules: LineRules) -> DataFrame:
+    """For each host and line, whether the line is ``surely`` and whether it is ``possibly`` boilerplate.
+
+    ``known`` names the ``document`` that a text (``identity``) counts as, and
+    whether that is ``settled`` (1) or it may yet turn out a copy (0). Texts
+    not named there count by themselves. The null line stands for every
+    document and so counts the host's distinct documents in the same pass.
+    """
+    lines = F.concat(F.array(F.lit(None).cast("long")), F.array_distinct("lines.hash"))
+    texts = signals.select("host", "identity", lines.alias("lines")).join(sent_if_small(known, rules.sent_texts), "identity", "left")
+    seen = texts.select("host", F.coalesce("document", "identity").alias("document"), F.coalesce("settled", F.lit(1)).alias("settled"), F.explode("lines").alias("line"))
+    holders = seen.groupBy("host", "line", "document").agg(F.max("settled").alias("settled"))
+    counts = holders.groupBy("host", "line").agg(F.sum("settled").alias("least"), F.count("*").alias("most")).filter(F.col("most") >= rules.min_documents)
+    documents = counts.filter(F.col("line").isNull()).select("host", F.col("least").alias("least_documents"), F.col("most").alias("most_documents"))
+    surely = (F.col("least") >= rules.min_documents) & (F.col("least") > rules.max_share * F.col("most_documents"))
+    possibly = F.col("most") > rules.max_share * F.col("least_documents")
+    return counts.filter(F.col("line").isNotNull()).join(documents, "host").select("host", "line", surely.alias("surely"), possibly.alias("possibly"))
+
+
+def boilerplate_lines(signals: DataFrame, rules: LineRules, text: str = "text") -> DataFrame:
     """For each host, the hashes of the lines that too many of its distinct documents share.
 
     A host has at most (lines per document) / ``max_share`` of them, whatever
-    its size, so one array holds them. The null line stands for every document
-    and so counts the host's distinct documents in the same pass.
+    its size, so one array holds them.
     """
-    every_document = F.array(F.lit(None).cast("long"))
-    seen = signals.select("host", "identity", F.explode(F.concat(every_document, F.array_distinct("lines.hash"))).alias("line"))
-    counts = seen.groupBy("host", "line").agg(F.count_distinct("identity").alias("holders")).filter(F.col("holders") >= rules.min_documents)
-    documents = counts.filter(F.col("line").isNull()).select("host", F.col("holders").alias("documents"))
-    return (
-        counts.filter(F.col("line").isNotNull())
-        .join(documents, "host")
-        .filter(F.col("holders") > rules.max_share * F.col("documents"))
-        .groupBy("host")
-        .agg(F.collect_set("line").alias("boilerplate"))
-    )
+    resembling = written(_resembling(signals), "resembling-texts")
+    lines = written(_shared_lines(signals, resembling.select("identity", F.col("identity").alias("document"), F.lit(0).alias("settled")), rules), "shared-lines")
+    if not lines.filter("possibly and not surely").isEmpty():
+        texts = signals.select("identity", F.col("row")[text].alias("text")).join(sent_if_small(resembling, rules.sent_texts), "identity", "left_semi")
+        classes = near_duplicates(written(texts.dropDuplicates(["identity"]), "distinct-texts"), "identity", "text")
+        known = written(classes.select(F.col("doc_id").alias("identity"), F.col("component_id").alias("document"), F.lit(1).alias("settled")), "near-copies")
+        lines = _shared_lines(signals, known, rules)
+    return lines.filter("surely").groupBy("host").agg(F.collect_set("line").alias("boilerplate"))
 
 
 def judge_documents(docs: DataFrame, rules: LineRules = LineRules(), text: str = "text", host: str = "source") -> DataFrame:
     """Every document with its statistics, ``base_failed``, ``own_words`` left without boilerplate, and ``kept``."""
     signals = written(text_signals(docs, text, host), "signals")
-    shared = written(boilerplate_lines(signals, rules), "boilerplate")
+    shared = written(boilerplate_lines(signals, rules, text), "boilerplate")
     judged = signals.join(sent_if_small(shared, rules.sent_hosts), "host", "left")
     removed = F.aggregate(
         F.filter("lines", lambda line: F.array_contains("boilerplate", line["hash"])), F.lit(0), lambda total, line: total + line["words"]

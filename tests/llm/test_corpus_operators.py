@@ -126,6 +126,18 @@ def test_shared_lines_do_not_carry_a_document(spark):
     assert [i for i, kept in got.items() if not kept] == [100]
 
 
+def test_pages_of_one_template_count_one_by_one(spark):
+    """Pages that are mostly template are distinct documents; edited copies of one text are a single one."""
+    template = prose(500, 30)
+    pages = [(i, f"{template}\n{prose(i, 9)}", "s") for i in range(60)]
+    others = [(100 + i, prose(1000 + i, 40), "s") for i in range(340)]
+    story = [prose(2000 + k, 30) for k in range(4)]
+    copies = [(600 + i, "\n".join([*story, f"copy {prose(3000 + i, 3)}"]), "s") for i in range(60)]
+    frame = spark.createDataFrame(pages + others + copies, "doc_id long, text string, source string")
+    got = {r.row.doc_id: r.kept for r in line_quality.judge_documents(frame).collect()}
+    assert {i for i, kept in got.items() if not kept} == {i for i, _, _ in pages}
+
+
 def test_personal_data_is_found_and_redacted(spark, empty):
     """Made-up addresses and numbers."""
     text = "ñ write to a.b@mail.example.org or +1 (456) 555-2186, card 4041 8949 7460 8795, host 10.0.0.255 not 10.0.0.256"
