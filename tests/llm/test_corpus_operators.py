@@ -155,6 +155,19 @@ def test_personal_data_is_found_and_redacted(spark, empty):
     assert pii_spans.redact(empty).count() == 0
 
 
+def test_unmarked_personal_data_is_learnt_from_marked(spark):
+    """Made-up addresses and numbers: spelt-out and national forms are found, other numbers stay."""
+    rng = random.Random(5)
+    number = lambda: f"({rng.randint(200, 989)}) 555-{rng.randint(1000, 9999)}"
+    rows = [(i, f"{prose(i, 12)} +1 {number()} {prose(-i, 9)} {prose(i, 1)}.{i}@mail.example.org {prose(i, 5)} {rng.randint(10**9, 10**10)} {prose(i, 4)} 20{i % 90 + 10}-01-{i % 20 + 10} x") for i in range(1, 900)]
+    hidden = {1000 + i: number() for i in range(100)}
+    rows += [(i, f"{prose(i, 12)} {n} {prose(-i, 9)} jo.{i} at mail dot example dot org {prose(i, 3)} 1234567890 or 2031-01-15 x") for i, n in hidden.items()]
+    cleaned = {r.doc_id: r.text for r in pii_spans.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, n in hidden.items():
+        assert n not in cleaned[i] and " dot " not in cleaned[i]
+        assert "<phone>" in cleaned[i] and "<email>" in cleaned[i] and "1234567890 or 2031-01-15" in cleaned[i]
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = ["https://WWW.Example.com/en/1?x=/no", "http://example.com/en/1", "http://a.net/es/2", "http://b.org", None, "no scheme"]
     rows = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
