@@ -216,7 +216,10 @@ def learn_lexicon(labelled: DataFrame, rules: LexiconRules, text: str, label: st
 
 
 def _without_repeats(found: dict[str, tuple[int, float]]) -> dict[str, float]:
-    """Drop beginnings that a longer entry replaces in nearly all documents, and entries that a kept beginning covers."""
+    """Drop beginnings that a longer entry replaces in nearly all documents, and beginnings that a kept shorter one covers.
+
+    Whole words stay beside a kept beginning: only they can be met misspelt.
+    """
     longest_first = sorted(found, key=lambda e: (-len(e.rstrip("*")), e.endswith("*")))
     support: dict[str, int] = {}
     for entry in longest_first:
@@ -226,7 +229,7 @@ def _without_repeats(found: dict[str, tuple[int, float]]) -> dict[str, float]:
                 support[stem] = max(support.get(stem, 0), found[entry][0])
     kept = [e for e in longest_first if not (e.endswith("*") and support.get(e, 0) >= 0.9 * found[e][0])]
     stems = {e for e in kept if e.endswith("*")}
-    covered = {e for e in kept for size in range(1, len(e)) if e[:size] + "*" in stems and e[:size] + "*" != e}
+    covered = {e for e in stems for size in range(1, len(e) - 1) if e[:size] + "*" in stems}
     return {e: found[e][1] for e in kept if e not in covered}
 
 

@@ -223,6 +223,16 @@ def test_fuzzy_lexicon_equals_edit_distance():
     assert lexicon.match("blighter") == (0.7, 0.0)
 
 
+def test_inflected_words_are_met_misspelt():
+    """Two forms share a beginning, which meets further forms; a misspelling needs the whole words. Invented insults."""
+    found = {"zounding": (50, 0.9), "zounded": (50, 0.9), "zound*": (100, 0.95), "zoundi*": (50, 0.9), "zou*": (100, 0.9)}
+    lexicon = toxicity.FuzzyLexicon(toxicity._without_repeats(found))
+    assert lexicon.match("zounds")[0] == 0.95
+    assert lexicon.match("zuonding") == (0.0, 0.0)
+    for word in ("znding", "zunding", "zoundng", "zonded"):
+        assert any(lexicon.match(word)) == (word != "znding")
+
+
 def test_toxicity_learns_and_spares_quotations(spark, empty):
     """Made-up abuse with an invented insult."""
     rows = [(i, f"{prose(i, 30)} {'zounderkite ' if i % 3 == 0 else ''}{prose(-i, 9)}", int(i % 3 == 0)) for i in range(1, 240)]
