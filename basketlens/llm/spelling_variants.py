@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -36,43 +36,50 @@ from basketlens.llm.frames import sent_if_small, written
 # Task code travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-#: Letters are counted in this many classes, by their code point; equal letters always share one.
-CLASSES = 32
 #: Words that a cell should hold, and the sample that the cells are fitted on.
-CELL_WORDS = 5_000
+CELL_WORDS = 10_000
 SAMPLE_WORDS = 200_000
 #: Words in a leaf of a cell's own tree.
-LEAF_WORDS = 16
+LEAF_WORDS = 32
+#: Pairs of words that are compared letter by letter at once.
+PAIRS = 200_000
 #: Variants that are broadcast while roots are looked up; more are joined by a shuffle.
 SENT_VARIANTS = 1_000_000
 
 PLACED = "length int, cell int, word string, n long, home boolean"
 NEAR = "word string, n_near long, near_n long, near string"
+EVERYTHING = np.uint64(2**64 - 1)
 
 
 def letter_counts(words: list[str]) -> np.ndarray:
-    """One row of class counts per word."""
+    """The letter counts of each word, up to two, as the ones of a 64-bit number.
+
+    Letters fall into 32 classes by their code point. Bit c stands for one
+    letter of class c, bit 32 + c for a second one, so the L1 distance of two
+    words is the number of bits that differ.
+    """
     letters = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
     rows = np.repeat(np.arange(len(words)), [len(w) for w in words])
-    counts = np.bincount(rows * CLASSES + (letters & (CLASSES - 1)), minlength=len(words) * CLASSES)
-    return np.minimum(counts, 32_000).astype(np.int16).reshape(len(words), CLASSES)
+    counts = np.bincount(rows * 32 + (letters & 31), minlength=len(words) * 32).reshape(-1, 32)
+    return np.packbits(np.hstack([counts > 0, counts > 1]), axis=1, bitorder="little").view(np.uint64).ravel()
 
 
 @dataclass
 class Box:
-    """A node: the counts its words can have, and either two halves or, for a leaf, its number or rows."""
+    """A node: the counts that all and that any of its words have, and two halves or, for a leaf, its number and rows."""
 
-    low: np.ndarray
-    high: np.ndarray
+    low: np.uint64 = np.uint64(0)
+    high: np.uint64 = EVERYTHING
     halves: tuple[Box, Box] | None = None
-    leaf: int = -1
-    rows: np.ndarray = field(default_factory=lambda: np.empty(0, np.int64))
+    leaf: int = 0
+    rows: np.ndarray | None = None
+
+    def distance(self, points: np.ndarray) -> np.ndarray:
+        return np.bitwise_count(self.low & ~points) + np.bitwise_count(points & ~self.high)
 
     def reached(self, points: np.ndarray, limit: np.ndarray, rows: np.ndarray) -> Iterator[tuple[Box, np.ndarray]]:
         """The leaves whose box lies within ``limit`` of some points, each with the rows of these points."""
-        near = points[rows]
-        gap = np.maximum(self.low - near, 0).sum(axis=1) + np.maximum(near - self.high, 0).sum(axis=1)
-        rows = rows[gap <= limit[rows]]
+        rows = rows[self.distance(points[rows]) <= limit[rows]]
         if len(rows) and self.halves:
             for half in self.halves:
                 yield from half.reached(points, limit, rows)
@@ -80,30 +87,31 @@ class Box:
             yield self, rows
 
 
-def grow(points: np.ndarray, rows: np.ndarray, size: float, low: np.ndarray | None = None, high: np.ndarray | None = None) -> Box:
-    """Halve the points at the median of their widest class until at most ``size`` are left.
+def grow(points: np.ndarray, rows: np.ndarray, size: float, space: Box | None = None) -> Box:
+    """Halve the points at the count that parts them most evenly until at most ``size`` are left.
 
-    With ``low`` and ``high`` the boxes fill that whole space, so that they also
-    take in points not seen here; otherwise they fit the points tightly.
+    Within a ``space`` the boxes fill it, so that they also take in points not
+    seen here; otherwise they fit the points tightly.
     """
     mine = points[rows]
-    least, most = mine.min(axis=0), mine.max(axis=0)
-    box = Box(least, most, rows=rows) if low is None else Box(low, high, rows=rows)
-    widest = int(np.argmax(most - least))
-    if len(rows) <= size or most[widest] == least[widest]:
+    box = space or Box(np.bitwise_and.reduce(mine), np.bitwise_or.reduce(mine))
+    box.rows = rows
+    if len(rows) <= size:
+        return box
+    ones = np.unpackbits(mine.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    middle = int(np.argmin(np.abs(2 * ones - len(rows))))
+    if ones[middle] in (0, len(rows)):
         return box
-    values = mine[:, widest]
-    border = min(int(np.median(values)), int(most[widest]) - 1)
-    inner, outer = (None, None) if low is None else (high.copy(), low.copy())
-    if low is not None:
-        inner[widest], outer[widest] = border, border + 1
-    box.halves = grow(points, rows[values <= border], size, low, inner), grow(points, rows[values > border], size, outer, high)
+    bit = np.uint64(1 << middle)
+    has = (mine & bit) != 0
+    below, above = (Box(space.low, space.high & ~bit), Box(space.low | bit, space.high)) if space else (None, None)
+    box.halves = grow(points, rows[~has], size, below), grow(points, rows[has], size, above)
     return box
 
 
 def _numbered(box: Box, first: int = 0) -> int:
     """Number the leaves from ``first`` and forget their sample rows; returns the next free number."""
-    box.rows = np.empty(0, np.int64)
+    box.rows = None
     if box.halves:
         return _numbered(box.halves[1], _numbered(box.halves[0], first))
     box.leaf = first
@@ -112,69 +120,79 @@ def _numbered(box: Box, first: int = 0) -> int:
 
 def fit_cells(words: DataFrame) -> dict[int, Box]:
     """For each word length, the upper part of its tree. Lengths outside the sample get none and fill one cell each."""
-    total = words.count()
-    share = min(1.0, SAMPLE_WORDS / max(total, 1))
-    top = F.lit(int(share * 2**63) - 1)
-    sample = [r.word for r in words.filter(F.xxhash64("word").bitwiseAND(F.lit(2**63 - 1)) <= top).select("word").limit(2 * SAMPLE_WORDS).collect()]
+    share = min(1.0, SAMPLE_WORDS / max(words.count(), 1))
+    drawn = F.xxhash64("word").bitwiseAND(F.lit(2**63 - 1)) <= F.lit(int(share * 2**63) - 1)
+    sample = [r.word for r in words.filter(drawn).select("word").limit(2 * SAMPLE_WORDS).collect()]
     trees = {}
-    by_length = pd.Series(sample, dtype=object).groupby([len(w) for w in sample])
-    for length, group in by_length:
+    for length, group in pd.Series(sample, dtype=object).groupby([len(w) for w in sample]):
         points = letter_counts(group.tolist())
-        space = np.zeros(CLASSES, np.int16), np.full(CLASSES, np.iinfo(np.int16).max, np.int16)
-        trees[int(length)] = grow(points, np.arange(len(points)), max(1.0, CELL_WORDS * share), *space)
+        trees[int(length)] = grow(points, np.arange(len(points)), max(1.0, CELL_WORDS * share), Box())
         _numbered(trees[int(length)])
     return trees
 
 
 def _placed(trees: dict[int, Box]):
     """Deal words out: each to its own cell, and to all cells that can hold a near word."""
-    everywhere = Box(np.zeros(CLASSES, np.int16), np.full(CLASSES, np.iinfo(np.int16).max, np.int16), leaf=0)
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            if not len(batch):
-                continue
-            words = batch["word"].tolist()
-            points, lengths = letter_counts(words), np.array([len(w) for w in words])
-            found = []
-            for own in np.unique(lengths):
-                rows = np.flatnonzero(lengths == own)
+            words, spelt, n = batch["word"].tolist(), batch["word"].to_numpy(object), batch["n"].to_numpy()
+            points, lengths = letter_counts(words), np.array([len(w) for w in words], np.int64)
+            for own in np.unique(lengths).tolist():
                 for length in range(max(own - 1, 1), own + 2):
-                    tree = trees.get(int(length), everywhere)
-                    limit = np.full(len(points), 2 - abs(int(own) - length), np.int16)
-                    for box, near in tree.reached(points, limit, rows):
-                        inside = (points[near] >= box.low).all(axis=1) & (points[near] <= box.high).all(axis=1)
-                        found.append(pd.DataFrame({"length": length, "cell": box.leaf, "row": near, "home": inside & (length == own)}))
-            out = pd.concat(found)
-            yield out.assign(word=batch["word"].to_numpy()[out["row"]], n=batch["n"].to_numpy()[out["row"]])[["length", "cell", "word", "n", "home"]]
+                    limit = np.full(len(points), 2 - abs(own - length))
+                    for box, near in trees.get(length, Box()).reached(points, limit, np.flatnonzero(lengths == own)):
+                        home = (box.distance(points[near]) == 0) & (length == own)
+                        yield pd.DataFrame({"length": length, "cell": box.leaf, "word": spelt[near], "n": n[near], "home": home})
 
     return place
 
 
-def one_edit_apart(a: str, b: str) -> bool:
-    """Whether exactly one inserted, deleted or replaced letter turns ``a`` into ``b``."""
-    if len(a) > len(b):
-        a, b = b, a
-    same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
-    return a != b and a[same + (len(a) == len(b)) :] == b[same + 1 :]
+def one_edit_apart(words: list[str], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For pairs of rows, whether exactly one inserted, deleted or replaced letter turns one word into the other.
+
+    The letters that agree from the front and those that agree from the back
+    must leave out just that one letter.
+    """
+    sizes = np.array([len(w) for w in words])
+    width = int(sizes.max()) + 1
+
+    def agreeing(spelt: list[str], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        letters = np.array(spelt, f"U{width}").view(np.uint32).reshape(-1, width)
+        same = letters[a] == letters[b]
+        return np.where(same.all(axis=1), width, same.argmin(axis=1))
+
+    ends = agreeing(words, left, right) + agreeing([w[::-1] for w in words], left, right)
+    short, long = np.minimum(sizes[left], sizes[right]), np.maximum(sizes[left], sizes[right])
+    return np.where(short == long, ends == short - 1, (ends >= short) & (long == short + 1))
 
 
 def _search_cell(rows: pd.DataFrame) -> pd.DataFrame:
     """Near words of every row's word among the words at home in this cell."""
-    words, counts, home = rows["word"].tolist(), rows["n"].tolist(), np.flatnonzero(rows["home"])
-    points = letter_counts(words)
-    found: dict[int, tuple[int, int, str]] = {}
-    if len(home):
-        length = int(rows["length"].iloc[0])
-        limit = np.array([2 - abs(len(w) - length) for w in words], np.int16)
-        for box, near in grow(points, home, LEAF_WORDS).reached(points, limit, np.arange(len(words))):
-            apart = np.abs(points[near][:, None, :] - points[box.rows][None, :, :]).sum(axis=2)
-            for i, j in zip(*np.nonzero(apart <= limit[near][:, None])):
-                word, other = int(near[i]), int(box.rows[j])
-                if one_edit_apart(words[word], words[other]):
-                    number, least, best = found.get(word, (0, 0, ""))
-                    found[word] = (number + 1, *min((least, best), (-counts[other], words[other])))
-    return pd.DataFrame([(words[w], k, -least, best) for w, (k, least, best) in found.items()], columns=["word", "n_near", "near_n", "near"])
+    none = pd.DataFrame([], columns=["word", "n_near", "near_n", "near"], dtype=object)
+    words, home = rows["word"].tolist(), np.flatnonzero(rows["home"])
+    if not len(home):
+        return none
+    points, length = letter_counts(words), int(rows["length"].iloc[0])
+    limit = np.array([2 - abs(len(w) - length) for w in words])
+    found = []
+    for box, near in grow(points, home, LEAF_WORDS).reached(points, limit, np.arange(len(words))):
+        apart = np.bitwise_count(points[near][:, None] ^ points[box.rows][None, :])
+        i, j = np.nonzero(apart <= limit[near][:, None])
+        found.append((near[i], box.rows[j]))
+    searching, other = (np.concatenate(x) for x in zip(*found))
+    pairs = [slice(i, i + PAIRS) for i in range(0, len(searching), PAIRS)]
+    edited = np.concatenate([one_edit_apart(words, searching[p], other[p]) for p in pairs])
+    searching, other = searching[edited], other[edited]
+    if not len(searching):
+        return none
+    frequency, place = rows["n"].to_numpy(), np.empty(len(words), np.int64)
+    place[sorted(range(len(words)), key=words.__getitem__)] = np.arange(len(words))
+    order = np.lexsort((place[other], -frequency[other], searching))
+    word, first, number = np.unique(searching[order], return_index=True, return_counts=True)
+    best = other[order][first]
+    spelt = rows["word"].to_numpy(object)
+    return pd.DataFrame({"word": spelt[word], "n_near": number, "near_n": frequency[best], "near": spelt[best]})
 
 
 def near_words(words: DataFrame) -> DataFrame:
