@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens.functions.rounding import round_money
+from basketlens.functions.strict_json import parse_object
 from basketlens.operators.scoring import validate_requests
 from basketlens.operators.sheet import normalize_transactions
 from basketlens.operators.training import train_progressive
@@ -58,3 +59,25 @@ def test_training_on_few_rows(spark, rows):
 def test_models_without_scores_are_not_best(spark):
     registry = spark.createDataFrame([("model_1", 5, None, None)], "model string, data_size long, silhouette_score double, training_time timestamp")
     assert [r.is_best for r in models_info_of(registry).collect()] == [False]
+
+
+def test_text_that_breaks_out_of_its_place_is_no_object(spark):
+    # Bodies made up for the test: each is more or less than one JSON object.
+    one = '{"quantity":1,"price":2}'
+    bodies = [
+        f'{one}],"end":1,"v":[{{"quantity":3,"price":4}}',
+        f'{one}],"end":1}}',
+        f'{one},"v":[{one}],"end":1}}',
+        f'{one},"v":{one}',
+        f"{one},{one}",
+        f"{one} {one}",
+        f"[{one}]",
+        f"{one}]",
+        "",
+        one,
+        f" {one}\n",
+    ]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "id int, body string")
+    got = rows.select("id", parse_object(F.col("body"), "quantity double, price double").alias("x")).orderBy("id").collect()
+    assert [r.x is not None for r in got] == [False] * 9 + [True] * 2
+    assert tuple(got[-1].x) == (1.0, 2.0)
