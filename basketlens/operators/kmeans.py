@@ -5,10 +5,10 @@ outlier fences), so each point set is first collapsed to distinct values with
 a weight; Lloyd's algorithm and its cost are the same on weighted distinct
 points as on the raw rows.
 
-All restarts of all point sets run together: the distinct points are
-replicated once per restart (``restart`` column) and every step is one
-aggregation grouped by (set, restart[, cluster]), so ten restarts of three
-slices cost the same number of Spark jobs as one run.
+All restarts of all point sets run together: every step is one aggregation
+grouped by (set, restart[, cluster]), so ten restarts of three slices cost the
+same number of Spark jobs as one run. The distinct points are cached once. Each
+step repeats them, as it reads them, for the runs that are still moving.
 
 * Seeding is greedy k-means++ (Arthur & Vassilvitskii 2007, with the local
   trials of scikit-learn): each next centre is drawn with probability
@@ -20,6 +20,10 @@ slices cost the same number of Spark jobs as one run.
 * The restart with the lowest cost wins; centres are then relabelled so that
   0 is the highest-price centre and 2 the higher-quantity one of the rest.
 
+Points that hardly repeat are first summarised (``fit_summarised``): restarts
+run on the weighted means of small cells, and only the best run goes on over
+the points themselves.
+
 Only centres and per-cluster sums (sets x restarts x k numbers) reach the
 driver.
 """
@@ -38,6 +42,12 @@ log = logging.getLogger(__name__)
 
 QS, PS, W = "quantity_scaled", "price_scaled", "weight"
 _INF = float("inf")
+#: Squared distance that a centre may still move by when its run stops.
+STILL = 1e-12
+#: Repeated points that one task handles in a step.
+TASK_ROWS = 250_000
+#: Cells per standard deviation of the summaries.
+CELLS = 64
 
 
 @dataclass(frozen=True)
@@ -96,6 +106,15 @@ def canonical_ids(centers: list) -> tuple:
 # row looks its centres up once and the distances read plain columns.
 
 
+def _repeated(points: DataFrame, runs, restarts: int) -> DataFrame:
+    """Each point once for every one of ``runs`` (job, restart) of its set."""
+    table = [[] for _ in range(max(j for j, _ in runs) + 1)]
+    for j, r in sorted(runs):
+        table[j].append(r)
+    of_job = F.get(F.from_json(F.lit(json.dumps(table)), "array<array<int>>"), F.col("job"))
+    return points.withColumn("restart", F.explode(of_job)).withColumn("run", F.col("job") * F.lit(restarts) + F.col("restart"))
+
+
 def _with_distances(reps: DataFrame, centres: dict, restarts: int, kmax: int) -> DataFrame:
     """Add _d0.._d{kmax-1}: squared distance to each centre slot of the row's run (+inf if absent)."""
     runs = max(j * restarts + r for j, r in centres) + 1
@@ -132,22 +151,21 @@ def _local_trials(k: int) -> int:
     return 2 + int(math.log(k)) if k > 1 else 1
 
 
-def _seed_centres(reps: DataFrame, ks: dict, restarts: int, seed: int) -> dict:
+def _seed_centres(points: DataFrame, ks: dict, restarts: int, seed: int) -> dict:
     """Greedy k-means++ seeding of every (job, restart), all runs at once."""
     kmax = max(ks.values())
     trials = _local_trials(kmax)
     centres = {(j, r): [] for j in ks for r in range(restarts)}
     # First centre: one point per run drawn with probability proportional to its weight.
-    keyed = reps.withColumn("_key", F.log(_uniform(seed)) / F.col(W))
+    keyed = _repeated(points, centres, restarts).withColumn("_key", F.log(_uniform(seed)) / F.col(W))
     for row in keyed.groupBy("job", "restart").agg(F.max_by(F.struct(QS, PS), F.col("_key")).alias("c")).collect():
         centres[(row["job"], row["restart"])].append((row["c"][QS], row["c"][PS]))
     for step in range(1, kmax):
         active = {run for run in centres if ks[run[0]] > step}
         if not active:
             break
-        runs = reps.where(F.col("job").isin(sorted({j for j, _ in active})))
         _, d2 = _nearest_slot(step)
-        near = _with_distances(runs, centres, restarts, step).withColumn("_d2", d2).drop("_cent")
+        near = _with_distances(_repeated(points, active, restarts), centres, restarts, step).withColumn("_d2", d2).drop("_cent")
         keyed = near.withColumns(
             {f"_k{t}": F.try_divide(F.log(_uniform(seed + 1000 * step + t)), F.col(W) * F.col("_d2")) for t in range(trials)}
         )
@@ -177,7 +195,7 @@ def _seed_centres(reps: DataFrame, ks: dict, restarts: int, seed: int) -> dict:
     return centres
 
 
-def _lloyd(reps: DataFrame, centres: dict, restarts: int, max_iter: int, tol: float) -> tuple[dict, dict]:
+def _lloyd(points: DataFrame, centres: dict, restarts: int, max_iter: int, tol: float) -> tuple[dict, dict]:
     kmax = max(len(cs) for cs in centres.values())
     slot, d2 = _nearest_slot(kmax)
     active = set(centres)
@@ -186,7 +204,7 @@ def _lloyd(reps: DataFrame, centres: dict, restarts: int, max_iter: int, tol: fl
         if not active:
             break
         stats = (
-            _with_distances(reps, centres, restarts, kmax)
+            _with_distances(_repeated(points, active, restarts), centres, restarts, kmax)
             .withColumn("_c", slot)
             .groupBy("job", "restart", "_c")
             .agg(F.sum(W).alias("n"), F.sum(F.col(W) * F.col(QS)).alias("sq"), F.sum(F.col(W) * F.col(PS)).alias("sp"))
@@ -208,7 +226,7 @@ def _lloyd(reps: DataFrame, centres: dict, restarts: int, max_iter: int, tol: fl
         iterations += 1
     costs = {
         (r["job"], r["restart"]): r["cost"]
-        for r in _with_distances(reps, centres, restarts, kmax)
+        for r in _with_distances(_repeated(points, centres, restarts), centres, restarts, kmax)
         .groupBy("job", "restart")
         .agg(F.sum(F.col(W) * d2).alias("cost"))
         .collect()
@@ -217,7 +235,7 @@ def _lloyd(reps: DataFrame, centres: dict, restarts: int, max_iter: int, tol: fl
     return centres, costs
 
 
-def fit_many(jobs: dict, seed: int = 42, restarts: int = 10, max_iter: int = 300, tol: float = 0.0) -> dict:
+def fit_many(jobs: dict, seed: int = 42, restarts: int = 10, max_iter: int = 300, tol: float = STILL) -> dict:
     """Best of ``restarts`` k-means runs for each point set; all runs share every Spark job.
 
     ``jobs`` maps a key to (points, k) where points have quantity_scaled and
@@ -229,19 +247,14 @@ def fit_many(jobs: dict, seed: int = 42, restarts: int = 10, max_iter: int = 300
     for j, key in enumerate(keys):
         one = weighted_points(jobs[key][0]).withColumn("job", F.lit(j))
         stacked = one if stacked is None else stacked.unionByName(one)
-    spark = stacked.sparkSession
-    reps = (
-        stacked.withColumn("restart", F.explode(F.sequence(F.lit(0), F.lit(restarts - 1))))
-        .withColumn("run", F.col("job") * F.lit(restarts) + F.col("restart"))
-        .coalesce(spark.sparkContext.defaultParallelism)
-        .cache()
-    )
+    cached = stacked.cache()
     try:
+        points = cached.coalesce(1 + cached.count() * restarts // TASK_ROWS)
         ks = {j: int(jobs[key][1]) for j, key in enumerate(keys)}
-        centres = _seed_centres(reps, ks, restarts, seed)
-        centres, costs = _lloyd(reps, centres, restarts, max_iter, tol)
+        centres = _seed_centres(points, ks, restarts, seed)
+        centres, costs = _lloyd(points, centres, restarts, max_iter, tol)
     finally:
-        reps.unpersist()
+        cached.unpersist()
     out = {}
     for j, key in enumerate(keys):
         runs = [(costs.get((j, r), _INF), r) for r in range(restarts)]
@@ -255,6 +268,25 @@ def fit(points: DataFrame, k: int = 3, seed: int = 42, restarts: int = 10, max_i
     return fit_many({"": (points, k)}, seed, restarts, max_iter)[""]
 
 
+def fit_summarised(points: DataFrame, k: int = 3, seed: int = 42, restarts: int = 10, max_iter: int = 300) -> Clustering:
+    """k-means for points that hardly repeat.
+
+    Standardised points inside the outlier fences lie within a few deviations,
+    so they fill a bounded number of cells, however many there are. All restarts
+    run on the cells' weighted means. The best one then iterates over the points
+    until no centre moves.
+    """
+    cell = [F.floor(F.col(c) * CELLS) for c in (QS, PS)]
+    summaries = points.groupBy(*cell).agg(F.avg(QS).alias(QS), F.avg(PS).alias(PS), F.count(F.lit(1)).cast("double").alias(W)).select(QS, PS, W)
+    start = [center for _, center in fit(summaries, k, seed, restarts, max_iter).centers]
+    cached = points.select(QS, PS, F.lit(1.0).alias(W), F.lit(0).alias("job")).cache()
+    try:
+        centres, costs = _lloyd(cached, {(0, 0): start}, 1, max_iter, STILL)
+    finally:
+        cached.unpersist()
+    return Clustering(canonical_ids(centres[0, 0]), costs[0, 0])
+
+
 def fit_report(points: DataFrame, clustering: Clustering) -> DataFrame:
     """One row per cluster: centre, members (rows whose nearest centre it is) and the total cost."""
     centers = clustering.centers

@@ -19,10 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens import schemas
 from basketlens.operators import features, kmeans, slicing
 from basketlens.operators.silhouette import silhouettes
-from basketlens.sources.model_store import ClusterModel, ModelStore, Scaler, save_store, store_tables
+from basketlens.sources.model_store import ClusterModel, ModelStore, Scaler, read_store_tables, save_store, store_tables
 
 ORDER_COLS = [f"_o{i}" for i in range(len(slicing.LANDING_ORDER))]
 
@@ -138,4 +137,4 @@ def train_progressive(
 
 
 def registry_of(spark, store_folder: str) -> DataFrame:
-    return spark.read.schema(schemas.REGISTRY).parquet(f"{store_folder.rstrip('/')}/registry")
+    return read_store_tables(spark, store_folder)[2]

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens import schemas
-from basketlens.operators import features, kmeans, scoring, slicing, training
+from basketlens.operators import customers, features, kmeans, scoring, slicing, training
 from basketlens.operators.silhouette import SAMPLE_ROWS, SilhouetteResult, silhouettes
 from basketlens.plans.scoring_reports import KEYS, stored_model, validated_requests
-from basketlens.session import fresh_folder
+from basketlens.session import fresh_folder, stored
 from basketlens.sources.model_store import load_store, model_number, read_store_tables, save_store
 from basketlens.tables import read_table
 
@@ -58,12 +58,16 @@ def scaler_fit(spark: SparkSession, folder: str) -> DataFrame:
     return features.scaler_stats(features.iqr_filter(points, fences))
 
 
-def prepare_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Standardised kept rows; the fitted scaler is stored in a fresh model folder for scoring."""
+def prepare_features(spark: SparkSession, folder: str, store_folder: str | None = None) -> DataFrame:
+    """Standardised kept rows; the fitted scaler is stored for scoring, as a model store without models.
+
+    ``store_folder`` names the store; by default a new one is made.
+    """
     points, fences = _fenced(spark, folder)
     kept = features.iqr_filter(points, fences)
     stats = features.scaler_stats(kept)
-    stats.coalesce(1).write.parquet(f"{fresh_folder(spark, 'model-store')}/scaler")
+    no_models = [spark.createDataFrame([], schema) for schema in (schemas.CENTERS, schemas.REGISTRY)]
+    save_store(stats, *no_models, store_folder or fresh_folder(spark, "model-store"))
     return features.standardize(kept, features.scaler_of(stats))
 
 
@@ -88,7 +92,7 @@ def _prepared_scaled(spark, folder):
 
 
 def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
-    points = _prepared_scaled(spark, folder).cache()
+    points = stored(_prepared_scaled(spark, folder), "training-points")
     rows = points.count()
     fitted = kmeans.fit(points, k=min(3, rows), seed=42, restarts=10, max_iter=300)
     return kmeans.fit_report(points, fitted)
@@ -161,14 +165,18 @@ def model_save(spark: SparkSession, folder: str) -> DataFrame:
     load_store(scaler, centers, registry)  # fails on an incomplete store
     store_folder = fresh_folder(spark, "model-store")
     save_store(scaler, centers, registry, store_folder)
-    saved_registry = spark.read.schema(schemas.REGISTRY).parquet(f"{store_folder}/registry")
-    saved_centers = spark.read.schema(schemas.CENTERS).parquet(f"{store_folder}/centers")
+    _, saved_centers, saved_registry = read_store_tables(spark, store_folder)
     counts = saved_centers.groupBy("model").agg(F.count(F.lit(1)).cast("int").alias("clusters"))
     return saved_registry.join(counts, "model", "left").select(
         "model", "data_size", "silhouette_score", "training_time", F.coalesce("clusters", F.lit(0)).alias("clusters")
     )
 
 
+def segment_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer with its cluster, found over what customers bought; the fitted model is stored."""
+    return customers.segment_customers(_landed(spark, folder), fresh_folder(spark, "customer-model"))
+
+
 def retrain_and_rescore(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain the three models on the landed history, then score every request with the new best model."""
     store_folder = fresh_folder(spark, "model-store")

@@ -95,6 +95,21 @@ REGISTRY = T.StructType(
     ]
 )
 
+# A model released for scoring, with its own standardiser and its centres in the order of their ids.
+MODEL_RELEASE = T.StructType(
+    [
+        T.StructField("release", T.LongType()),
+        T.StructField("released_at", T.TimestampType()),
+        T.StructField("model", T.StringType()),
+        T.StructField("silhouette_score", T.DoubleType()),
+        T.StructField("quantity_mean", T.DoubleType()),
+        T.StructField("quantity_scale", T.DoubleType()),
+        T.StructField("price_mean", T.DoubleType()),
+        T.StructField("price_scale", T.DoubleType()),
+        T.StructField("centers", T.ArrayType(T.ArrayType(T.DoubleType()))),
+    ]
+)
+
 # Output structs of the lifetime-value scoring.
 LIFETIME_VALUE_PREDICTION = T.StructType(
     [

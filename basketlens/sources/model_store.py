@@ -15,7 +15,6 @@ shuffle.
 from __future__ import annotations
 
 import re
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
@@ -23,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens import schemas
+from basketlens.sources.commits import commit, current
 
 SCALER_TABLE, CENTERS_TABLE, REGISTRY_TABLE = "scaler", "centers", "registry"
 
@@ -139,28 +139,27 @@ def load_store(scaler: DataFrame, centers: DataFrame, registry: DataFrame) -> Mo
 
 
 def read_store_tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The three tables of a saved store; fails if any is missing."""
+    """The three tables of the current store, all from one save; fails if none was completed or a table is missing."""
+    data = current(spark, folder.rstrip("/"))
+    if data is None:
+        raise ModelStoreError(f"no model store at {folder}")
     out = []
     for name, schema in ((SCALER_TABLE, schemas.SCALER), (CENTERS_TABLE, schemas.CENTERS), (REGISTRY_TABLE, schemas.REGISTRY)):
-        path = f"{folder.rstrip('/')}/{name}"
         try:
-            df = spark.read.parquet(path)
+            df = spark.read.parquet(f"{data}/{name}")
         except AnalysisException as exc:
-            raise ModelStoreError(f"model table {name!r} is missing at {path}") from exc
+            raise ModelStoreError(f"model table {name!r} is missing at {data}") from exc
         out.append(df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]))
     return tuple(out)
 
 
 def save_store(scaler: DataFrame, centers: DataFrame, registry: DataFrame, folder: str) -> None:
-    """Write the three tables, each replacing the table saved there before (three concurrent jobs)."""
-    tables = ((SCALER_TABLE, scaler), (CENTERS_TABLE, centers), (REGISTRY_TABLE, registry))
+    """Replace the store by these three tables in one step.
 
-    def write(item):
-        name, df = item
-        df.coalesce(1).write.mode("overwrite").parquet(f"{folder.rstrip('/')}/{name}")
-
-    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
-        list(pool.map(write, tables))
+    Readers see the old store until all three are written, also if a save fails halfway.
+    """
+    tables = {SCALER_TABLE: scaler, CENTERS_TABLE: centers, REGISTRY_TABLE: registry}
+    commit({name: df.coalesce(1) for name, df in tables.items()}, folder.rstrip("/"))
 
 
 def store_tables(spark: SparkSession, store: ModelStore) -> tuple[DataFrame, DataFrame, DataFrame]:
