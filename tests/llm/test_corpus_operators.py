@@ -111,18 +111,42 @@ def test_packed_sequences_hold_every_text_once(docs, texts, empty):
 
 
 def test_quality_rules(docs, empty):
-    got = {r.row.doc_id: r for r in line_quality.judge_documents(docs).collect()}
+    got = {r.doc: r for r in line_quality.judge_documents(docs).collect()}
     assert got[1].kept and got[3].kept and not got[8].kept and not got[6].kept
     assert got[10].base_failed and got[10].n_repeat_words == 600
     assert line_quality.keep_good_documents(docs).columns == docs.columns
     assert line_quality.judge_documents(empty).count() == 0
 
 
+def test_text_statistics_equal_brute_force(spark, docs, texts):
+    mixed = [(50 + i, f"{prose(60, 9)} #{i}\n\x0b\n{prose(60 + i % 3, 9)}\n\n{prose(60, 9)} <|%>\n{prose(60, 9)} <|%>\ttail") for i in range(6)]
+    rows = spark.createDataFrame([(i, t, "s") for i, t in texts + mixed], "doc_id long, text string, source string")
+    got = {r.doc: r for r in line_quality.judge_documents(rows).collect()}
+    for i, t in texts + mixed:
+        words = re.findall(r"[^\x20\x09-\x0D]+", t or "")
+        lines = [line for line in (t or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        windows = [tuple(words[k : k + 5]) for k in range(len(words) - 4)]
+        times = {w: windows.count(w) for w in set(windows)} if len(windows) < 2000 else dict.fromkeys(windows, 1)
+        covered = {k + j for k, w in enumerate(windows) if times[w] > 1 for j in range(5)}
+        assert (got[i].n_words, got[i].word_chars) == (len(words), sum(map(len, words)))
+        assert (got[i].n_symbols, got[i].n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", t or "")), len(lines) - len(set(lines)))
+        assert got[i].n_repeat_words == len(covered)
+        assert got[i].base_failed == (len(words) < 10 or 100 * len(covered) > 20 * len(words))
+
+
+def test_kept_documents_stay_whole_and_repeated(spark):
+    """Repeated rows each stay; rejected texts go wherever they stand in the host, other hosts and nulls apart."""
+    good, bad = prose(8, 40), "too short"
+    rows = [(1, good, "a"), (1, good, "a"), (2, bad, "a"), (3, bad, None), (4, good, None), (5, None, "a")]
+    kept = line_quality.keep_good_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert sorted(tuple(r)[0] for r in kept.collect()) == [1, 1, 4]
+
+
 def test_shared_lines_do_not_carry_a_document(spark):
     """A notice on every page is boilerplate; a page with nothing else is rejected, copies of prose are not."""
     notice = "this notice stands on each and every page of the whole site"
     rows = [(i, f"{notice}\n{prose(i, 40)}", "s") for i in range(40)] + [(100, notice, "s")] + [(200 + i, prose(99, 50), "s") for i in range(60)]
-    got = {r.row.doc_id: r.kept for r in line_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    got = {r.doc: r.kept for r in line_quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert [i for i, kept in got.items() if not kept] == [100]
 
 
@@ -134,7 +158,7 @@ def test_pages_of_one_template_count_one_by_one(spark):
     story = [prose(2000 + k, 30) for k in range(4)]
     copies = [(600 + i, "\n".join([*story, f"copy {prose(3000 + i, 3)}"]), "s") for i in range(60)]
     frame = spark.createDataFrame(pages + others + copies, "doc_id long, text string, source string")
-    got = {r.row.doc_id: r.kept for r in line_quality.judge_documents(frame).collect()}
+    got = {r.doc: r.kept for r in line_quality.judge_documents(frame).collect()}
     assert {i for i, kept in got.items() if not kept} == {i for i, _, _ in pages}
 
 
