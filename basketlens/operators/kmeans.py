@@ -45,7 +45,7 @@ _INF = float("inf")
 #: Squared distance that a centre may still move by when its run stops.
 STILL = 1e-12
 #: Repeated points that one task handles in a step.
-TASK_ROWS = 250_000
+TASK_ROWS = 20_000
 #: Cells per standard deviation of the summaries.
 CELLS = 64
 
