@@ -31,6 +31,11 @@ def sent_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if df.count() <= max_rows else df
 
 
+def sampled(value: Column, share: float) -> Column:
+    """Whether the value falls into a random ``share`` of all values, however small; equal values always agree."""
+    return F.xxhash64(value).bitwiseAND(F.lit(2**63 - 1)) <= F.lit(int(min(1.0, share) * 2**63) - 1)
+
+
 def whole_text(name: str = "text") -> Column:
     """The text, with null read as empty."""
     return F.coalesce(F.col(name), F.lit(""))

@@ -186,10 +186,18 @@ def _family_links(texts: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def first_of_each_class(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """The documents without their near duplicates: of each class the one with the smallest id stays."""
-    others = near_duplicates(docs, key, text).filter("doc_id <> component_id").select(F.col("doc_id").alias(key))
-    dropped = sent_if_small(written(others, "later-copies"), SENT_IDS)
-    return docs.join(dropped, key, "left_anti").select(*docs.columns)
+    """The documents without their near duplicates: of each class the one with the smallest id stays.
+
+    Of several rows with one id, one stays.
+    """
+    classes = near_duplicates(docs, key, text).groupBy("doc_id").agg(F.min("component_id").alias("component_id"), F.count("*").alias("rows"))
+    found = written(classes.filter("doc_id <> component_id or rows > 1"), "later-copies")
+    copies = found.select(F.col("doc_id").alias(key))
+    unique = docs.join(sent_if_small(copies, SENT_IDS), key, "left_anti").select(*docs.columns)
+    repeated = found.filter("doc_id = component_id").select(F.col("doc_id").alias(key))
+    if repeated.isEmpty():
+        return unique
+    return unique.unionByName(docs.join(sent_if_small(repeated, SENT_IDS), key, "left_semi").select(*docs.columns).dropDuplicates([key]))
 
 
 def jaccard_links(spark: SparkSession, folder: str) -> DataFrame:

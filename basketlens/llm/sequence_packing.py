@@ -9,7 +9,8 @@ shrinks to the smallest permitted length that holds its contents.
 Texts are dealt by hash into groups of about ``GROUP_CHARS`` characters, and
 one task packs a few groups: memory stays bounded, and a group is large
 against a sequence, so little room is lost. A task reads all its texts before
-it hands back sequences. Length is counted in words.
+it hands back sequences. Length is counted in words. A document that comes more
+than once, say for several epochs, never meets itself in a sequence.
 
 Defined results: texts without words take no room and are packed as well; a
 null text counts as empty; repeated rows are packed once each; an empty table
@@ -38,6 +39,8 @@ GROUP_CHARS = 4_000_000
 #: Fixed cost of a sequence, in words, and the length at which attention costs as much as the rest.
 SEQUENCE_COST = 64
 ATTENTION_LENGTH = 16_384
+#: Sequences with enough room that are tried for a text that some of them hold already; after that a new one opens.
+TRIED = 50
 #: Sequences handed back at once.
 ROWS_AT_ONCE = 200
 
@@ -60,17 +63,21 @@ def cost(length: int) -> float:
     return SEQUENCE_COST + length * (1 + length / ATTENTION_LENGTH)
 
 
-def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS) -> list[tuple[int, list[int]]]:
-    """Sequences as (length, indexes into ``sizes``)."""
+def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS, names: Sequence | None = None) -> list[tuple[int, list[int]]]:
+    """Sequences as (length, indexes into ``sizes``). Pieces of equal ``names`` go to different sequences."""
     lengths = sorted(lengths)
     left = sum(sizes)
     room: list[tuple[int, int]] = []  # free words and number of each open sequence, sorted
     packed: list[list[int]] = []
     used: list[int] = []
+    held: list[set] = []
     for i in sorted(range(len(sizes)), key=lambda i: -sizes[i]):
         size = sizes[i]
         at = bisect_left(room, (size, -1))
-        if at < len(room):
+        last = min(len(room), at + TRIED)
+        while names and at < last and names[i] in held[room[at][1]]:
+            at += 1
+        if at < last:
             free, number = room.pop(at)
         else:
             fitting = [n for n in lengths if n >= size]
@@ -78,8 +85,11 @@ def pack(sizes: Sequence[int], lengths: Sequence[int] = LENGTHS) -> list[tuple[i
             number = len(packed)
             packed.append([])
             used.append(0)
+            held.append(set())
         packed[number].append(i)
         used[number] += size
+        if names:
+            held[number].add(names[i])
         left -= size
         insort(room, (free - size, number))
     return [(lengths[bisect_left(lengths, n)], members) for n, members in zip(used, packed)]
@@ -98,7 +108,8 @@ def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS, key: str =
         name = min(group for group, _, _ in rows)
         rows.sort(key=lambda row: (not pd.isna(row[1]), row[1] if not pd.isna(row[1]) else 0, row[2] or ""))
         pieces = [(doc_id, part, size, piece) for _, doc_id, t in rows for part, (size, piece) in enumerate(cut_text(t or "", longest))]
-        packed = pack([size for _, _, size, _ in pieces], lengths)
+        names = [(doc_id, part) if not pd.isna(doc_id) else i for i, (doc_id, part, _, _) in enumerate(pieces)]
+        packed = pack([size for _, _, size, _ in pieces], lengths, names)
         for first in range(0, len(packed), ROWS_AT_ONCE):
             found = []
             for number, (length, members) in enumerate(packed[first : first + ROWS_AT_ONCE], first):

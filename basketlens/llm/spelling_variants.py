@@ -31,7 +31,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlens.llm.frames import sent_if_small, written
+from basketlens.llm.frames import sampled, sent_if_small, written
 
 # Task code travels with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -121,8 +121,7 @@ def _numbered(box: Box, first: int = 0) -> int:
 def fit_cells(words: DataFrame) -> dict[int, Box]:
     """For each word length, the upper part of its tree. Lengths outside the sample get none and fill one cell each."""
     share = min(1.0, SAMPLE_WORDS / max(words.count(), 1))
-    drawn = F.xxhash64("word").bitwiseAND(F.lit(2**63 - 1)) <= F.lit(int(share * 2**63) - 1)
-    sample = [r.word for r in words.filter(drawn).select("word").limit(2 * SAMPLE_WORDS).collect()]
+    sample = [r.word for r in words.filter(sampled(F.col("word"), share)).select("word").limit(2 * SAMPLE_WORDS).collect()]
     trees = {}
     for length, group in pd.Series(sample, dtype=object).groupby([len(w) for w in sample]):
         points = letter_counts(group.tolist())

@@ -30,7 +30,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketlens.llm.frames import shingles_of, whole_text, words_of
+from basketlens.llm.frames import sampled, shingles_of, whole_text, words_of
 from basketlens.tables import read_table
 
 # Task code travels with the job, so executors need not have the package installed.
@@ -249,7 +249,7 @@ def toxicity_score(labelled: DataFrame, rules: LexiconRules = LexiconRules(), te
     """Learn from labelled documents; returns the score of column ``text`` as an expression."""
     known = labelled.select(text, label).filter(F.col(label).isNotNull())
     share = rules.fit_documents / max(1, known.count())
-    sample = known.filter(F.pmod(F.xxhash64(text), F.lit(1_000_000)) < int(1_000_000 * share))
+    sample = known.filter(sampled(F.col(text), share))
     lexicon = learn_lexicon(sample, rules, text, label)
     found = _evidence_column(lexicon, rules.fuzzy_letters, F.col(text))
     rows = sample.select(F.col(label).cast("int").alias("label"), found.alias("found")).collect()

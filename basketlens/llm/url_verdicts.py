@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.boosted_trees import BoostedTrees, fit_trees
-from basketlens.llm.frames import sent_if_small, written
+from basketlens.llm.frames import sampled, sent_if_small, written
 from basketlens.tables import read_table
 
 #: (verdict, host, start of the path)
@@ -102,7 +102,7 @@ def fit_url_filter(labelled: DataFrame, url: str = "url", label: str = "blocked"
         rows.groupBy("suffix").agg(((F.sum("label") + 1) / (F.count("*") + 2)).alias("suffix_blocked")), "url-suffixes"
     )
     share = fit_urls / max(1, labelled.count())
-    sample = rows.filter(F.pmod(F.xxhash64(f"row.{url}"), F.lit(1_000_000)) < int(1_000_000 * share))
+    sample = rows.filter(sampled(F.col(f"row.{url}"), share))
     return fit_trees(_with_suffix_share(sample, suffixes), FEATURES), suffixes
 
 

@@ -5,9 +5,11 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from basketlens.llm import jaccard_links, line_quality, pii_spans, repeated_spans, sequence_packing, source_mixture
 from basketlens.llm import text_fingerprints, token_counts, toxicity, url_verdicts
+from basketlens.llm.frames import sampled
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, host string, kept string"
 
@@ -293,3 +295,26 @@ def test_mixture_takes_prefixes_of_seeded_passes(docs, empty):
     last = max(taken, key=lambda r: r.place)
     assert sum(words.values()) - words[last.row.doc_id] < everything / 2 or words[last.row.doc_id] == 0
     assert source_mixture.mix(empty, mixture).count() == 0
+
+
+def test_copies_of_a_document_go_to_different_sequences(spark):
+    rows = [(i, prose(i, 60 + i % 7)) for i in range(30)] * 3
+    packed = sequence_packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    held = [[piece.doc_id for piece in r.pieces] for r in packed]
+    assert sorted(sum(held, [])) == sorted(i for i, _ in rows)
+    assert all(len(ids) == len(set(ids)) for ids in held)
+
+
+def test_one_row_of_each_class_stays(spark):
+    text = prose(1, 80)
+    rows = [(5, text), (5, text), (7, text), (8, prose(2, 80)), (9, None), (9, None)]
+    kept = jaccard_links.first_of_each_class(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in kept) == [5, 8, 9]
+
+
+def test_small_shares_are_sampled_too(spark):
+    ids = spark.range(3_000_000)
+    for share in (0.9e-5, 1e-3, 1.0):
+        drawn = ids.filter(sampled(F.col("id"), share)).count()
+        assert abs(drawn - 3_000_000 * share) <= 6 * (3_000_000 * share) ** 0.5
+    assert 0 < int(1e-13 * 2**63)
