@@ -41,11 +41,10 @@ def current(spark: SparkSession, folder: str) -> str | None:
     return next(reversed(committed(spark, folder).values()), None)
 
 
-def commit(tables: dict[str, DataFrame], folder: str, number: int | None = None, by: dict[str, str] | None = None) -> str:
+def commit(tables: dict[str, DataFrame], folder: str, number: int | None = None) -> str:
     """Write ``tables`` side by side, then make them visible; returns their folder.
 
-    Without a ``number`` the commit follows the current one. ``by`` names the
-    column that a table's files are divided by.
+    Without a ``number`` the commit follows the current one.
     """
     spark = next(iter(tables.values())).sparkSession
     if number is None:
@@ -54,9 +53,7 @@ def commit(tables: dict[str, DataFrame], folder: str, number: int | None = None,
     data = f"{folder}/data/{name}"
 
     def write(table: str) -> None:
-        column = (by or {}).get(table)
-        writer = tables[table].write
-        (writer.partitionBy(column) if column else writer).parquet(f"{data}/{table}")
+        tables[table].write.parquet(f"{data}/{table}")
 
     with ThreadPoolExecutor(max_workers=len(tables)) as pool:
         list(pool.map(write, tables))

@@ -1,10 +1,10 @@
 """The curated history: landed batches as one clean table by invoice day.
 
-Two stateless streams read the landed batches, each with its own checkpoint.
-One appends the good lines to ``lines``, divided by invoice day; the other
-appends the bad ones to ``quarantine`` with their reason. The checkpoints and
-the sinks' commit logs let a later run take in only the new batches and keep a
-restarted run from counting a line twice. Copies are merged when the table is
+One stateless stream reads the landed batches once and feeds two tables: the
+good lines, in order of their invoice day, and the bad ones with their reason.
+Both are committed together under the micro-batch's number, so a run that
+breaks off between them loses nothing, and a repeated batch counts once. A
+later run takes in only the new batches. Copies are merged when the table is
 read, so no run rewrites what an earlier one wrote.
 """
 
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from basketlens.schemas import LANDED
+from basketlens.sources.commits import commit, committed, read_all
 
 FIELDS = ["InvoiceNo", "StockCode", "Description", "Quantity", "invoice_time", "UnitPrice", "CustomerID", "Country"]
 LINES = "InvoiceNo string, StockCode string, Description string, Quantity int, invoice_time timestamp, UnitPrice double, CustomerID string, Country string, processed_time timestamp, invoice_day date"
 QUARANTINED = StructType([*LANDED.fields, StructField("reason", StringType())])
-#: Tasks that share one invoice day of a batch, and so the most files it adds to that day.
-FILES_PER_DAY = 4
+#: Lines of a file. Small days share one, large days take several.
+LINES_PER_FILE = 1_000_000
 
 
 def utc_time(text: Column) -> Column:
@@ -46,28 +47,34 @@ def with_reason(landed: DataFrame) -> DataFrame:
     return timed.withColumn("reason", reason)
 
 
-def _append(rows: DataFrame, folder: str, name: str, *by: str) -> None:
-    writer = rows.writeStream.format("parquet").option("path", f"{folder}/{name}").option("checkpointLocation", f"{folder}/checkpoints/{name}")
-    writer.partitionBy(*by).trigger(availableNow=True).start().awaitTermination()
+def _add(batch: DataFrame, number: int, folder: str) -> None:
+    """Commit the good and the bad lines of one micro-batch."""
+    if number in committed(batch.sparkSession, folder):
+        return
+    judged = with_reason(batch).persist()
+    try:
+        good = judged.where(F.col("reason").isNull()).select(
+            *[F.regexp_replace(c, r"\.0\z", "").alias(c) if c == "CustomerID" else F.col(c) for c in FIELDS],
+            "processed_time",
+            F.to_date(F.date_format("invoice_time", "yyyy-MM-dd")).alias("invoice_day"),
+        )
+        files = 1 + judged.count() // LINES_PER_FILE
+        by_day = good.repartitionByRange(files, "invoice_day", F.xxhash64(*FIELDS, "processed_time")).sortWithinPartitions("invoice_day")
+        commit({"lines": by_day, "quarantine": judged.where(F.col("reason").isNotNull()).drop("invoice_time")}, folder, number)
+    finally:
+        judged.unpersist()
 
 
 def take_in(landed: DataFrame, folder: str) -> None:
     """Add every batch of the landed stream that ``folder`` does not hold yet."""
-    judged = with_reason(landed)
-    good = judged.where(F.col("reason").isNull()).select(
-        *[F.regexp_replace(c, r"\.0\z", "").alias(c) if c == "CustomerID" else F.col(c) for c in FIELDS],
-        "processed_time",
-        F.to_date(F.date_format("invoice_time", "yyyy-MM-dd")).alias("invoice_day"),
-    )
-    part = F.pmod(F.xxhash64("InvoiceNo", "StockCode"), F.lit(FILES_PER_DAY))
-    _append(good.repartition("invoice_day", part), folder, "lines", "invoice_day")
-    _append(judged.where(F.col("reason").isNotNull()).drop("invoice_time"), folder, "quarantine")
+    writer = landed.writeStream.foreachBatch(lambda batch, number: _add(batch, number, folder))
+    writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
 
 
 def read_history(spark: SparkSession, folder: str) -> DataFrame:
     """The clean table: one row per distinct transaction line, with its number of copies and first landing."""
     return (
-        spark.read.schema(LINES).parquet(f"{folder}/lines")
+        read_all(spark, folder, "lines", LINES)
         .groupBy("invoice_day", *FIELDS)
         .agg(F.min("processed_time").alias("first_processed"), F.count(F.lit(1)).alias("copies"))
         .select(*FIELDS, "first_processed", "copies")
@@ -76,4 +83,4 @@ def read_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Every line that was kept out of the clean table, as it landed, with its reason."""
-    return spark.read.schema(QUARANTINED).parquet(f"{folder}/quarantine")
+    return read_all(spark, folder, "quarantine", QUARANTINED)

@@ -3,6 +3,7 @@
 import json
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from basketlens.operators import features, scoring
@@ -33,6 +34,29 @@ def test_later_batches_are_taken_in_once(spark, odd):
     assert table.agg(F.sum("copies")).first()[0] + bad.count() == landed.count()
 
 
+def test_a_crash_between_the_tables_loses_and_doubles_nothing(spark, odd, monkeypatch):
+    landed = spark.read.parquet(f"{odd}/landed_batches.parquet")
+    source, folder = fresh_folder(spark, "test-source"), fresh_folder(spark, "test-crash")
+    landed.write.parquet(source)
+    monkeypatch.setattr(history, "LINES_PER_FILE", 100)
+
+    def take_in():
+        history.take_in(spark.readStream.schema(LANDED).parquet(source), folder)
+
+    def half_done(tables, *where):
+        tables["lines"].write.parquet(f"{folder}/data/half-done/lines")
+        raise RuntimeError("made to fail")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(history, "commit", half_done)
+        with pytest.raises(Exception, match="made to fail"):
+            take_in()
+    assert history.read_history(spark, folder).count() == 0
+    take_in()
+    counted = history.read_history(spark, folder).agg(F.sum("copies")).first()[0] + history.read_quarantine(spark, folder).count()
+    assert counted == landed.count()
+
+
 def test_requests_choose_their_model(spark, sf001):
     store = scoring_reports.stored_model(spark, sf001)
     # Requests made up for the test.
