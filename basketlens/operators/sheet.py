@@ -106,6 +106,10 @@ WORKBOOK_COLUMNS = {
 }
 
 
+# Header texts that uploads are known to use, and the field that each one fills.
+HEADER_FIELDS = {header: field for field, header in WORKBOOK_COLUMNS.items()} | {"CustomerID": "CustomerID"}
+
+
 def complete_workbook_rows(rows: DataFrame) -> DataFrame:
     """Sheet rows with a value in every column of their file's header (extra columns included)."""
     return rows.where(F.size("cells") == F.size("header"))
@@ -129,16 +133,25 @@ def _cell_number(c: Column, default: float) -> Column:
     )
 
 
-def workbook_transactions(rows: DataFrame) -> DataFrame:
+def _first_column(field: str, header_fields: dict[str, str]) -> Column:
+    """Header text of the file's leftmost column that fills the field, if there is one."""
+    known = [header for header, filled in header_fields.items() if filled == field]
+    return F.get(F.filter("header", lambda h: h.isin(known)), F.lit(0))
+
+
+def workbook_transactions(rows: DataFrame, header_fields: dict[str, str] | None = None) -> DataFrame:
     """The eight published fields of workbook sheet rows; an absent column gets '' or 0.
 
+    ``header_fields`` maps header texts to fields. Of several columns that fill
+    one field the leftmost counts. Without it each field has a single header.
+
     Quantity is truncated toward zero as bigint, so a large value is published
     whole (the landing schema then decides what fits in 32 bits).
     """
     zone = rows.sparkSession.conf.get("spark.sql.session.timeZone")
     out = []
     for name, header in WORKBOOK_COLUMNS.items():
-        c = F.col("cells")[header]
+        c = F.col("cells")[_first_column(name, header_fields) if header_fields else F.lit(header)]
         if name == "Quantity":
             value = _cell_number(c, 0.0)
             out.append(F.when(value >= 0, F.floor(value)).otherwise(F.ceil(value)).cast("long").alias(name))
@@ -149,6 +162,8 @@ def workbook_transactions(rows: DataFrame) -> DataFrame:
     return rows.select(*out)
 
 
-def count_missing_columns(rows: DataFrame, into: Observation) -> DataFrame:
-    """The same rows; counts on the way, per published column, the rows whose file lacks it."""
+def count_missing_columns(rows: DataFrame, into: Observation, header_fields: dict[str, str] | None = None) -> DataFrame:
+    """The same rows; counts on the way, per published column (or mapped field), the rows whose file lacks it."""
+    if header_fields:
+        return rows.observe(into, *(F.count_if(_first_column(name, header_fields).isNull()).alias(name) for name in WORKBOOK_COLUMNS))
     return rows.observe(into, *(F.count_if(~F.array_contains("header", name)).alias(name) for name in WORKBOOK_COLUMNS.values()))

@@ -57,11 +57,14 @@ def workbook_scan(spark: SparkSession, folder: str) -> DataFrame:
     return read_workbooks(read_table(spark, folder, "workbook_files"))
 
 
-def publish_workbooks(files: DataFrame, topic: FolderTopic | KafkaTopic) -> None:
-    """Publish the complete rows of every workbook; warns about absent columns, counted in the same pass."""
+def publish_workbooks(files: DataFrame, topic: FolderTopic | KafkaTopic, header_fields: dict[str, str] | None = None) -> None:
+    """Publish the complete rows of every workbook; warns about absent columns, counted in the same pass.
+
+    ``header_fields`` maps the header texts of uploads that differ to the published fields.
+    """
     absent = Observation()
-    rows = sheet.count_missing_columns(read_workbooks(files), absent)
-    topic.publish(sheet.encode_json(sheet.workbook_transactions(sheet.complete_workbook_rows(rows))))
+    rows = sheet.count_missing_columns(read_workbooks(files), absent, header_fields)
+    topic.publish(sheet.encode_json(sheet.workbook_transactions(sheet.complete_workbook_rows(rows), header_fields)))
     for column, lacking in absent.get.items():
         if lacking:
             log.warning("no column %r for %d workbook rows; its default is used", column, lacking)
@@ -75,6 +78,13 @@ def publish_workbook_rows(spark: SparkSession, folder: str) -> DataFrame:
     return msg.decode(topic.read(spark), keep=())
 
 
+def publish_mapped_workbooks(spark: SparkSession, folder: str, header_fields: dict[str, str] | None = None) -> DataFrame:
+    """Publish the complete rows of uploads with differing headers; the messages parsed back."""
+    topic = FolderTopic(fresh_folder(spark, "topic"))
+    publish_workbooks(read_table(spark, folder, "workbook_files"), topic, header_fields or sheet.HEADER_FIELDS)
+    return msg.decode(topic.read(spark), keep=())
+
+
 def topic_subscribe(spark: SparkSession, folder: str) -> DataFrame:
     return msg.subscribe(read_table(spark, folder, "retail_messages"))
 

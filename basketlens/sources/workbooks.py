@@ -43,6 +43,8 @@ _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 _DATE_FORMAT_IDS = set(range(14, 23)) | set(range(27, 37)) | set(range(45, 48)) | set(range(50, 59))
 # Sheet rows handed on at once.
 _ROWS_AT_ONCE = 5_000
+# Bytes of workbooks that a task should parse.
+_TASK_BYTES = 32 << 20
 # Serial day 25569 is 1970-01-01 in the 1900 date system.
 EPOCH_SERIAL = 25569.0
 
@@ -56,7 +58,9 @@ def _column_index(ref: str) -> int:
 
 
 def _text_of(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t"))
+    """All text of a node but its phonetic guides."""
+    spoken = {t for guide in node.iter(f"{_MAIN}rPh") for t in guide.iter(f"{_MAIN}t")}
+    return "".join(t.text or "" for t in node.iter(f"{_MAIN}t") if t not in spoken)
 
 
 def _date_styles(zf: zipfile.ZipFile) -> set:
@@ -169,7 +173,8 @@ def read_workbooks(files: DataFrame, spread: bool = True) -> DataFrame:
         # An explicit partition count: adaptive execution keeps it instead of
         # merging small files' partitions into one task.
         parallelism = files.sparkSession.sparkContext.defaultParallelism
-        listing = listing.repartition(2 * parallelism, F.col("path"))
+        size = files.agg(F.sum("length")).first()[0] or 0 if "length" in files.columns else 0
+        listing = listing.repartition(max(2 * parallelism, size // _TASK_BYTES), F.col("path"))
     return listing.mapInPandas(_parse_files, ROWS_SCHEMA)
 
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlens.operators import sheet
+from basketlens.session import fresh_folder
 from basketlens.plans import ingest_jobs
 from basketlens.schemas import TRANSACTION_FIELDS
 from basketlens.sources import messages as msg
@@ -287,3 +288,35 @@ def test_folder_topic_keeps_message_ids_unique(spark):
     topic.publish(values)
     got = topic.read(spark)
     assert got.count() == 100 == got.select("partition", "offset").distinct().count()
+
+
+def test_headers_are_mapped_to_fields(spark):
+    # Uploads made up for the test: the same line under other headers, in another order, and with two id columns.
+    fields = {"Rechnung": "InvoiceNo", "Menge": "Quantity", "Kunde": "CustomerID", "Customer ID": "CustomerID"}
+    uploads = {
+        "a.xlsx": make_workbook(["Rechnung", "Menge", "Kunde"], [["7", 3, 40517], ["8", None, 40517]]),
+        "b.xlsx": make_workbook(["Kunde", "Menge", "Rechnung", "Customer ID"], [[40517, 3, "7", 99]]),
+        "c.xlsx": make_workbook(["menge", "Rechnung"], [[3, "7"]]),
+    }
+    files = spark.createDataFrame([(p, bytearray(c), len(c)) for p, c in uploads.items()], "path string, content binary, length long")
+
+    def published(files, mapping):
+        topic = FolderTopic(fresh_folder(spark, "test-mapped"))
+        ingest_jobs.publish_workbooks(files, topic, mapping)
+        rows = ingest_jobs.msg.decode(topic.read(spark), keep=()).collect()
+        return sorted((r.InvoiceNo, r.Quantity, r.CustomerID, r.Country, r.UnitPrice) for r in rows)
+
+    assert published(files, fields) == [("7", 0, "", "", 0.0), ("7", 3, "40517", "", 0.0), ("7", 3, "40517", "", 0.0)]
+    renamed = make_workbook(["R", "M", "K"], [["7", 3, 40517], ["8", None, 40517]])
+    again = spark.createDataFrame([("a.xlsx", bytearray(renamed))], "path string, content binary")
+    assert published(again, {"R": "InvoiceNo", "M": "Quantity", "K": "CustomerID"}) == published(files.where("path = 'a.xlsx'"), fields)
+
+
+def test_phonetic_guides_are_no_text():
+    import xml.etree.ElementTree as ET
+
+    from basketlens.sources import workbooks
+
+    main = workbooks._MAIN.strip("{}")
+    node = ET.fromstring(f'<si xmlns="{main}"><r><t>東</t></r><r><t>京</t></r><rPh><t>トウキョウ</t></rPh></si>')
+    assert workbooks._text_of(node) == "東京"
