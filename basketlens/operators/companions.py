@@ -12,21 +12,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 COMPANIONS = 5
+#: Added to a product's baskets when its fit to a customer is judged.
+DAMPING = 10
+#: Lines that sell a product on an invoice.
+SOLD = "InvoiceNo <> '' AND StockCode <> '' AND Quantity > 0"
 
 
 def baskets(lines: DataFrame) -> DataFrame:
     """Distinct (InvoiceNo, StockCode) of the sold lines; returns and lines without an id are left out."""
-    sold = (F.col("InvoiceNo") != "") & (F.col("StockCode") != "") & (F.col("Quantity") > 0)
-    return lines.where(sold).select("InvoiceNo", "StockCode").distinct()
+    return lines.where(SOLD).select("InvoiceNo", "StockCode").distinct()
 
 
-def recommend_companions(lines: DataFrame, top: int = COMPANIONS) -> DataFrame:
-    """The ``top`` companions of each product by shared baskets, ties in code-point order.
-
-    ``share`` is the part of the product's baskets that hold the companion. A
-    product that is never bought with another one has no row.
-    """
-    held = baskets(lines)
+def shared_baskets(held: DataFrame) -> DataFrame:
+    """For each product, every other one on the same invoices, with ``baskets_together``."""
     others = held.withColumnRenamed("StockCode", "companion")
     pairs = (
         held.join(others, "InvoiceNo")
@@ -38,9 +36,19 @@ def recommend_companions(lines: DataFrame, top: int = COMPANIONS) -> DataFrame:
         F.struct(F.col("StockCode"), F.col("companion")),
         F.struct(F.col("companion").alias("StockCode"), F.col("StockCode").alias("companion")),
     )
+    return pairs.select("baskets_together", F.inline(both_ways))
+
+
+def recommend_companions(lines: DataFrame, top: int = COMPANIONS) -> DataFrame:
+    """The ``top`` companions of each product by shared baskets, ties in code-point order.
+
+    ``share`` is the part of the product's baskets that hold the companion. A
+    product that is never bought with another one has no row.
+    """
+    held = baskets(lines)
     by_rank = Window.partitionBy("StockCode").orderBy(F.desc("baskets_together"), "companion")
     ranked = (
-        pairs.select("baskets_together", F.inline(both_ways))
+        shared_baskets(held)
         .withColumn("rank", F.row_number().over(by_rank))
         .where(F.col("rank") <= top)
     )
@@ -48,3 +56,32 @@ def recommend_companions(lines: DataFrame, top: int = COMPANIONS) -> DataFrame:
     return ranked.join(holders, "StockCode").select(
         "StockCode", "rank", "companion", "baskets_together", (F.col("baskets_together") / F.col("holders")).alias("share")
     )
+
+
+def recommend_to_customers(lines: DataFrame, top: int = COMPANIONS, damping: int = DAMPING) -> DataFrame:
+    """The ``top`` products that each customer hasn't bought and that best fit those they have.
+
+    ``affinity`` adds up the baskets that a product shares with each of the
+    customer's own ones, divided by its own number of baskets plus ``damping``,
+    so that a product sold once or twice does not come first. Ties go by stock
+    code. Customers whose ids differ by a trailing '.0' are one. One whose
+    products were never bought with another has no row.
+    """
+    held = baskets(lines)
+    owned = (
+        lines.where(SOLD)
+        .select(F.regexp_replace("CustomerID", r"\.0\z", "").alias("customer_id"), "StockCode")
+        .where("customer_id <> ''")
+        .distinct()
+    )
+    fits = owned.join(shared_baskets(held), "StockCode").groupBy("customer_id", "companion").agg(F.sum("baskets_together").alias("fit"))
+    new = fits.withColumnRenamed("companion", "StockCode").join(owned, ["customer_id", "StockCode"], "left_anti")
+    holders = held.groupBy("StockCode").agg((F.count(F.lit(1)) + damping).alias("damped"))
+    by_rank = Window.partitionBy("customer_id").orderBy(F.desc("affinity"), "StockCode")
+    return (
+        new.join(holders, "StockCode")
+        .select("customer_id", "StockCode", (F.col("fit") / F.col("damped")).alias("affinity"))
+        .withColumn("rank", F.row_number().over(by_rank))
+        .where(F.col("rank") <= top)
+        .select("customer_id", "rank", "StockCode", "affinity")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from basketlens.functions import rules
 from basketlens.functions.rounding import round_money
-from basketlens.operators import companions, scoring
+from basketlens.operators import backtest, companions, returns, scoring
 from basketlens.plans.scoring_reports import stored_model
 from basketlens.schemas import LANDED
 from basketlens.session import fresh_folder
@@ -88,8 +88,40 @@ def curate_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.read_history(spark, curated)
 
 
+def match_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """The units that each return undoes of each earlier purchase, over the curated history."""
+    return returns.match_returns(curate_history(spark, folder))
+
+
+def recommend_to_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """For each known customer, the five products that best fit what they have bought."""
+    return companions.recommend_to_customers(read_table(spark, folder, "landed_batches"))
+
+
+def backtest_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """What the rules predict from first purchases, beside what those customers then spent."""
+    return backtest.backtest_lifetime_value(read_table(spark, folder, "landed_batches"), stored_model(spark, folder))
+
+
 # ---------------------------------------------------------------- reference SQL
 
+RECOMMEND_TO_CUSTOMERS_SQL = r"""WITH sold AS (
+  SELECT InvoiceNo, StockCode, regexp_replace(CustomerID, '\.0$', '') AS customer_id
+  FROM landed_batches WHERE InvoiceNo <> '' AND StockCode <> '' AND Quantity > 0
+), baskets AS (SELECT DISTINCT InvoiceNo, StockCode FROM sold),
+owned AS (SELECT DISTINCT customer_id, StockCode FROM sold WHERE customer_id <> ''),
+holders AS (SELECT StockCode, count(*) AS n FROM baskets GROUP BY 1), pairs AS (
+  SELECT a.StockCode AS own, b.StockCode, count(*) AS together
+  FROM baskets a JOIN baskets b ON a.InvoiceNo = b.InvoiceNo AND a.StockCode <> b.StockCode GROUP BY 1, 2
+), fits AS (
+  SELECT o.customer_id, p.StockCode, sum(together) AS fit FROM owned o JOIN pairs p ON p.own = o.StockCode GROUP BY 1, 2
+), scored AS (
+  SELECT customer_id, StockCode, CAST(fit AS DOUBLE) / (n + 10) AS affinity
+  FROM fits JOIN holders USING (StockCode) WHERE (customer_id, StockCode) NOT IN (SELECT (customer_id, StockCode) FROM owned)
+)
+SELECT customer_id, CAST(row_number() OVER (PARTITION BY customer_id ORDER BY affinity DESC, StockCode) AS INTEGER) AS rank, StockCode, affinity
+FROM scored QUALIFY rank <= 5"""
+
 RECOMMEND_COMPANIONS_SQL = """WITH baskets AS (
   SELECT DISTINCT InvoiceNo, StockCode FROM landed_batches WHERE InvoiceNo <> '' AND StockCode <> '' AND Quantity > 0
 ), holders AS (SELECT StockCode, count(*) AS n FROM baskets GROUP BY 1), pairs AS (
@@ -174,3 +206,36 @@ SELECT InvoiceNo, StockCode, CustomerID, Quantity, UnitPrice, processed_time, CA
        ELSE round_even(y, 0) END / 100e0 AS estimated_clv,
   (SELECT model FROM best) AS model_used
 FROM cents"""
+
+BACKTEST_LIFETIME_VALUE_SQL = r"""WITH best AS (
+  SELECT model FROM model_registry WHERE silhouette_score IS NOT NULL
+  ORDER BY silhouette_score DESC, TRY_CAST(regexp_extract(model, '^model_([0-9]+)$', 1) AS BIGINT) NULLS LAST, model
+  LIMIT 1
+), sc AS (
+  SELECT max(mean) FILTER (WHERE feature = 'quantity') AS qm, max(scale) FILTER (WHERE feature = 'quantity') AS qsd,
+         max(mean) FILTER (WHERE feature = 'price') AS pm, max(scale) FILTER (WHERE feature = 'price') AS psd
+  FROM model_scaler
+), cen AS (
+  SELECT DISTINCT cluster, center[1] AS cq, center[2] AS cp FROM model_centers WHERE model = (SELECT model FROM best)
+), lines AS (
+  SELECT regexp_replace(CustomerID, '\.0$', '') AS id, CAST(InvoiceDate AS TIMESTAMP) AS t, Quantity AS q, Quantity * UnitPrice AS v
+  FROM landed_batches
+  WHERE CustomerID <> '' AND Quantity > 0 AND CAST(UnitPrice AS VARCHAR) NOT IN ('nan', '-nan', 'inf', '-inf')
+    AND regexp_full_match(InvoiceDate, '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d') AND TRY_CAST(InvoiceDate AS TIMESTAMP) IS NOT NULL
+), dated AS (SELECT *, min(t) OVER (PARTITION BY id) AS first_at, max(t) OVER () AS last_at FROM lines),
+customers AS (
+  SELECT id, sum(q) FILTER (WHERE t = first_at) AS q, round(sum(v) FILTER (WHERE t = first_at), 2) AS v,
+    bool_or(t > first_at AND t <= first_at + INTERVAL 180 DAY) AS returned, sum(v) FILTER (WHERE t <= first_at + INTERVAL 180 DAY) AS spent
+  FROM dated WHERE first_at + INTERVAL 180 DAY <= last_at GROUP BY id
+), placed AS (
+  SELECT id, first(c.cluster ORDER BY ((q - qm) / qsd - cq) ** 2 + ((v / q - pm) / psd - cp) ** 2, c.cluster) AS c
+  FROM customers, sc, cen c GROUP BY id
+), rated AS (
+  SELECT *, CASE c WHEN 0 THEN 0.85e0 WHEN 1 THEN 0.70e0 ELSE 0.60e0 END AS r0, CASE c WHEN 0 THEN 12e0 WHEN 1 THEN 8e0 ELSE 6e0 END AS per_year
+  FROM customers JOIN placed USING (id)
+)
+SELECT CAST(c AS INTEGER) AS customer_cluster, count(*) AS customers, count(*) FILTER (WHERE returned) AS returning,
+  avg(CASE WHEN v > 1000 THEN least(0.95e0, r0 + 0.1e0) WHEN v > 500 THEN least(0.90e0, r0 + 0.05e0)
+           WHEN v < 25 THEN greatest(0.4e0, r0 - 0.1e0) ELSE r0 END) AS predicted_retention,
+  sum(v * per_year * 180 / 365) AS predicted_value, sum(spent) AS actual_value
+FROM rated GROUP BY 1"""

@@ -62,6 +62,8 @@ MORE = [
     (tr.silhouette_exact, tr.SILHOUETTE_SQL),
     (lr.spend_tier_summary, lr.SPEND_TIER_SUMMARY_SQL),
     (lr.recommend_companions, lr.RECOMMEND_COMPANIONS_SQL),
+    (lr.recommend_to_customers, lr.RECOMMEND_TO_CUSTOMERS_SQL),
+    (lr.backtest_lifetime_value, lr.BACKTEST_LIFETIME_VALUE_SQL),
     (lr.curate_history, lr.CURATE_HISTORY_SQL),
     (lr.score_landed_history, lr.SCORE_LANDED_HISTORY_SQL),
     (lr.score_landed_lines, lr.SCORE_LANDED_LINES_SQL),
