@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketlens.plans.ingest_jobs import _DECODED_SQL
 from basketlens.plans.scoring_reports import stored_model
-from basketlens.schemas import MESSAGE, SCORING_REQUEST
+from basketlens.schemas import MESSAGE, MESSAGE_WITH_HEADERS, SCORING_REQUEST
 from basketlens.session import fresh_folder
-from basketlens.streaming import releases, sales
+from basketlens.streaming import invoices, releases, sales
 from basketlens.streaming import scoring as online
 from basketlens.tables import read_table, stream_table
 
@@ -57,6 +57,14 @@ def score_with_new_releases(spark: SparkSession, folder: str) -> DataFrame:
     return releases.read_scores(spark, f"{work}/scores")
 
 
+def mirror_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of every invoice as they stand once the whole topic of changes is taken in."""
+    work = fresh_folder(spark, "invoices")
+    changes = stream_table(spark, folder, "invoice_changes", MESSAGE_WITH_HEADERS)
+    invoices.start_mirror(changes, f"{work}/mirror", f"{work}/checkpoint", trigger=None).awaitTermination()
+    return invoices.read_lines(spark, f"{work}/mirror")
+
+
 # ---------------------------------------------------------------- reference SQL
 
 LIVE_SALES_SQL = f"""WITH {_DECODED_SQL}, timed AS (

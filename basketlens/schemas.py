@@ -47,6 +47,10 @@ MESSAGE = T.StructType(
     ]
 )
 
+# The same from a source that includes headers.
+HEADER = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])
+MESSAGE_WITH_HEADERS = T.StructType(MESSAGE.fields + [T.StructField("headers", T.ArrayType(HEADER))])
+
 # The loaded first sheet of a workbook.
 SHEET = T.StructType(
     [
