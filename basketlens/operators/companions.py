@@ -11,12 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketlens.session import stored
+
 COMPANIONS = 5
 #: Added to a product's baskets when its fit to a customer is judged.
 DAMPING = 10
 #: Lines that sell a product on an invoice.
 SOLD = "InvoiceNo <> '' AND StockCode <> '' AND Quantity > 0"
 
+#: Pairs of products that are copied to every executor; more of them are joined by a shuffle.
+BROADCAST_PAIRS = 2_000_000
+#: Products of customers that one task compares with the catalogue.
+OWNED_PER_TASK = 5_000
+
 
 def baskets(lines: DataFrame) -> DataFrame:
     """Distinct (InvoiceNo, StockCode) of the sold lines; returns and lines without an id are left out."""
@@ -68,20 +75,26 @@ def recommend_to_customers(lines: DataFrame, top: int = COMPANIONS, damping: int
     products were never bought with another has no row.
     """
     held = baskets(lines)
-    owned = (
+    owned = stored(
         lines.where(SOLD)
         .select(F.regexp_replace("CustomerID", r"\.0\z", "").alias("customer_id"), "StockCode")
         .where("customer_id <> ''")
-        .distinct()
+        .distinct(),
+        "owned-products",
     )
-    fits = owned.join(shared_baskets(held), "StockCode").groupBy("customer_id", "companion").agg(F.sum("baskets_together").alias("fit"))
-    new = fits.withColumnRenamed("companion", "StockCode").join(owned, ["customer_id", "StockCode"], "left_anti")
-    holders = held.groupBy("StockCode").agg((F.count(F.lit(1)) + damping).alias("damped"))
-    by_rank = Window.partitionBy("customer_id").orderBy(F.desc("affinity"), "StockCode")
-    return (
-        new.join(holders, "StockCode")
-        .select("customer_id", "StockCode", (F.col("fit") / F.col("damped")).alias("affinity"))
-        .withColumn("rank", F.row_number().over(by_rank))
-        .where(F.col("rank") <= top)
-        .select("customer_id", "rank", "StockCode", "affinity")
+    holders = held.groupBy(F.col("StockCode").alias("companion")).agg((F.count(F.lit(1)) + damping).alias("damped"))
+    # A product is paired with itself too, without a count. This marks the customer's own products among the candidates.
+    itself = holders.select(F.col("companion").alias("StockCode"), "companion", F.lit(None).cast("bigint").alias("baskets_together"), "damped")
+    pairs = stored(shared_baskets(held).join(holders, "companion").unionByName(itself), "product-pairs")
+    if pairs.count() <= BROADCAST_PAIRS:
+        pairs = F.broadcast(pairs)
+    by_customer = owned.repartition(1 + owned.count() // OWNED_PER_TASK, "customer_id")
+    candidates = (
+        by_customer.join(pairs, "StockCode")
+        .groupBy("customer_id", F.col("companion").alias("StockCode"))
+        .agg((F.sum("baskets_together") / F.max("damped")).alias("affinity"), F.count_if(F.col("baskets_together").isNull()).alias("own"))
+        .where(F.col("own") == 0)
     )
+    by_rank = Window.partitionBy("customer_id").orderBy(F.desc("affinity"), "StockCode")
+    ranked = candidates.withColumn("rank", F.row_number().over(by_rank)).where(F.col("rank") <= top)
+    return ranked.select("customer_id", "rank", "StockCode", "affinity")

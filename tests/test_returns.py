@@ -1,4 +1,4 @@
-"""Returned units against a unit-by-unit queue."""
+"""Returned units against a unit-by-unit queue, and recommendations by either join."""
 
 import datetime as dt
 import random
@@ -6,8 +6,9 @@ from collections import Counter, deque
 
 import pytest
 
-from basketlens.operators import returns
+from basketlens.operators import companions, returns
 from basketlens.plans import landed_reports
+from tests.support import assert_same_rows
 
 LINES = "InvoiceNo string, StockCode string, Quantity int, invoice_time timestamp, CustomerID string"
 
@@ -55,3 +56,9 @@ def test_returns_of_the_curated_history(spark, request, which):
 
 def test_no_lines_give_no_matches(spark):
     assert returns.match_returns(spark.createDataFrame([], LINES)).count() == 0
+
+
+def test_a_large_catalogue_is_joined_by_a_shuffle(spark, sf001, monkeypatch):
+    monkeypatch.setattr(companions, "BROADCAST_PAIRS", 0)
+    monkeypatch.setattr(companions, "OWNED_PER_TASK", 100)
+    assert_same_rows(landed_reports.recommend_to_customers(spark, sf001), landed_reports.RECOMMEND_TO_CUSTOMERS_SQL, sf001)
