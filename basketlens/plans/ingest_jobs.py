@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from basketlens.operators import sheet
 from basketlens.schemas import MESSAGE
@@ -15,7 +16,7 @@ from basketlens.sources import messages as msg
 from basketlens.sources.landing import scan_landing, union_batches as union_landed
 from basketlens.sources.topics import FolderTopic, KafkaTopic
 from basketlens.sources.workbooks import read_workbooks
-from basketlens.streaming.landing import land_available
+from basketlens.streaming.landing import LANDING_TRIGGER, land_available, start_landing
 from basketlens.tables import read_table, stream_table
 
 log = logging.getLogger(__name__)
@@ -44,11 +45,15 @@ def encode_json(spark: SparkSession, folder: str) -> DataFrame:
     return sheet.encode_json(sheet.normalize_transactions(sheet.drop_incomplete(_sheet(spark, folder))))
 
 
+def publish_sheet(rows: DataFrame, topic: FolderTopic | KafkaTopic) -> None:
+    """Publish every complete sheet row as one JSON message."""
+    topic.publish(sheet.encode_json(sheet.normalize_transactions(sheet.drop_incomplete(rows), wide_quantity=True)))
+
+
 def topic_publish(spark: SparkSession, folder: str) -> DataFrame:
     """Publish every complete sheet row to a fresh topic and read the topic back."""
     topic = FolderTopic(fresh_folder(spark, "topic"))
-    values = sheet.encode_json(sheet.normalize_transactions(sheet.drop_incomplete(_sheet(spark, folder)), wide_quantity=True))
-    topic.publish(values)
+    publish_sheet(_sheet(spark, folder), topic)
     return topic.read(spark).select("topic", "value")
 
 
@@ -105,6 +110,19 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
     return union_landed(landed, decoded)
 
 
+def publish_uploads(spark: SparkSession, uploads: str, topic: FolderTopic | KafkaTopic, header_fields: dict[str, str] | None = None) -> None:
+    """Publish the complete rows of every workbook in the folder ``uploads``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(uploads)
+    publish_workbooks(files, topic, header_fields)
+
+
+def land_topic(
+    spark: SparkSession, topic: FolderTopic | KafkaTopic, output: str, checkpoint: str, trigger: str | None = LANDING_TRIGGER
+) -> StreamingQuery:
+    """Land the topic under ``output`` until the query is stopped; ``trigger=None`` lands what is available, then stops."""
+    return start_landing(topic.stream(spark), output, checkpoint, topic.topic, trigger)
+
+
 def _land_stream(spark: SparkSession, stream: DataFrame) -> DataFrame:
     work = fresh_folder(spark, "landing")
     land_available(stream, f"{work}/out", f"{work}/checkpoint")

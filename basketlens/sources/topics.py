@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.schemas import MESSAGE
-from basketlens.sources.messages import TRANSACTIONS_TOPIC
+from basketlens.sources.messages import TRANSACTIONS_TOPIC, subscribe_kafka
 
 PUBLISH_RETRIES = 5
 RETRY_BACKOFF_MS = 1000
@@ -56,6 +56,9 @@ class KafkaTopic:
             .load()
         )
 
+    def stream(self, spark: SparkSession, max_offsets_per_trigger: int | None = None) -> DataFrame:
+        return subscribe_kafka(spark, self.servers, self.topic, max_offsets_per_trigger=max_offsets_per_trigger)
+
 
 @dataclass(frozen=True)
 class FolderTopic:
