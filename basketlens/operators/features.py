@@ -13,6 +13,7 @@ scaler statistics, a few numbers, reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -31,9 +32,9 @@ FENCE_FACTOR = 1.5
 APPROX_ACCURACY = 10_000
 
 
-def select_features(df: DataFrame) -> DataFrame:
-    """(quantity, price) from Quantity/quantity and UnitPrice/price, values unchanged."""
-    cols = []
+def select_features(df: DataFrame, keep: tuple = ()) -> DataFrame:
+    """(quantity, price) from Quantity/quantity and UnitPrice/price, values unchanged, after the ``keep`` columns."""
+    cols = [F.col(c) for c in keep]
     for feat in FEATURES:
         src = next((c for c in FEATURE_SOURCES[feat] if c in df.columns), None)
         cols.append(F.col(f"`{src}`").alias(feat) if src else F.lit(None).cast("double").alias(feat))
@@ -53,8 +54,8 @@ def coerce_numeric(features: DataFrame, keep: tuple = ()) -> DataFrame:
     return features.select(*out)
 
 
-def training_points(landed: DataFrame) -> DataFrame:
-    return coerce_numeric(select_features(landed))
+def training_points(landed: DataFrame, keep: tuple = ()) -> DataFrame:
+    return coerce_numeric(select_features(landed, keep), keep)
 
 
 @dataclass(frozen=True)
@@ -129,15 +130,18 @@ def exact_quantiles(points: DataFrame, feats: tuple = FEATURES, fractions: tuple
     feature's positions, and a feature without values has no quantiles.
     """
     rows, *sizes = points.agg(F.count(F.lit(1)), *[F.count(F.col(feat)) for feat in feats]).collect()[0]
-    places = {(feat, f): (n - 1) * f for feat, n in zip(feats, sizes) if n for f in fractions}
-    size_of = dict(zip(feats, sizes))
-    wanted = {(feat, rank): size_of[feat] for (feat, _), at in places.items() for rank in (math.floor(at), math.ceil(at))}
-    values = values_at_ranks(points, wanted)
+    return rows, interpolated(dict(zip(feats, sizes)), fractions, lambda wanted: values_at_ranks(points, wanted))
+
+
+def interpolated(sizes: dict[str, int], fractions: tuple, values_at: Callable[[dict], dict]) -> dict:
+    """Quantiles of features with ``sizes`` values each; ``values_at`` finds the values at the ranks around them."""
+    places = {(feat, f): (n - 1) * f for feat, n in sizes.items() if n for f in fractions}
+    values = values_at({(feat, rank): sizes[feat] for (feat, _), at in places.items() for rank in (math.floor(at), math.ceil(at))})
     out = {}
     for (feat, f), at in places.items():
         low, high = values[feat, math.floor(at)], values[feat, math.ceil(at)]
         out[feat, f] = low if low == high else low + (at - math.floor(at)) * (high - low)
-    return rows, out
+    return out
 
 
 def iqr_bounds(points: DataFrame, exact: bool = True) -> DataFrame:

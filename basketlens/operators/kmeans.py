@@ -142,8 +142,13 @@ def _nearest_slot(kmax: int) -> tuple:
 
 
 def _uniform(salt: int) -> Column:
-    """A uniform number in (0, 1) fixed by the point, its run and ``salt``; independent of partitioning."""
-    h = F.pmod(F.xxhash64(F.col(QS), F.col(PS), F.col("job"), F.col("restart"), F.lit(salt)), F.lit(2**53))
+    """A uniform number in (0, 1) fixed by the point, its run and ``salt``; independent of partitioning.
+
+    Coordinates count to about a millionth, so the last digits of the scaler, which depend on
+    the order of its sums, don't change the start.
+    """
+    point = [F.rint(F.col(c) * F.lit(float(2**20))).cast("long") for c in (QS, PS)]
+    h = F.pmod(F.xxhash64(*point, F.col("job"), F.col("restart"), F.lit(salt)), F.lit(2**53))
     return (h.cast("double") + F.lit(0.5)) / F.lit(float(2**53))
 
 

@@ -10,6 +10,8 @@ Only one number per partition is aggregated in a single task.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -94,20 +96,54 @@ def slice_guard(counted: DataFrame) -> DataFrame:
 _EARLIEST = "1900-01-01 00:00:00"
 
 
-def slice_membership(df: DataFrame, order: list, keep: list) -> tuple[DataFrame, int]:
-    """``first_slice`` of every row without sorting all rows; also the row count n.
+@dataclass(frozen=True)
+class SlicePlan:
+    """The slice of each landing batch, from the number of rows per batch.
 
-    The first order column is a coarse batch key (the landing time). Rows are
-    counted per batch (partial aggregation, one row per batch), and the
-    running counts show which batch holds the last row of each slice. Rows of
-    every other batch get their slice from the batch key alone; only the at
-    most two batches that straddle a slice boundary are numbered row by row
-    (one ``number_rows`` over both). The result equals slicing the full
-    numbering.
+    ``ends`` maps a slice to the batch that holds its last row: the batch's
+    time, and the rows up to the batch's begin and end. An empty slice has none.
     """
-    bt = F.coalesce(F.col(order[0]), F.lit(_EARLIEST).cast("timestamp"))
-    keyed = df.withColumn("_bt", bt)
-    counts = keyed.groupBy("_bt").agg(F.count(F.lit(1)).alias("_n"))
+
+    n: int
+    ends: dict
+
+    @property
+    def straddling(self) -> list:
+        """The batches that a slice ends within; only these need an order of their rows."""
+        return sorted({end for i, end in self.ends.items() if end[2] != self._bound(i)})
+
+    def _bound(self, i: int) -> int:
+        return self.n // SLICES * i
+
+    def by_batch(self, time: Column) -> Column:
+        """``first_slice`` of the rows of any other batch."""
+        found = F.lit(SLICES)
+        for i in sorted(self.ends, reverse=True):
+            key, _, end = self.ends[i]
+            upto = time <= F.lit(key) if end == self._bound(i) else time < F.lit(key)
+            found = F.when(upto, F.lit(i)).otherwise(found)
+        return found.cast("int")
+
+    def in_straddling(self, time: Column) -> Column:
+        return time.isin([key for key, _, _ in self.straddling])
+
+    def ordered(self, rows: DataFrame, order: list, keep: list) -> DataFrame:
+        """``keep`` and ``first_slice`` of the rows of the straddling batches."""
+        numbered = number_rows(rows.withColumn("_bt", batch_time(F.col(order[0]))), order, keep=keep + ["_bt"])
+        # Positions run over the straddling batches in order; shift each batch to its global start.
+        shift, seen = F.lit(0), 0
+        for key, start, end in self.straddling:
+            shift = F.when(F.col("_bt") == F.lit(key), F.lit(start - seen)).otherwise(shift)
+            seen += end - start
+        return numbered.select(*keep, slice_of(F.col("position") + shift, F.lit(self.n)).cast("int").alias("first_slice"))
+
+
+def batch_time(time: Column) -> Column:
+    return F.coalesce(time, F.lit(_EARLIEST).cast("timestamp"))
+
+
+def plan_slices(counts: DataFrame) -> SlicePlan:
+    """Plan the slices from one row per batch: its time ``_bt`` and row count ``_n``."""
     running = counts.select(
         "_bt",
         "_n",
@@ -115,45 +151,35 @@ def slice_membership(df: DataFrame, order: list, keep: list) -> tuple[DataFrame,
         F.sum("_n").over(Window.partitionBy()).alias("_total"),
     )
     s = F.floor(F.col("_total") / F.lit(SLICES))
-    holds = None
+    holds = F.lit(False)
     for i in range(1, SLICES):
-        c = ((F.col("_end") - F.col("_n")) < s * i) & (F.col("_end") >= s * i)
-        holds = c if holds is None else holds | c
+        holds = holds | (((F.col("_end") - F.col("_n")) < s * i) & (F.col("_end") >= s * i))
     # One row for the total, plus the batches holding the last row of a prefix.
     found = running.where(holds | (F.col("_end") == F.col("_total"))).collect()
     n = int(found[0]["_total"]) if found else 0
-    bounds = [(n // SLICES) * i for i in range(1, SLICES)]
-    holders = {}
+    ends = {}
     for r in found:
-        for i, b in enumerate(bounds, start=1):
-            if b > 0 and r["_end"] - r["_n"] < b <= r["_end"]:
-                holders[i] = (r["_bt"], r["_end"] - r["_n"], r["_end"])
-
-    def by_batch() -> Column:
-        expr = None
         for i in range(1, SLICES):
-            if i not in holders:  # empty prefix: no row is in slice i
-                continue
-            key = F.lit(holders[i][0])
-            cond = (F.col("_bt") < key) | ((F.col("_bt") == key) & F.lit(holders[i][2] == bounds[i - 1]))
-            expr = F.when(cond, F.lit(i)) if expr is None else expr.when(cond, F.lit(i))
-        return F.lit(SLICES) if expr is None else expr.otherwise(F.lit(SLICES))
-
-    straddling = sorted({(k, start, end) for i, (k, start, end) in holders.items() if end != bounds[i - 1]})
-    plain = keyed
-    for key, _, _ in straddling:
-        plain = plain.where(F.col("_bt") != F.lit(key))
-    out = plain.select(*keep, by_batch().cast("int").alias("first_slice"))
-    if straddling:
-        keys = [k for k, _, _ in straddling]
-        numbered = number_rows(keyed.where(F.col("_bt").isin(keys)), order, keep=keep + ["_bt"])
-        # Positions run over the straddling batches in order; shift each batch to its global start.
-        shift = None
-        seen = 0
-        for key, start, end in straddling:
-            delta = F.lit(start - seen)
-            shift = F.when(F.col("_bt") == F.lit(key), delta) if shift is None else shift.when(F.col("_bt") == F.lit(key), delta)
-            seen += end - start
-        position = F.col("position") + shift
-        out = out.unionByName(numbered.select(*keep, slice_of(position, F.lit(n)).cast("int").alias("first_slice")))
-    return out, n
+            if r["_end"] - r["_n"] < n // SLICES * i <= r["_end"]:
+                ends[i] = (r["_bt"], r["_end"] - r["_n"], r["_end"])
+    return SlicePlan(n, ends)
+
+
+def slice_membership(df: DataFrame, order: list, keep: list) -> tuple[DataFrame, int]:
+    """``first_slice`` of every row without sorting all rows; also the row count n.
+
+    The first order column is a coarse batch key (the landing time). Rows are
+    counted per batch (partial aggregation, one row per batch), and the
+    running counts show which batch holds the last row of each slice. Rows of
+    every other batch get their slice from the batch key alone; only the at
+    most two batches that straddle a slice boundary are numbered row by row
+    (one ``number_rows`` over both). The result equals slicing the full
+    numbering.
+    """
+    keyed = df.withColumn("_bt", batch_time(F.col(order[0])))
+    plan = plan_slices(keyed.groupBy("_bt").agg(F.count(F.lit(1)).alias("_n")))
+    if not plan.straddling:
+        return keyed.select(*keep, plan.by_batch(F.col("_bt")).alias("first_slice")), plan.n
+    within = plan.in_straddling(F.col("_bt"))
+    plain = keyed.where(~within).select(*keep, plan.by_batch(F.col("_bt")).alias("first_slice"))
+    return plain.unionByName(plan.ordered(keyed.where(within), order, keep)), plan.n

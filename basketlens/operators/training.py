@@ -104,7 +104,23 @@ def train_progressive(
         raise EmptyTrainingData("no landed rows to train on")
     prepared = prepare(landed)
     sliced, n = sliced_points(prepared.kept)
-    weighted = weighted_slices(sliced, prepared.scaler).cache()
+    weighted = weighted_slices(sliced, prepared.scaler)
+    return fit_slices(weighted, n, prepared.scaler, store_folder, k, seed, restarts, max_iter)
+
+
+def fit_slices(
+    weighted: DataFrame,
+    n: int,
+    scaler: Scaler,
+    store_folder: str,
+    k: int = 3,
+    seed: int = 42,
+    restarts: int = 10,
+    max_iter: int = 300,
+) -> ModelStore:
+    """Fit, score and store the models of the slices of ``n`` rows, from their ``weighted`` distinct points."""
+    spark = weighted.sparkSession
+    weighted = weighted.cache()
     try:
         trained = [(i, name, size) for i, (name, size) in enumerate(slicing.slice_sizes(n), start=1)
                    if size >= slicing.MIN_SLICE_ROWS]
@@ -130,11 +146,8 @@ def train_progressive(
             silhouette_score=scores[name].silhouette if name in scores else None,
             training_time=dt.datetime.now(dt.timezone.utc),
         )
-    store = ModelStore(prepared.scaler, models)
-    spark = landed.sparkSession
+    store = ModelStore(scaler, models)
     save_store(*store_tables(spark, store), store_folder)
     return store
 
 
-def registry_of(spark, store_folder: str) -> DataFrame:
-    return read_store_tables(spark, store_folder)[2]

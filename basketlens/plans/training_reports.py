@@ -11,7 +11,8 @@ from basketlens.operators.silhouette import SAMPLE_ROWS, SilhouetteResult, silho
 from basketlens.plans.scoring_reports import KEYS, stored_model, validated_requests
 from basketlens.session import fresh_folder, stored
 from basketlens.sources.model_store import load_store, model_number, read_store_tables, save_store
-from basketlens.tables import read_table
+from basketlens.streaming import training_counts
+from basketlens.tables import read_table, stream_table
 
 
 def _landed(spark: SparkSession, folder: str) -> DataFrame:
@@ -157,6 +158,14 @@ def train_progressive(spark: SparkSession, folder: str) -> DataFrame:
     return training.registry_of(spark, store_folder)
 
 
+def train_from_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the values of the landed batches as a stream, train from the counts alone and return the registry."""
+    counts, store_folder = fresh_folder(spark, "training-counts"), fresh_folder(spark, "model-store")
+    training_counts.take_in(stream_table(spark, folder, "landed_batches", schemas.LANDED), counts)
+    training_counts.retrain(_landed(spark, folder), counts, store_folder)
+    return training.registry_of(spark, store_folder)
+
+
 def model_save(spark: SparkSession, folder: str) -> DataFrame:
     """Check and save the model tables into a model folder; the registry read back with centre counts."""
     scaler = read_table(spark, folder, "model_scaler")
