@@ -15,7 +15,7 @@ from basketlens.session import fresh_folder
 from basketlens.sources import messages as msg
 from basketlens.sources.landing import scan_landing, union_batches as union_landed
 from basketlens.sources.topics import FolderTopic, KafkaTopic
-from basketlens.sources.workbooks import read_workbooks
+from basketlens.sources.workbooks import LISTING, list_workbooks, read_workbooks
 from basketlens.streaming.landing import LANDING_TRIGGER, land_available, start_landing
 from basketlens.tables import read_table, stream_table
 
@@ -112,8 +112,34 @@ def union_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def publish_uploads(spark: SparkSession, uploads: str, topic: FolderTopic | KafkaTopic, header_fields: dict[str, str] | None = None) -> None:
     """Publish the complete rows of every workbook in the folder ``uploads``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").option("recursiveFileLookup", "true").load(uploads)
-    publish_workbooks(files, topic, header_fields)
+    publish_workbooks(list_workbooks(spark, uploads), topic, header_fields)
+
+
+def publish_new_workbooks(
+    files: DataFrame,
+    topic: FolderTopic | KafkaTopic,
+    checkpoint: str,
+    header_fields: dict[str, str] | None = None,
+    trigger: str | None = None,
+) -> StreamingQuery:
+    """Publish the complete rows of every workbook of a stream of files, each once.
+
+    ``trigger=None`` takes in what is available, then stops. A run that breaks
+    off while it publishes repeats the files of that micro-batch when it is
+    started again with its ``checkpoint``, so none is lost.
+    """
+    writer = files.writeStream.foreachBatch(lambda batch, _: publish_workbooks(batch, topic, header_fields))
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(processingTime=trigger)
+    return writer.option("checkpointLocation", checkpoint).start()
+
+
+def publish_upload_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish uploaded workbooks as they arrive, with differing headers mapped; the messages parsed back."""
+    work = fresh_folder(spark, "uploads")
+    topic = FolderTopic(f"{work}/topic")
+    files = stream_table(spark, folder, "workbook_files", LISTING)
+    publish_new_workbooks(files, topic, f"{work}/checkpoint", sheet.HEADER_FIELDS).awaitTermination()
+    return msg.decode(topic.read(spark), keep=())
 
 
 def land_topic(

@@ -23,6 +23,8 @@ import re
 import sys
 import zipfile
 import xml.etree.ElementTree as ET
+from collections.abc import Collection
+from functools import partial
 from itertools import islice
 
 import pandas as pd
@@ -34,6 +36,7 @@ from pyspark.sql import functions as F
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 CELL = "struct<kind:string,text:string,number:double>"
+LISTING = "path string, modificationTime timestamp, length long, content binary"
 ROWS_SCHEMA = f"path string, row int, header array<string>, cells map<string,{CELL}>"
 
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -94,17 +97,18 @@ def _first_sheet_part(zf: zipfile.ZipFile) -> str:
     raise ValueError("workbook has no first sheet")
 
 
-def sheet_rows(content: bytes):
+def sheet_rows(content: bytes, headers: Collection[str] | None = None):
     """Yield (row number, [(column index, kind, text, number), ...]) of the first sheet.
 
-    Rows and cells without a reference follow the one before them.
+    Rows and cells without a reference follow the one before them. With
+    ``headers``, cells below any other header text are passed over.
     """
     zf = zipfile.ZipFile(io.BytesIO(content))
     shared = []
     if "xl/sharedStrings.xml" in zf.namelist():
         shared = [_text_of(si) for si in ET.fromstring(zf.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si")]
     dates = _date_styles(zf)
-    number = 0
+    number, columns = 0, None
     for _, row in ET.iterparse(zf.open(_first_sheet_part(zf))):
         if row.tag != f"{_MAIN}row":
             continue
@@ -112,6 +116,8 @@ def sheet_rows(content: bytes):
         cells, col = [], -1
         for c in row.iter(f"{_MAIN}c"):
             col = _column_index(c.get("r")) if c.get("r") else col + 1
+            if columns is not None and col not in columns:
+                continue
             t = c.get("t", "n")
             v = c.find(f"{_MAIN}v")
             if t == "inlineStr":
@@ -126,6 +132,9 @@ def sheet_rows(content: bytes):
                 kind = "d" if int(c.get("s", "0")) in dates else "n"
                 cells.append((col, kind, v.text, float(v.text)))
         row.clear()
+        if headers is not None and columns is None:
+            columns = {col for col, name in _column_names(cells).items() if name in headers}
+            cells = [c for c in cells if c[0] in columns]
         yield number, cells
 
 
@@ -148,10 +157,10 @@ def _keyed_row(path, number, header, names, cells) -> dict:
     return {"path": path, "row": number, "header": names, "cells": filled}
 
 
-def _parse_files(batches):
+def _parse_files(batches, headers=None):
     for pdf in batches:
         for path, content in zip(pdf["path"], pdf["content"]):
-            rows = iter(sheet_rows(bytes(content)))
+            rows = sheet_rows(bytes(content), headers)
             first = next(rows, None)
             if first is None:
                 continue
@@ -161,9 +170,12 @@ def _parse_files(batches):
                 yield pd.DataFrame([_keyed_row(path, number, header, names, cells) for number, cells in portion])
 
 
-def read_workbooks(files: DataFrame, spread: bool = True) -> DataFrame:
+def read_workbooks(files: DataFrame, spread: bool = True, headers: Collection[str] | None = None) -> DataFrame:
     """Sheet rows of every workbook in a binary-file listing (path, content, ...).
 
+    ``headers`` names the columns to read; the cells of others are not parsed,
+    and ``header`` lists only those that the file has. By default all are read.
+
     ``spread`` hash-partitions the listing by path first, for listings stored
     in few files (a table of uploads); a ``binaryFile`` scan of a folder is
     already split across tasks and needs no shuffle (``spread=False``).
@@ -175,17 +187,21 @@ def read_workbooks(files: DataFrame, spread: bool = True) -> DataFrame:
         parallelism = files.sparkSession.sparkContext.defaultParallelism
         size = files.agg(F.sum("length")).first()[0] or 0 if "length" in files.columns else 0
         listing = listing.repartition(max(2 * parallelism, size // _TASK_BYTES), F.col("path"))
-    return listing.mapInPandas(_parse_files, ROWS_SCHEMA)
+    return listing.mapInPandas(partial(_parse_files, headers=headers), ROWS_SCHEMA)
+
+
+_UPLOADS = {"pathGlobFilter": "*.xlsx", "recursiveFileLookup": "true"}
 
 
 def list_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """The ``.xlsx`` files under a folder as a binary-file listing (read with ``spread=False``)."""
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-    )
+    return spark.read.format("binaryFile").options(**_UPLOADS).load(folder)
+
+
+def stream_workbooks(spark: SparkSession, folder: str, files_per_batch: int = 1_000) -> DataFrame:
+    """The same listing as a stream: every workbook once, as it is uploaded."""
+    reader = spark.readStream.format("binaryFile").schema(LISTING).options(**_UPLOADS)
+    return reader.option("maxFilesPerTrigger", files_per_batch).load(folder)
 
 
 def cell(name: str) -> Column:
