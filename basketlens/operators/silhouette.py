@@ -53,6 +53,7 @@ class SilhouetteResult:
     rows: int
     scored_rows: int
     silhouette: float | None
+    error: float | None = None  # how far the exact value may be off, where that is known
 
 
 def _distance_sums(evaluate: DataFrame, reference: DataFrame, k: int, evaluate_blocks: int, reference_blocks: int) -> DataFrame:

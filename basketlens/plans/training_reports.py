@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlens import schemas
 from basketlens.operators import customers, features, kmeans, scoring, slicing, training
 from basketlens.operators.silhouette import SAMPLE_ROWS, SilhouetteResult, silhouettes
+from basketlens.operators.silhouette_grid import bounded_silhouettes
 from basketlens.plans.scoring_reports import KEYS, stored_model, validated_requests
 from basketlens.session import fresh_folder, stored
 from basketlens.sources.model_store import load_store, model_number, read_store_tables, save_store
@@ -109,7 +110,7 @@ def kmeans_fixed_start(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _silhouettes(spark, folder, sample_rows):
+def _silhouettes(spark, folder, sample_rows=None, score=silhouettes):
     """Silhouette of each stored model over its slice (slice i for model_i, all rows for other names), all models in one pass.
 
     Points are standardised with the stored scaler. The exact score works on
@@ -135,19 +136,25 @@ def _silhouettes(spark, folder, sample_rows):
         )
         labelled = one if labelled is None else labelled.unionByName(one)
     k = max(c for m in store.models.values() for c, _ in m.centers) + 1
-    res = silhouettes(labelled, k, sample_rows=sample_rows)
+    res = score(labelled, k) if sample_rows is None else score(labelled, k, sample_rows=sample_rows)
     if sample_rows is None:
         weighted.unpersist()
-    return [(name, r.rows, r.scored_rows, r.silhouette) for name in store.models for r in [res.get(name, SilhouetteResult(name, 0, 0, None))]]
+    return [res.get(name, SilhouetteResult(name, 0, 0, None)) for name in store.models]
 
 
 def silhouette_exact(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _silhouettes(spark, folder, None)
-    return spark.createDataFrame([(m, n, s) for m, n, _, s in rows], "model string, rows bigint, silhouette double")
+    rows = [(r.model, r.rows, r.silhouette) for r in _silhouettes(spark, folder)]
+    return spark.createDataFrame(rows, "model string, rows bigint, silhouette double")
+
+
+def silhouette_bounded(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean silhouette of each stored model to within ``error``, without comparing all pairs of points."""
+    rows = [(r.model, r.rows, r.silhouette, r.error) for r in _silhouettes(spark, folder, score=bounded_silhouettes)]
+    return spark.createDataFrame(rows, "model string, rows bigint, silhouette double, error double")
 
 
 def silhouette_sampled(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _silhouettes(spark, folder, SAMPLE_ROWS)
+    rows = [(r.model, r.rows, r.scored_rows, r.silhouette) for r in _silhouettes(spark, folder, SAMPLE_ROWS)]
     return spark.createDataFrame(rows, "model string, rows bigint, sample_rows bigint, silhouette double")
 
 
