@@ -62,3 +62,22 @@ def test_a_large_catalogue_is_joined_by_a_shuffle(spark, sf001, monkeypatch):
     monkeypatch.setattr(companions, "BROADCAST_PAIRS", 0)
     monkeypatch.setattr(companions, "OWNED_PER_TASK", 100)
     assert_same_rows(landed_reports.recommend_to_customers(spark, sf001), landed_reports.RECOMMEND_TO_CUSTOMERS_SQL, sf001)
+
+
+def test_parts_of_the_pairs_give_each_customer_the_best_of_all(spark, monkeypatch):
+    monkeypatch.setattr(companions, "BROADCAST_PAIRS", 0)
+    monkeypatch.setattr(companions, "PAIRS_PER_TASK", 300)
+    monkeypatch.setattr(companions, "OWNED_PER_TASK", 100)
+    rng = random.Random(3)
+    rows = [(str(rng.randrange(150)), f"p{min(rng.randrange(60), rng.randrange(60))}", 1, None, str(rng.randrange(40))) for _ in range(600)]
+    held, owned = {}, {}
+    for invoice, code, _, _, customer in rows:
+        held.setdefault(code, set()).add(invoice)
+        owned.setdefault(customer, set()).add(code)
+    expected = set()
+    for customer, own in owned.items():
+        fits = {code: sum(len(held[code] & held[o]) for o in own) / (len(held[code]) + 10) for code in held.keys() - own}
+        best = sorted((-fit, code) for code, fit in fits.items() if fit)[:5]
+        expected |= {(customer, rank, code, -fit) for rank, (fit, code) in enumerate(best, 1)}
+    got = companions.recommend_to_customers(spark.createDataFrame(rows, LINES)).collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
