@@ -59,11 +59,12 @@ def _branch(node, features: list[str]) -> Branch:
     )
 
 
-def fit_trees(rows: DataFrame, features: list[str], label: str = "label", rounds: int = 10, depth: int = 3) -> BoostedTrees | None:
-    """Fit on labelled rows; None unless both labels occur. The caller bounds the rows."""
-    table = rows.select(F.col(label).cast("double").alias("label"), *(F.col(f).cast("double").alias(f) for f in features))
+def fit_trees(rows: DataFrame, features: list[str], label: str = "label", rounds: int = 10, depth: int = 3, weight: str | None = None) -> BoostedTrees | None:
+    """Fit on labelled rows; None unless both labels occur. The caller bounds the rows, for instance by counting equal ones in ``weight``."""
+    table = rows.select(F.col(label).cast("double").alias("label"), (F.col(weight) if weight else F.lit(1)).cast("double").alias("row_weight"), *(F.col(f).cast("double").alias(f) for f in features))
     if {r["label"] for r in table.select("label").distinct().collect()} != {0.0, 1.0}:
         return None
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(table)
-    model = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=7).fit(vectors)
+    learner = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=7)
+    model = (learner.setWeightCol("row_weight") if weight else learner).fit(vectors)
     return BoostedTrees([(w, _branch(t._java_obj.rootNode(), features)) for w, t in zip(model.treeWeights, model.trees)])

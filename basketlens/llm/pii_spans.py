@@ -5,7 +5,7 @@ IP addresses, card and phone numbers by fixed formats; their spans are always
 reported. The high-recall ones propose further, overlapping spans: addresses
 spelt with "at" and "dot", dotted or spaced number groups, bare digit runs.
 Boosted trees score the proposals from their format and the words around them.
-They learn from the corpus itself. Strict e-mail addresses and phone numbers
+They learn from the whole corpus itself. Strict e-mail addresses and phone numbers
 are disguised in their surroundings, as spelt-out addresses and as national
 numbers without plus sign; the proposals found there are personal data, as are
 numbers that a word like "phone" introduces. Other proposals are not, but those
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlens.llm.boosted_trees import BoostedTrees, fit_trees
-from basketlens.llm.frames import sampled, whole_text, written
+from basketlens.llm.frames import whole_text, written
 from basketlens.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -51,9 +51,8 @@ DOMAIN_END = r"(?i)[^a-z](?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|nl|ch|
 
 @dataclass(frozen=True)
 class SpanRules:
-    """``fit_documents``: documents (about) that the trees learn from. ``precision``: what the added spans must reach on held-back proposals, of which at least ``least_proposals`` must pass the threshold."""
+    """``precision``: what the added spans must reach on held-back proposals, of which at least ``least_proposals`` must pass the threshold."""
 
-    fit_documents: int = 20_000
     precision: float = 0.99
     least_proposals: int = 100
 
@@ -197,20 +196,19 @@ def labelled_proposals(docs: DataFrame, text: str = "text") -> DataFrame:
 def fit_span_trees(docs: DataFrame, text: str = "text", rules: SpanRules = SpanRules()) -> tuple[BoostedTrees | None, float]:
     """Trees that tell personal data among the proposals, and the calibrated threshold.
 
-    Fits on three quarters of the proposals of about ``fit_documents``
-    documents and calibrates on the rest. Where no threshold reaches the wanted
-    precision, or the sample lacks one of the labels, nothing is ever added.
+    Fits on three quarters of the proposals of all documents and calibrates on
+    the rest. Proposals with equal features are counted and fitted as one
+    weighted row, so the table to fit grows with the formats and not with the
+    documents. Where no threshold reaches the wanted precision, or the corpus
+    lacks one of the labels, nothing is ever added.
     """
-    share = rules.fit_documents / max(1, docs.count())
-    sample = docs.select(text).filter(sampled(F.col(text), share))
-    rows = labelled_proposals(sample, text).withColumn("part", F.pmod(F.xxhash64(*FEATURES, "start"), F.lit(4))).persist()
-    trees = fit_trees(rows.filter("part > 0"), FEATURES)
+    proposed = labelled_proposals(docs.select(text), text).withColumn("part", F.pmod(F.xxhash64(*FEATURES, "start"), F.lit(4)))
+    rows = written(proposed.groupBy("part", "label", *FEATURES).agg(F.count("*").alias("proposals"), F.sum("weight").alias("weight")), "proposal-formats")
+    trees = fit_trees(rows.filter("part > 0"), FEATURES, weight="proposals")
     if trees is None:
-        rows.unpersist()
         return None, 1.0
-    scored = rows.filter("part = 0").select("label", "weight", F.floor(trees.probability(F.col) * 100).alias("score"))
-    counts = scored.groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all"), F.count("*").alias("proposals")).collect()
-    rows.unpersist()
+    scored = rows.filter("part = 0").select("label", "weight", "proposals", F.floor(trees.probability(F.col) * 100).alias("score"))
+    counts = scored.groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all"), F.sum("proposals").alias("proposals")).collect()
     threshold, right, total, proposals = 1.01, 0.0, 0.0, 0
     for row in sorted(counts, key=lambda r: -r["score"]):
         right, total, proposals = right + row["right"], total + row["all"], proposals + row["proposals"]

@@ -194,6 +194,21 @@ def test_unmarked_personal_data_is_learnt_from_marked(spark):
         assert "<phone>" in cleaned[i] and "<email>" in cleaned[i] and "1234567890 or 2031-01-15" in cleaned[i]
 
 
+def rarely_marked(spark):
+    """Made-up addresses and numbers in 120 of 60,000 documents. Document 0 holds an unmarked number."""
+    rng = random.Random(7)
+    number = lambda: f"({rng.randint(200, 989)}) 555-{rng.randint(1000, 9999)}"
+    rows = [(i, f"{prose(i, 12)} +1 {number()} {prose(-i, 9)} {prose(i, 1)}.{i}@mail.example.org {prose(i, 5)} {rng.randint(10**9, 10**10)} {prose(i, 4)} 20{i % 90 + 10}-01-{i % 20 + 10} x") for i in range(1, 121)]
+    rows.append((0, f"{prose(0, 12)} (456) 555-2186 {prose(1, 9)}"))
+    others = spark.range(1000, 60_880).select(F.col("id").alias("doc_id"), F.concat(F.lit("page "), "id").alias("text"))
+    return spark.createDataFrame(rows, "doc_id long, text string").union(others)
+
+
+def test_rare_personal_data_of_a_large_corpus_is_learnt(spark):
+    trees, threshold = pii_spans.fit_span_trees(rarely_marked(spark))
+    assert trees is not None and threshold <= 1
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = ["https://WWW.Example.com/en/1?x=/no", "http://example.com/en/1", "http://a.net/es/2", "http://b.org", None, "no scheme"]
     rows = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
