@@ -110,7 +110,7 @@ def kmeans_fixed_start(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _silhouettes(spark, folder, sample_rows=None, score=silhouettes):
+def _silhouette_results(spark, folder, sample_rows=None, score=silhouettes):
     """Silhouette of each stored model over its slice (slice i for model_i, all rows for other names), all models in one pass.
 
     Points are standardised with the stored scaler. The exact score works on
@@ -142,20 +142,24 @@ def _silhouettes(spark, folder, sample_rows=None, score=silhouettes):
     return [res.get(name, SilhouetteResult(name, 0, 0, None)) for name in store.models]
 
 
+def _silhouettes(spark, folder, sample_rows=None):
+    """(model, rows, scored rows, silhouette) of each stored model."""
+    return [(r.model, r.rows, r.scored_rows, r.silhouette) for r in _silhouette_results(spark, folder, sample_rows)]
+
+
 def silhouette_exact(spark: SparkSession, folder: str) -> DataFrame:
-    rows = [(r.model, r.rows, r.silhouette) for r in _silhouettes(spark, folder)]
+    rows = [(model, rows, value) for model, rows, _, value in _silhouettes(spark, folder)]
     return spark.createDataFrame(rows, "model string, rows bigint, silhouette double")
 
 
 def silhouette_bounded(spark: SparkSession, folder: str) -> DataFrame:
     """Mean silhouette of each stored model to within ``error``, without comparing all pairs of points."""
-    rows = [(r.model, r.rows, r.silhouette, r.error) for r in _silhouettes(spark, folder, score=bounded_silhouettes)]
+    rows = [(r.model, r.rows, r.silhouette, r.error) for r in _silhouette_results(spark, folder, score=bounded_silhouettes)]
     return spark.createDataFrame(rows, "model string, rows bigint, silhouette double, error double")
 
 
 def silhouette_sampled(spark: SparkSession, folder: str) -> DataFrame:
-    rows = [(r.model, r.rows, r.scored_rows, r.silhouette) for r in _silhouettes(spark, folder, SAMPLE_ROWS)]
-    return spark.createDataFrame(rows, "model string, rows bigint, sample_rows bigint, silhouette double")
+    return spark.createDataFrame(_silhouettes(spark, folder, SAMPLE_ROWS), "model string, rows bigint, sample_rows bigint, silhouette double")
 
 
 def train_progressive(spark: SparkSession, folder: str) -> DataFrame:
