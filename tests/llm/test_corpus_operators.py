@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from basketlens.llm import jaccard_links, line_quality, pii_spans, repeated_spans, sequence_packing, source_mixture
 from basketlens.llm import text_fingerprints, token_counts, toxicity, url_verdicts
 from basketlens.llm.frames import sampled
@@ -209,6 +210,12 @@ def test_rare_personal_data_of_a_large_corpus_is_learnt(spark):
     assert trees is not None and threshold <= 1
 
 
+def test_the_pipeline_redacts_what_rare_marks_teach(spark):
+    docs = rarely_marked(spark).withColumn("n_chars", F.length("text").cast("long"))
+    row = corpus_pipeline.redact_personal_data(spark, docs, "").filter("doc_id = 0").first()
+    assert "555-2186" not in row.text and "<phone>" in row.text and row.n_chars == len(row.text)
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = ["https://WWW.Example.com/en/1?x=/no", "http://example.com/en/1", "http://a.net/es/2", "http://b.org", None, "no scheme"]
     rows = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
