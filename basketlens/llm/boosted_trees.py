@@ -7,6 +7,7 @@ also inside arrays, without a join or a second pass.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -62,9 +63,14 @@ def _branch(node, features: list[str]) -> Branch:
 def fit_trees(rows: DataFrame, features: list[str], label: str = "label", rounds: int = 10, depth: int = 3, weight: str | None = None) -> BoostedTrees | None:
     """Fit on labelled rows; None unless both labels occur. The caller bounds the rows, for instance by counting equal ones in ``weight``."""
     table = rows.select(F.col(label).cast("double").alias("label"), (F.col(weight) if weight else F.lit(1)).cast("double").alias("row_weight"), *(F.col(f).cast("double").alias(f) for f in features))
-    if {r["label"] for r in table.select("label").distinct().collect()} != {0.0, 1.0}:
+    sizes = {r["label"]: r["count"] for r in table.groupBy("label").count().collect()}
+    if set(sizes) != {0.0, 1.0}:
         return None
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(table)
     learner = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=7)
-    model = (learner.setWeightCol("row_weight") if weight else learner).fit(vectors)
+    if weight:
+        # Spark looks for splits in a random part of the rows, at least 10,000 and at least the square of the bins.
+        # One counted row may stand for many, so the bins are enough for all rows.
+        learner = learner.setWeightCol("row_weight").setMaxBins(max(learner.getMaxBins(), math.ceil(math.sqrt(sum(sizes.values())))))
+    model = learner.fit(vectors)
     return BoostedTrees([(w, _branch(t._java_obj.rootNode(), features)) for w, t in zip(model.treeWeights, model.trees)])

@@ -23,6 +23,7 @@ other input columns are carried along untouched.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -196,19 +197,23 @@ def labelled_proposals(docs: DataFrame, text: str = "text") -> DataFrame:
 def fit_span_trees(docs: DataFrame, text: str = "text", rules: SpanRules = SpanRules()) -> tuple[BoostedTrees | None, float]:
     """Trees that tell personal data among the proposals, and the calibrated threshold.
 
-    Fits on three quarters of the proposals of all documents and calibrates on
-    the rest. Proposals with equal features are counted and fitted as one
-    weighted row, so the table to fit grows with the formats and not with the
-    documents. Where no threshold reaches the wanted precision, or the corpus
-    lacks one of the labels, nothing is ever added.
+    The trees learn from the proposals of all documents, and all proposals
+    calibrate the threshold: each quarter is scored by trees that learnt from
+    the other three. Proposals with equal features are counted and fitted as
+    one weighted row, so the table to fit grows with the formats and not with
+    the documents. Where no threshold reaches the wanted precision, or three
+    quarters lack one of the labels, nothing is ever added.
     """
     proposed = labelled_proposals(docs.select(text), text).withColumn("part", F.pmod(F.xxhash64(*FEATURES, "start"), F.lit(4)))
     rows = written(proposed.groupBy("part", "label", *FEATURES).agg(F.count("*").alias("proposals"), F.sum("weight").alias("weight")), "proposal-formats")
-    trees = fit_trees(rows.filter("part > 0"), FEATURES, weight="proposals")
-    if trees is None:
-        return None, 1.0
-    scored = rows.filter("part = 0").select("label", "weight", "proposals", F.floor(trees.probability(F.col) * 100).alias("score"))
-    counts = scored.groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all"), F.sum("proposals").alias("proposals")).collect()
+    scored = []
+    for part in range(4):
+        others = fit_trees(rows.filter(F.col("part") != part), FEATURES, weight="proposals")
+        if others is None:
+            return None, 1.0
+        scored.append(rows.filter(F.col("part") == part).select("label", "weight", "proposals", F.floor(others.probability(F.col) * 100).alias("score")))
+    trees = fit_trees(rows, FEATURES, weight="proposals")
+    counts = reduce(DataFrame.union, scored).groupBy("score").agg(F.sum(F.col("label") * F.col("weight")).alias("right"), F.sum("weight").alias("all"), F.sum("proposals").alias("proposals")).collect()
     threshold, right, total, proposals = 1.01, 0.0, 0.0, 0
     for row in sorted(counts, key=lambda r: -r["score"]):
         right, total, proposals = right + row["right"], total + row["all"], proposals + row["proposals"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from basketlens.llm import jaccard_links, line_quality, pii_spans, repeated_spans, sequence_packing, source_mixture
 from basketlens.llm import text_fingerprints, token_counts, toxicity, url_verdicts
+from basketlens.llm.boosted_trees import fit_trees
 from basketlens.llm.frames import sampled
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, host string, kept string"
@@ -195,11 +196,11 @@ def test_unmarked_personal_data_is_learnt_from_marked(spark):
         assert "<phone>" in cleaned[i] and "<email>" in cleaned[i] and "1234567890 or 2031-01-15" in cleaned[i]
 
 
-def rarely_marked(spark):
-    """Made-up addresses and numbers in 120 of 60,000 documents. Document 0 holds an unmarked number."""
+def rarely_marked(spark, marked=120):
+    """Made-up addresses and numbers in ``marked`` of 60,000 documents. Document 0 holds an unmarked number."""
     rng = random.Random(7)
     number = lambda: f"({rng.randint(200, 989)}) 555-{rng.randint(1000, 9999)}"
-    rows = [(i, f"{prose(i, 12)} +1 {number()} {prose(-i, 9)} {prose(i, 1)}.{i}@mail.example.org {prose(i, 5)} {rng.randint(10**9, 10**10)} {prose(i, 4)} 20{i % 90 + 10}-01-{i % 20 + 10} x") for i in range(1, 121)]
+    rows = [(i, f"{prose(i, 12)} +1 {number()} {prose(-i, 9)} {prose(i, 1)}.{i}@mail.example.org {prose(i, 5)} {rng.randint(10**9, 10**10)} {prose(i, 4)} 20{i % 90 + 10}-01-{i % 20 + 10} x") for i in range(1, marked + 1)]
     rows.append((0, f"{prose(0, 12)} (456) 555-2186 {prose(1, 9)}"))
     others = spark.range(1000, 60_880).select(F.col("id").alias("doc_id"), F.concat(F.lit("page "), "id").alias("text"))
     return spark.createDataFrame(rows, "doc_id long, text string").union(others)
@@ -216,6 +217,22 @@ def test_the_pipeline_redacts_what_rare_marks_teach(spark):
     assert "555-2186" not in row.text and "<phone>" in row.text and row.n_chars == len(row.text)
 
 
+def test_the_pipeline_learns_from_every_mark(spark):
+    """The marks are enough only if all of them count for the threshold, not a quarter."""
+    docs = rarely_marked(spark, marked=40).withColumn("n_chars", F.length("text").cast("long"))
+    row = corpus_pipeline.redact_personal_data(spark, docs, "").filter("doc_id = 0").first()
+    assert "<phone>" in row.text and "555" not in row.text
+
+
+def test_trees_miss_no_counted_row(spark):
+    """One row among 40,000 stands for most of the proposals, and only it tells the labels apart."""
+    rows = spark.range(40_000).select(F.col("id").alias("size"), (F.col("id") == 777).cast("int").alias("sign"))
+    counted = rows.withColumn("label", F.col("sign")).withColumn("n", F.when(F.col("sign") == 1, 100_000).otherwise(1))
+    trees = fit_trees(counted, ["size", "sign"], weight="n")
+    wrong = counted.filter((trees.probability(F.col) > 0.5).cast("int") != F.col("label"))
+    assert wrong.count() == 0
+
+
 def test_url_rules_and_odd_urls(spark):
     urls = ["https://WWW.Example.com/en/1?x=/no", "http://example.com/en/1", "http://a.net/es/2", "http://b.org", None, "no scheme"]
     rows = spark.createDataFrame([(i, u) for i, u in enumerate(urls)], "page_id long, url string")
